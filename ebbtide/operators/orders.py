@@ -40,12 +40,13 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
 def order_history(broker_orders: DataFrame) -> DataFrame:
     """One row per order id, with the values of its latest fetch and the number of fetches.
 
-    One aggregation keyed by id; exact repeats and older fetches never win.
+    One aggregation keyed by id, with a map-side partial step; exact repeats
+    and older fetches never win. The same aggregation runs on a stream.
     """
     latest = broker_orders.groupBy("id").agg(
         F.max_by(F.struct(*_VALUE_COLUMNS), F.col("fetched_at")).alias("v"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count_distinct("fetched_at").alias("n_fetches"),
+        F.size(F.collect_set("fetched_at")).cast("long").alias("n_fetches"),
     )
     flat = latest.select("id", *[F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS],
                          "last_fetched_at", "n_fetches")

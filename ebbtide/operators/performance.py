@@ -24,8 +24,15 @@ MIN_DAYS_FOR_ANNUALIZATION = 30
 # Trading days per year used by the account report.
 REPORT_PERIODS = 252
 
-SERIES = Window.partitionBy("account_id").orderBy("et_date")
-RUNNING = SERIES.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def series():
+    """An account's readings in date order."""
+    return Window.partitionBy("account_id").orderBy("et_date")
+
+
+def running():
+    """An account's readings from the first up to the current one."""
+    return series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def daily_equity(snapshots: DataFrame) -> DataFrame:
@@ -59,23 +66,23 @@ def equity_series(rows: DataFrame) -> DataFrame:
     A run is a stretch of days whose P&L has the same sign; a zero day forms
     its own stretch. All windows share one partitioning and ordering.
     """
-    prev = F.lag("equity").over(SERIES)
+    prev = F.lag("equity").over(series())
     base = rows.select(
         "*",
         prev.alias("prev_equity"),
         (F.col("equity") - prev).alias("pnl"),
         F.when(prev > 0, F.log(F.col("equity") / prev)).alias("r"),
-        F.greatest(F.col("starting_capital"), F.max("equity").over(RUNNING)).alias("peak"),
+        F.greatest(F.col("starting_capital"), F.max("equity").over(running())).alias("peak"),
     ).withColumn("drawdown_pct", (F.col("equity") / F.col("peak") - 1) * 100)
     sign = F.signum("pnl")
-    starts = F.coalesce(sign != F.lag(sign).over(SERIES), F.lit(True))
+    starts = F.coalesce(sign != F.lag(sign).over(series()), F.lit(True))
     return (base.withColumn("starts_run", F.when(F.col("pnl").isNotNull() & starts, 1).otherwise(0))
-            .withColumn("run_id", F.sum("starts_run").over(RUNNING)))
+            .withColumn("run_id", F.sum("starts_run").over(running())))
 
 
-def _metrics(series: DataFrame) -> DataFrame:
+def _metrics(points: DataFrame) -> DataFrame:
     pnl, r = F.col("pnl"), F.col("r")
-    return series.groupBy("account_id", "starting_capital", "current_equity").agg(
+    return points.groupBy("account_id", "starting_capital", "current_equity").agg(
         F.count(F.lit(1)).alias("trading_days"),
         F.min("et_date").alias("first_date"),
         F.max("et_date").alias("last_date"),
@@ -197,8 +204,8 @@ def drawdown_series(rows: DataFrame, accounts: DataFrame, as_of: dt.date) -> Dat
                      "starting_capital", F.col("equity").alias("current_equity"),
                      F.lit(True).alias("appended")))
     points = rows.withColumn("appended", F.lit(False)).unionByName(today)
-    prev = F.lag("equity").over(SERIES)
-    hwm = F.greatest(F.col("starting_capital"), F.max("equity").over(RUNNING))
+    prev = F.lag("equity").over(series())
+    hwm = F.greatest(F.col("starting_capital"), F.max("equity").over(running()))
     return points.select(
         "account_id", "et_date", "equity", "appended",
         hwm.alias("hwm"),

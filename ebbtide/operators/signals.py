@@ -21,9 +21,20 @@ from ebbtide.functions.columns import (
     safe_log_ratio,
 )
 
-BY_SYMBOL = Window.partitionBy("symbol")
-SERIES = Window.partitionBy("symbol").orderBy("et_date")
-RUNNING = SERIES.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def by_symbol():
+    return Window.partitionBy("symbol")
+
+
+def series():
+    """A symbol's rows in date order."""
+    return Window.partitionBy("symbol").orderBy("et_date")
+
+
+def running():
+    """A symbol's rows from the first up to the current one."""
+    return series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 TRADE_RETURN_COLUMNS = ["symbol", "et_date", "close", "log_return", "log_return_lag_1",
                         "dir_lag_1", "signal", "trade_log_return"]
@@ -56,8 +67,8 @@ def usable_returns(returns: DataFrame, split: float = 0.75) -> DataFrame:
     The first floor(n * split) usable rows of a symbol (by date) are in sample.
     """
     usable = returns.filter(F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull())
-    n = F.count(F.lit(1)).over(BY_SYMBOL)
-    rn = F.row_number().over(SERIES)
+    n = F.count(F.lit(1)).over(by_symbol())
+    rn = F.row_number().over(series())
     return usable.withColumn(
         "sample",
         F.when(rn <= F.floor(n * F.lit(float(split))), F.lit("in")).otherwise(F.lit("out")))
@@ -147,12 +158,12 @@ def equity_curve(returns: DataFrame, split: float = 0.75) -> DataFrame:
     Rows without a trade return stay NULL. ``in_sample`` covers the first
     floor(n * split) rows, warm-up rows included.
     """
-    n = F.count(F.lit(1)).over(BY_SYMBOL)
-    cum = F.sum("trade_log_return").over(RUNNING)
+    n = F.count(F.lit(1)).over(by_symbol())
+    cum = F.sum("trade_log_return").over(running())
     return returns.select(
         "symbol", "et_date", "trade_log_return",
         F.when(F.col("trade_log_return").isNotNull(), cum).alias("cum_log_return"),
-        (F.row_number().over(SERIES) <= F.floor(n * F.lit(float(split)))).alias("in_sample"),
+        (F.row_number().over(series()) <= F.floor(n * F.lit(float(split)))).alias("in_sample"),
     )
 
 
@@ -183,11 +194,11 @@ def rolling_edge_monitor(returns: DataFrame, window: int) -> DataFrame:
     if window < 2:
         raise ValueError("window must be >= 2 rows")
     usable = returns.filter(F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull())
-    frame = SERIES.rowsBetween(-(window - 1), Window.currentRow)
+    frame = series().rowsBetween(-(window - 1), Window.currentRow)
     fall = F.avg(F.when(F.col("dir_lag_1") == -1, F.col("log_return"))).over(frame)
     rise = F.avg(F.when(F.col("dir_lag_1") == 1, F.col("log_return"))).over(frame)
     out = usable.select("symbol", "et_date", fall.alias("mean_after_fall"), rise.alias("mean_after_rise"),
-                        F.row_number().over(SERIES).alias("rn"))
+                        F.row_number().over(series()).alias("rn"))
     alive = (F.col("mean_after_fall") > 0) & (F.col("mean_after_rise") < 0)
     return (out.filter(F.col("rn") >= window)
             .select("symbol", "et_date", "mean_after_fall", "mean_after_rise",
@@ -204,14 +215,14 @@ def regression_signal(returns: DataFrame, split: float = 0.75) -> DataFrame:
     x, y = F.col("log_return_lag_1"), F.col("log_return")
     is_in = F.col("sample") == "in"
     xin, yin = F.when(is_in, x), F.when(is_in, y)
-    n_train = F.count(xin).over(BY_SYMBOL)
-    var_x = F.var_pop(xin).over(BY_SYMBOL)
+    n_train = F.count(xin).over(by_symbol())
+    var_x = F.var_pop(xin).over(by_symbol())
     ok = (n_train >= 2) & (var_x > 0)
     fitted = usable.select(
         "symbol", "sample", x.alias("x"), y.alias("y"),
         n_train.alias("n_train"),
-        F.when(ok, F.regr_slope(yin, xin).over(BY_SYMBOL)).alias("slope"),
-        F.when(ok, F.regr_intercept(yin, xin).over(BY_SYMBOL)).alias("intercept"),
+        F.when(ok, F.regr_slope(yin, xin).over(by_symbol())).alias("slope"),
+        F.when(ok, F.regr_intercept(yin, xin).over(by_symbol())).alias("intercept"),
     )
     pred = F.col("slope") * F.col("x") + F.col("intercept")
     scored = fitted.withColumn("prediction", F.when(F.col("sample") == "out", pred))

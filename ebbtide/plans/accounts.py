@@ -166,3 +166,51 @@ def snapshot_capture(spark: SparkSession, data_dir: str, ts: dt.datetime = REPOR
     t = Tables(spark, data_dir)
     ranked = O.open_orders(O.order_history(t.broker_orders), t.universe)
     return capture(t.accounts, t.holdings, ranked, ts, label)
+
+
+# DuckDB SQL stating the same results over the input tables (registered as views by name).
+
+RESOLVE_WEIGHTS_SQL = """
+WITH u AS (SELECT DISTINCT account_id, symbol FROM universe),
+n AS (SELECT account_id, count(*) AS n FROM u GROUP BY account_id),
+configured AS (SELECT DISTINCT account_id FROM weights),
+r AS (
+    SELECT u.account_id, u.symbol,
+           CASE WHEN c.account_id IS NOT NULL THEN coalesce(w.weight, 0.0) ELSE 1.0 / n.n END AS weight,
+           c.account_id IS NOT NULL AS explicit
+    FROM u JOIN n USING (account_id)
+    LEFT JOIN configured c USING (account_id)
+    LEFT JOIN weights w USING (account_id, symbol)
+)
+SELECT r.*, 1.0 - sum(weight) OVER (PARTITION BY account_id) AS cash_weight FROM r"""
+
+# Daily equity: the last 'post' entry of the date, else its first entry; copies count once.
+DAILY_EQUITY_CTE = """
+daily_equity AS (
+    SELECT account_id, et_date, equity, label AS source_label, n_entries
+    FROM (
+        SELECT account_id, et_date, account.equity AS equity, label,
+               row_number() OVER (PARTITION BY account_id, et_date
+                                  ORDER BY (label = 'post') DESC,
+                                           CASE WHEN label = 'post' THEN seq ELSE -seq END DESC) AS rn,
+               count(*) OVER (PARTITION BY account_id, et_date) AS n_entries
+        FROM (SELECT DISTINCT ON (seq) * FROM snapshots)
+    ) WHERE rn = 1
+)"""
+
+DAILY_EQUITY_SQL = f"WITH {DAILY_EQUITY_CTE}\nSELECT * FROM daily_equity"
+
+RETURN_SUMMARY_SQL = f"""WITH {DAILY_EQUITY_CTE},
+r AS (
+    SELECT d.account_id, a.equity AS current_equity, a.starting_capital, count(*) AS trading_days,
+           CASE WHEN count(*) > 1 THEN date_diff('day', min(d.et_date), max(d.et_date)) ELSE 1 END AS calendar_days
+    FROM daily_equity d JOIN accounts a USING (account_id)
+    WHERE d.equity IS NOT NULL
+    GROUP BY d.account_id, a.equity, a.starting_capital
+)
+SELECT account_id, current_equity, starting_capital, current_equity - starting_capital AS total_pnl,
+       (current_equity / starting_capital - 1) * 100 AS total_return_pct, trading_days,
+       CAST(calendar_days AS INTEGER) AS calendar_days, calendar_days >= 30 AS has_enough_history,
+       CASE WHEN calendar_days >= 30
+            THEN (pow(current_equity / starting_capital, 365.25 / calendar_days) - 1) * 100 END AS annualized_return_pct
+FROM r"""

@@ -40,3 +40,64 @@ def closed_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol and open session, the signal the daily run would trade."""
     t = Tables(spark, data_dir)
     return B.closed_bar_signals(B.bar_ingest(t.raw_bars), t.market_calendar)
+
+
+# DuckDB SQL stating the same results over the input tables (registered as views by name).
+
+# Clean bars: per (symbol, New York date) the version with the greatest (ts, seq);
+# unusable prices become NULL; versions counts distinct deliveries.
+CLEAN_BARS_CTE = """
+clean_bars AS (
+    SELECT v.symbol, v.et_date, v.ts, v.seq,
+           CASE WHEN isnan(v.open) THEN NULL ELSE v.open END AS open,
+           CASE WHEN isnan(v.high) THEN NULL ELSE v.high END AS high,
+           CASE WHEN isnan(v.low) THEN NULL ELSE v.low END AS low,
+           CASE WHEN isnan(v.close) OR v.close <= 0 THEN NULL ELSE v.close END AS close,
+           CASE WHEN isnan(v.volume) THEN NULL ELSE v.volume END AS volume,
+           c.versions
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, et_date ORDER BY ts DESC, seq DESC) AS rn
+        FROM (SELECT *, CAST(timezone('America/New_York', ts) AS DATE) AS et_date FROM raw_bars)
+    ) v
+    JOIN (
+        SELECT symbol, CAST(timezone('America/New_York', ts) AS DATE) AS et_date,
+               count(DISTINCT seq) AS versions
+        FROM raw_bars GROUP BY 1, 2
+    ) c USING (symbol, et_date)
+    WHERE v.rn = 1
+)"""
+
+CLEAN_BARS_SQL = f"WITH {CLEAN_BARS_CTE}\nSELECT * FROM clean_bars"
+
+BAR_COVERAGE_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT u.symbol, coalesce(count(b.et_date), 0) AS n_bars, min(b.et_date) AS first_date,
+       max(b.et_date) AS last_date, count(b.et_date) > 0 AS has_bars
+FROM (SELECT DISTINCT symbol FROM universe) u
+LEFT JOIN clean_bars b USING (symbol)
+GROUP BY u.symbol"""
+
+# Last two clean bars in the 14 days before 2026-06-30, and the signal they give.
+LAST_TWO_CLOSED_BARS_SQL = f"""WITH {CLEAN_BARS_CTE},
+recent AS (
+    SELECT symbol, et_date, close,
+           row_number() OVER (PARTITION BY symbol ORDER BY et_date DESC) AS rn
+    FROM clean_bars
+    WHERE et_date >= CAST(DATE '2026-06-30' - INTERVAL 14 DAY AS DATE) AND et_date < DATE '2026-06-30'
+),
+pairs AS (
+    SELECT symbol,
+           max(et_date) FILTER (WHERE rn = 2) AS prev_prev_date,
+           max(et_date) FILTER (WHERE rn = 1) AS prev_date,
+           max(close) FILTER (WHERE rn = 2) AS prev_prev_close,
+           max(close) FILTER (WHERE rn = 1) AS prev_close,
+           count(*) AS n
+    FROM recent WHERE rn <= 2 GROUP BY symbol
+),
+scored AS (
+    SELECT *, CASE WHEN prev_close > 0 AND prev_prev_close > 0 THEN ln(prev_close / prev_prev_close) END AS lr
+    FROM pairs WHERE n = 2
+)
+SELECT u.symbol, s.prev_prev_date, s.prev_date, s.prev_prev_close, s.prev_close, s.lr AS log_return_lag_1,
+       CASE WHEN s.symbol IS NULL THEN NULL WHEN s.lr > 0 THEN -1 ELSE 1 END::INTEGER AS signal,
+       CASE WHEN s.symbol IS NULL THEN 'too_few_bars' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT symbol FROM universe) u LEFT JOIN scored s USING (symbol)"""

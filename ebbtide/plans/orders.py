@@ -62,3 +62,57 @@ def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strategy order: session, symbol and action from its client id, and its fill outcome."""
     t = Tables(spark, data_dir)
     return O.strategy_order_outcomes(_history(t), t.accounts)
+
+
+# DuckDB SQL stating the same results over the input tables (registered as views by name).
+
+# One row per order id from its latest fetch, enums normalised, missing fills as 0.
+ORDER_HISTORY_CTE = """
+order_history AS (
+    SELECT o.id, o.account_id, o.created_at, o.submitted_at, o.filled_at, o.symbol,
+           lower(regexp_replace(o.side, '^.*\\.', '')) AS side, o.qty, coalesce(o.filled_qty, 0) AS filled_qty,
+           lower(regexp_replace(o.time_in_force, '^.*\\.', '')) AS time_in_force,
+           lower(regexp_replace(o.type, '^.*\\.', '')) AS type,
+           lower(regexp_replace(o.status, '^.*\\.', '')) AS status,
+           o.limit_price, o.filled_avg_price, o.client_order_id, o.fetched_at AS last_fetched_at, f.n_fetches
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM broker_orders) o
+    JOIN (SELECT id, count(DISTINCT fetched_at) AS n_fetches FROM broker_orders GROUP BY id) f USING (id)
+    WHERE o.rn = 1
+)"""
+
+ORDER_HISTORY_SQL = f"WITH {ORDER_HISTORY_CTE}\nSELECT * FROM order_history"
+
+OPEN_ORDERS_SQL = f"""WITH {ORDER_HISTORY_CTE},
+live AS (
+    SELECT h.* FROM order_history h
+    WHERE h.status NOT IN ('filled', 'canceled', 'expired', 'rejected')
+      AND EXISTS (SELECT 1 FROM universe u WHERE u.account_id = h.account_id AND u.symbol = h.symbol)
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY created_at DESC, id DESC) AS newest FROM live
+)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY created_at, id) AS INTEGER) AS rank,
+       id, created_at, symbol, side, qty, filled_qty, time_in_force, status, client_order_id
+FROM kept WHERE newest <= 50"""
+
+RECENT_ORDERS_SQL = f"""WITH {ORDER_HISTORY_CTE},
+recent AS (
+    SELECT h.* FROM order_history h
+    WHERE h.created_at > TIMESTAMPTZ '2026-06-30 22:00:00+00' - INTERVAL 7 DAY
+      AND h.created_at <= TIMESTAMPTZ '2026-06-30 22:00:00+00'
+      AND EXISTS (SELECT 1 FROM universe u WHERE u.account_id = h.account_id AND u.symbol = h.symbol)
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY created_at DESC, id DESC) AS newest FROM recent
+)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY created_at, id) AS INTEGER) AS rank,
+       id, created_at, symbol, side, qty, filled_qty, status, filled_avg_price
+FROM kept WHERE newest <= 50"""
+
+POSITION_LEDGER_SQL = f"""WITH {ORDER_HISTORY_CTE}
+SELECT account_id, symbol, id, created_at, status,
+       CASE WHEN side = 'buy' THEN filled_qty ELSE -filled_qty END AS signed_fill,
+       sum(CASE WHEN side = 'buy' THEN filled_qty ELSE -filled_qty END)
+           OVER (PARTITION BY account_id, symbol ORDER BY created_at, id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS holding_after
+FROM order_history"""

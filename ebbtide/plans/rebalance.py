@@ -109,3 +109,61 @@ class DailyRun:
 def daily_rebalance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per account that ran on ``as_of``: the run record."""
     return DailyRun(spark, data_dir, as_of).record
+
+
+# DuckDB SQL stating the same results over the input tables (registered as views by name).
+
+TRADE_WINDOW_SQL = """
+SELECT et_date, is_open,
+       CASE WHEN is_open THEN next_close END AS close_at,
+       CASE WHEN is_open THEN next_close - INTERVAL 150 MINUTE END AS window_start,
+       CASE WHEN is_open THEN next_close - INTERVAL 11 MINUTE END AS window_end
+FROM market_calendar"""
+
+RUN_GATE_SQL = """
+WITH a AS (
+    SELECT DISTINCT account_id, ts, dry_run, CAST(timezone('America/New_York', ts) AS DATE) AS et_date
+    FROM run_attempts
+),
+w AS (
+    SELECT a.*, coalesce(c.is_open, false) AS is_open,
+           c.next_close - INTERVAL 150 MINUTE AS window_start, c.next_close - INTERVAL 11 MINUTE AS window_end
+    FROM a LEFT JOIN market_calendar c USING (et_date)
+),
+f AS (
+    SELECT *, min(CASE WHEN NOT dry_run AND is_open AND ts >= window_start AND ts <= window_end THEN ts END)
+                  OVER (PARTITION BY account_id, et_date) AS first_run
+    FROM w
+)
+SELECT account_id, ts, dry_run, et_date,
+       CASE WHEN dry_run THEN CASE WHEN is_open THEN 'run' ELSE 'market_closed' END
+            WHEN ts > first_run THEN 'already_ran'
+            WHEN NOT is_open THEN 'market_closed'
+            WHEN ts < window_start THEN 'too_early'
+            WHEN ts > window_end THEN 'too_late'
+            ELSE 'run' END AS outcome
+FROM f"""
+
+POSITION_STATE_SQL = """
+WITH h AS (
+    SELECT account_id, symbol,
+           abs(trunc(TRY_CAST(qty AS DOUBLE)))::BIGINT AS q,
+           abs(trunc(TRY_CAST(qty_available AS DOUBLE)))::BIGINT AS qa,
+           lower(regexp_replace(side, '^.*\\.', '')) = 'short' AS is_short
+    FROM holdings
+)
+SELECT u.account_id, u.symbol, h.account_id IS NOT NULL AS held,
+       coalesce(CASE WHEN h.is_short THEN -h.q ELSE h.q END, 0)::BIGINT AS current_qty,
+       coalesce(coalesce(h.qa, h.q), 0)::BIGINT AS qty_available
+FROM (SELECT DISTINCT account_id, symbol FROM universe) u LEFT JOIN h USING (account_id, symbol)"""
+
+CLASSIFY_ERRORS_SQL = """
+SELECT account_id, client_order_id, acked_at, id,
+       CASE WHEN error IS NULL THEN 'ok'
+            WHEN status_code IS NOT NULL THEN
+                CASE WHEN contains(lower(error), 'client_order_id') OR contains(lower(error), 'duplicate')
+                     THEN 'duplicate' ELSE 'submission_failed' END
+            ELSE 'unexpected' END AS kind,
+       error IS NOT NULL AND NOT (status_code IS NOT NULL
+           AND (contains(lower(error), 'client_order_id') OR contains(lower(error), 'duplicate'))) AS retry_needed
+FROM order_acks"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.operators import research as R
 from ebbtide.operators import signals as S
 from ebbtide.operators.bars import bar_ingest
+from ebbtide.plans.bars import CLEAN_BARS_CTE
 from ebbtide.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -95,3 +96,92 @@ def write_research(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.d
     run.buckets.write.mode("overwrite").parquet(paths["buckets"])
     run.curve().write.mode("overwrite").parquet(paths["curves"])
     return paths
+
+
+# DuckDB SQL stating the same results over the input tables (registered as views by name).
+
+TRADE_RETURNS_CTE = CLEAN_BARS_CTE + """,
+returns AS (
+    SELECT symbol, et_date, close,
+           CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END AS log_return
+    FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
+),
+trade_returns AS (
+    SELECT symbol, et_date, close, log_return, log_return_lag_1,
+           (CASE WHEN log_return_lag_1 > 0 THEN 1 ELSE -1 END)::INTEGER AS dir_lag_1,
+           (CASE WHEN log_return_lag_1 > 0 THEN -1 ELSE 1 END)::INTEGER AS signal,
+           (CASE WHEN log_return_lag_1 > 0 THEN -1 ELSE 1 END) * log_return AS trade_log_return
+    FROM (SELECT *, lag(log_return) OVER (PARTITION BY symbol ORDER BY et_date) AS log_return_lag_1 FROM returns)
+)"""
+
+TRADE_RETURNS_SQL = f"WITH {TRADE_RETURNS_CTE}\nSELECT * FROM trade_returns"
+
+# Usable rows split by time: the first floor(n * 0.75) per symbol are in sample.
+SPLIT_BUCKETS_CTE = TRADE_RETURNS_CTE + """,
+usable AS (
+    SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY et_date)
+                        <= floor(count(*) OVER (PARTITION BY symbol) * 0.75) THEN 'in' ELSE 'out' END AS sample
+    FROM trade_returns WHERE log_return IS NOT NULL AND log_return_lag_1 IS NOT NULL
+),
+buckets AS (
+    SELECT symbol, sample, dir_lag_1, sum(log_return) AS sum_log_return, avg(log_return) AS mean_log_return,
+           count(*) AS n_rows
+    FROM usable GROUP BY ALL
+    UNION ALL
+    SELECT symbol, 'full', dir_lag_1, sum(log_return), avg(log_return), count(*)
+    FROM usable GROUP BY symbol, dir_lag_1
+)"""
+
+SPLIT_BUCKETS_SQL = f"WITH {SPLIT_BUCKETS_CTE}\nSELECT * FROM buckets"
+
+EDGE_GATE_SQL = f"""WITH {SPLIT_BUCKETS_CTE},
+means AS (
+    SELECT symbol,
+           max(mean_log_return) FILTER (WHERE sample = 'in' AND dir_lag_1 = -1) AS in_mean_after_fall,
+           max(mean_log_return) FILTER (WHERE sample = 'in' AND dir_lag_1 = 1) AS in_mean_after_rise,
+           max(mean_log_return) FILTER (WHERE sample = 'out' AND dir_lag_1 = -1) AS out_mean_after_fall,
+           max(mean_log_return) FILTER (WHERE sample = 'out' AND dir_lag_1 = 1) AS out_mean_after_rise
+    FROM buckets GROUP BY symbol
+)
+SELECT s.symbol,
+       coalesce(in_mean_after_fall > 0 AND in_mean_after_rise < 0
+                AND out_mean_after_fall > 0 AND out_mean_after_rise < 0, false) AS edge_holds,
+       in_mean_after_fall, in_mean_after_rise, out_mean_after_fall, out_mean_after_rise
+FROM (SELECT DISTINCT symbol FROM clean_bars) s LEFT JOIN means USING (symbol)"""
+
+STRATEGY_STATS_SQL = f"""WITH {TRADE_RETURNS_CTE}
+SELECT symbol, count(trade_log_return) AS n_trades,
+       CASE WHEN count(trade_log_return) > 0
+            THEN CAST(count(*) FILTER (WHERE trade_log_return > 0) AS DOUBLE) / count(trade_log_return)
+            ELSE 0.0 END AS win_rate,
+       CASE WHEN count(trade_log_return) > 0 THEN exp(sum(trade_log_return)) - 1 ELSE 0.0 END AS compound_return,
+       CASE WHEN count(trade_log_return) >= 2 AND stddev_samp(trade_log_return) > 1e-12
+            THEN avg(trade_log_return) / stddev_samp(trade_log_return) ELSE 0.0 END AS daily_sharpe,
+       CASE WHEN count(trade_log_return) >= 2 AND stddev_samp(trade_log_return) > 1e-12
+            THEN avg(trade_log_return) / stddev_samp(trade_log_return) ELSE 0.0 END * sqrt(252) AS annualized_sharpe
+FROM trade_returns GROUP BY symbol"""
+
+EQUITY_CURVE_SQL = f"""WITH {TRADE_RETURNS_CTE}
+SELECT symbol, et_date, trade_log_return,
+       CASE WHEN trade_log_return IS NOT NULL
+            THEN sum(trade_log_return) OVER (PARTITION BY symbol ORDER BY et_date
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum_log_return,
+       row_number() OVER (PARTITION BY symbol ORDER BY et_date)
+           <= floor(count(*) OVER (PARTITION BY symbol) * 0.75) AS in_sample
+FROM trade_returns"""
+
+MOMENTUM_DIAGNOSIS_SQL = f"""WITH {SPLIT_BUCKETS_CTE},
+full_means AS (
+    SELECT symbol,
+           max(mean_log_return) FILTER (WHERE dir_lag_1 = -1) AS mean_after_fall,
+           max(mean_log_return) FILTER (WHERE dir_lag_1 = 1) AS mean_after_rise,
+           max(n_rows) FILTER (WHERE dir_lag_1 = -1) AS n_after_fall,
+           max(n_rows) FILTER (WHERE dir_lag_1 = 1) AS n_after_rise
+    FROM buckets WHERE sample = 'full' GROUP BY symbol
+)
+SELECT s.symbol,
+       CASE WHEN mean_after_fall > 0 AND mean_after_rise < 0 THEN 'reverting'
+            WHEN mean_after_fall < 0 AND mean_after_rise > 0 THEN 'momentum' ELSE 'mixed' END AS regime,
+       mean_after_fall, mean_after_rise,
+       coalesce(n_after_fall, 0) AS n_after_fall, coalesce(n_after_rise, 0) AS n_after_rise
+FROM (SELECT DISTINCT symbol FROM clean_bars) s LEFT JOIN full_means USING (symbol)"""
