@@ -28,14 +28,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Insert or replace ``batch`` rows by ``keys`` in the Parquet table at ``path``.
 
-    Only the partitions present in the batch are read and rewritten. The
+    Only the partitions present in the batch are read and rewritten, each by
+    one task (one new file per partition). The
     merged rows are checkpointed before the overwrite, so the write never
     reads the files it replaces. A key's partition value must not change
     between versions of the key.
     """
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        batch.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
@@ -46,25 +47,28 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> int:
     """Append the rows whose ``keys`` are not in the table yet; returns how many were appended.
 
-    A rerun with the same rows appends nothing.
+    Only the table partitions the rows fall in are read for the check. A rerun
+    (or a replayed batch) with the same rows appends nothing.
     """
     spark = rows.sparkSession
-    fresh = rows
+    fresh = rows.dropDuplicates(list(keys))
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        fresh = rows.join(existing, list(keys), "left_anti")
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        existing = (spark.read.schema(rows.schema).parquet(path)
+                    .filter(F.col(partition_col).isin(touched)).select(*keys))
+        fresh = fresh.join(existing, list(keys), "left_anti")
     checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+        fresh.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return n
 
 

@@ -9,7 +9,7 @@ Each stream equals its batch twin once all input is processed:
   pairs a new version changes;
 * tickets let each (account, client id) through once and forget it a day
   after it was seen, using an event-time watermark;
-* the snapshot log drops repeated entries within a watermark and appends.
+* the snapshot log appends only entries it does not hold yet.
 
 Progress lives in the checkpoint folder given to each job, so a stopped job
 resumes without losing or repeating input.
@@ -29,7 +29,7 @@ from ebbtide.functions.columns import market_date, positive_or_null
 from ebbtide.operators import bars as B
 from ebbtide.operators import orders as O
 from ebbtide.operators import performance as P
-from ebbtide.sources.sinks import upsert_partitions
+from ebbtide.sources.sinks import append_new, upsert_partitions
 from ebbtide.sources.tables import SCHEMAS
 from ebbtide.streaming import state_functions
 from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, TICKET_STREAM_SCHEMA, once_per_key, signal_updates
@@ -89,11 +89,11 @@ def stream_bar_ingest(raw_bars: DataFrame, table: str, quarantine: str, checkpoi
 
 def stream_order_history(broker_orders: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Upsert order fetches into the history table (partitioned by creation date), newest fetch wins."""
-    history = O.order_history(broker_orders).withColumn("created_date", F.to_date("created_at"))
+    """Upsert order fetches into the history table (partitioned by creation month), newest fetch wins."""
+    history = O.order_history(broker_orders).withColumn("created_month", F.trunc("created_at", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["id"], "created_date")
+        upsert_partitions(batch, table, ["id"], "created_month")
 
     return _start(history, "order_history", checkpoint, "update", sink, available_now)
 
@@ -109,18 +109,18 @@ def stream_daily_equity(snapshots: DataFrame, table: str, checkpoint: str,
     return _start(daily, "daily_equity", checkpoint, "update", sink, available_now)
 
 
-def stream_snapshot_log(snapshots: DataFrame, log: str, checkpoint: str, delay: str = "1 day",
+def stream_snapshot_log(snapshots: DataFrame, log: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Append each snapshot to the log once, partitioned by ``et_date``.
 
-    Entries logged twice share ``seq`` and arrive within ``delay`` of each
-    other; the file sink's commit log makes a replayed batch add nothing.
+    Each micro-batch appends only the ``seq`` values the log does not hold
+    yet, checked against the log partitions the batch touches, so entries
+    logged twice, late arrivals and replayed batches never add a row twice.
     """
-    once = snapshots.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
-    writer = (once.writeStream.queryName("snapshot_log").outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", log).partitionBy("et_date"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, log, ["seq"], "et_date")
+
+    return _start(snapshots, "snapshot_log", checkpoint, "append", sink, available_now)
 
 
 _TICKET_STATE = StructType([StructField("first_seen", TimestampType())])
