@@ -27,6 +27,12 @@ EXPORT_COLUMNS = ["created_at", "submitted_at", "filled_at", "symbol", "side", "
                   "client_order_id", "id"]
 
 
+# Typed schema of the order export files.
+EXPORT_SCHEMA = ("created_at timestamp, submitted_at timestamp, filled_at timestamp, symbol string, side string, "
+                 "qty long, filled_qty long, time_in_force string, type string, status string, "
+                 "limit_price double, filled_avg_price double, client_order_id string, id string")
+
+
 def normalize_orders(orders: DataFrame) -> DataFrame:
     """Enum spellings lower-cased after the last '.', and a missing filled quantity as 0."""
     return (orders

@@ -168,6 +168,36 @@ def snapshot_capture(spark: SparkSession, data_dir: str, ts: dt.datetime = REPOR
     return capture(t.accounts, t.holdings, ranked, ts, label)
 
 
+
+def append_snapshot(spark: SparkSession, data_dir: str, log: str, ts: dt.datetime = REPORT_TIME,
+                    label: str = "market_close") -> int:
+    """Capture a snapshot of every account and append it to the log partitioned by ``et_date``.
+
+    A snapshot already logged for the same account, time and label is not
+    appended again. New entries get log positions (``seq``) after the log's
+    last one. Returns the number of entries appended.
+    """
+    from pyspark.sql import functions as F
+
+    from ebbtide.session import checkpoint_root
+    from ebbtide.sources.sinks import table_exists
+
+    rows = snapshot_capture(spark, data_dir, ts, label)
+    if table_exists(spark, log):
+        stored = spark.read.parquet(log)
+        rows = rows.join(stored.select("account_id", "ts", "label"), ["account_id", "ts", "label"], "left_anti")
+        last = stored.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    else:
+        last = 0
+    checkpoint_root(spark)
+    rows = rows.withColumn("seq", F.lit(last + 1) + F.monotonically_increasing_id()).checkpoint(eager=True)
+    n = rows.count()
+    if n:
+        columns = ["account_id", "seq", "ts", "et_date", "label", "account", "positions", "open_orders"]
+        rows.select(*columns).write.mode("append").partitionBy("et_date").parquet(log)
+    return n
+
+
 # DuckDB SQL stating the same results over the input tables (registered as views by name).
 
 RESOLVE_WEIGHTS_SQL = """

@@ -101,3 +101,18 @@ SELECT u.symbol, s.prev_prev_date, s.prev_date, s.prev_prev_close, s.prev_close,
        CASE WHEN s.symbol IS NULL THEN NULL WHEN s.lr > 0 THEN -1 ELSE 1 END::INTEGER AS signal,
        CASE WHEN s.symbol IS NULL THEN 'too_few_bars' ELSE 'ok' END AS status
 FROM (SELECT DISTINCT symbol FROM universe) u LEFT JOIN scored s USING (symbol)"""
+
+
+def write_clean_bars(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
+    """Store clean bars as a table partitioned by ``et_date`` and quarantine unusable versions.
+
+    Both writes are keyed upserts, so a rerun over the same input leaves the
+    tables unchanged.
+    """
+    from ebbtide.functions.columns import market_date
+    from ebbtide.sources.sinks import append_new, upsert_partitions
+
+    raw = Tables(spark, data_dir).raw_bars
+    upsert_partitions(B.bar_ingest(raw), table, ["symbol", "et_date"], "et_date")
+    bad = B.bad_close_versions(raw).withColumn("et_date", market_date("ts"))
+    append_new(bad, quarantine, ["seq"], "et_date")

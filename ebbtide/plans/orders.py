@@ -64,6 +64,37 @@ def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.strategy_order_outcomes(_history(t), t.accounts)
 
 
+
+def upsert_order_history(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Merge the fetched order pages into the history table keyed by id, newest fetch winning.
+
+    The table is partitioned by creation month. Rows are computed from all
+    fetch pages in the input, so a rerun with the same fetches leaves the
+    table unchanged; ``stream_order_history`` is the incremental path.
+    """
+    from pyspark.sql import functions as F
+
+    from ebbtide.sources.sinks import upsert_partitions
+
+    history = O.order_history(Tables(spark, data_dir).broker_orders)
+    upsert_partitions(history.withColumn("created_month", F.trunc("created_at", "month")),
+                      table, ["id"], "created_month")
+
+
+def write_order_export(spark: SparkSession, data_dir: str, out_dir: str,
+                       report_date: dt.date = REPORT_DATE) -> None:
+    """Write one CRLF CSV per account for ``report_date`` (folders ``report_date=/account_id=``)."""
+    from ebbtide.sources.sinks import write_csv_lines
+
+    write_csv_lines(order_history_export(spark, data_dir, report_date), out_dir)
+
+
+def read_order_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed reader of the order export: empty fields are NULL, times are UTC seconds."""
+    return (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            .schema(O.EXPORT_SCHEMA).csv(path))
+
+
 # DuckDB SQL stating the same results over the input tables (registered as views by name).
 
 # One row per order id from its latest fetch, enums normalised, missing fills as 0.

@@ -111,6 +111,31 @@ def daily_rebalance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return DailyRun(spark, data_dir, as_of).record
 
 
+
+def run_daily_rebalance(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Run the day's rebalance and store its outputs under ``out_dir``; returns the run records.
+
+    Writes the gate outcomes, the new tickets (``tickets``), the orphan cancel
+    list (``cancels``) and one JSON run record per account (``runs``) when the
+    run was real and nothing failed. A rerun on the same date sends no ticket
+    twice and writes no second record.
+    """
+    from pyspark.sql import functions as F
+
+    from ebbtide.sources.sinks import append_new, write_run_records
+
+    run = DailyRun(spark, data_dir, as_of)
+    day = F.lit(as_of).alias("et_run_date")
+    root = out_dir.rstrip("/")
+    (run.gate.filter(F.col("et_date") == F.lit(as_of)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("et_date").parquet(f"{root}/gate"))
+    append_new(run.new_tickets.select("*", day), f"{root}/tickets", ["account_id", "client_order_id"], "et_run_date")
+    (run.orphans.select("*", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("et_run_date").parquet(f"{root}/cancels"))
+    write_run_records(run.record, f"{root}/runs")
+    return run.record
+
+
 # DuckDB SQL stating the same results over the input tables (registered as views by name).
 
 TRADE_WINDOW_SQL = """
