@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators.bars import bar_ingest, prune_bar_dates
 from ebbtide.operators.signals import (
-    edge_gate,
     equity_curve,
     split_buckets,
-    strategy_stats,
+    stats_columns,
     trade_returns,
 )
 
@@ -61,25 +60,50 @@ class Research:
         return equity_curve(self.scored_returns, self.split)
 
     def summary(self) -> DataFrame:
-        coverage = self.bars.groupBy("symbol").agg(
+        """Per symbol: coverage, gate and statistics from one windowed pass and one aggregate.
+
+        The gate's slice means, the statistics and the coverage are all
+        aggregates of the same per-symbol series, so they share its exchange.
+        The per-symbol result (one row per symbol) is checkpointed before
+        ``any_pass`` is taken from it, so the pipeline runs once.
+        """
+        from ebbtide.session import checkpoint_root
+
+        r = self.returns
+        usable = F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull()
+        w = Window.partitionBy("symbol").orderBy("et_date").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+        n_usable = F.sum(usable.cast("int")).over(Window.partitionBy("symbol"))
+        rank = F.sum(usable.cast("int")).over(w)
+        tagged = r.select("*", usable.alias("_usable"),
+                          (rank <= F.floor(n_usable * F.lit(float(self.split)))).alias("_in"))
+        if self.long_only:
+            tagged = apply_long_only(tagged)
+
+        def mean(in_sample: bool, direction: int):
+            cond = F.col("_usable") & (F.col("_in") == in_sample) & (F.col("dir_lag_1") == direction)
+            return F.avg(F.when(cond, F.col("log_return")))
+
+        per_symbol = tagged.groupBy("symbol").agg(
             F.count(F.lit(1)).alias("n_bars"),
             F.min("et_date").alias("first_date"),
             F.max("et_date").alias("last_date"),
+            mean(True, -1).alias("in_fall"), mean(True, 1).alias("in_rise"),
+            mean(False, -1).alias("out_fall"), mean(False, 1).alias("out_rise"),
+            *stats_columns(F.col("trade_log_return"), self.periods),
         )
-        gate = edge_gate(self.buckets, coverage).select("symbol", "edge_holds")
-        stats = strategy_stats(self.scored_returns, self.periods)
-        joined = coverage.join(gate, "symbol", "left").join(stats, "symbol", "left")
-        any_pass = joined.select(F.coalesce(F.bool_or("edge_holds"), F.lit(False))).scalar()
-        return joined.select(
+        holds = ((F.col("in_fall") > 0) & (F.col("in_rise") < 0)
+                 & (F.col("out_fall") > 0) & (F.col("out_rise") < 0))
+        summary = per_symbol.select(
             "symbol", "n_bars", "first_date", "last_date",
-            F.coalesce("edge_holds", F.lit(False)).alias("edge_holds"),
-            F.coalesce("win_rate", F.lit(0.0)).alias("win_rate"),
-            F.coalesce("compound_return", F.lit(0.0)).alias("compound_return"),
-            F.coalesce("daily_sharpe", F.lit(0.0)).alias("daily_sharpe"),
-            F.coalesce("annualized_sharpe", F.lit(0.0)).alias("annualized_sharpe"),
-            F.coalesce("n_trades", F.lit(0)).cast("long").alias("n_trades"),
-            any_pass.alias("any_pass"),
+            F.coalesce(holds, F.lit(False)).alias("edge_holds"),
+            "win_rate", "compound_return", "daily_sharpe", "annualized_sharpe",
+            F.col("n_trades").cast("long").alias("n_trades"),
         )
+        checkpoint_root(summary.sparkSession)
+        summary = summary.checkpoint(eager=True)
+        any_pass = summary.select(F.coalesce(F.bool_or("edge_holds"), F.lit(False))).scalar()
+        return summary.withColumn("any_pass", any_pass)
 
 
 def signal_research(raw_bars: DataFrame, as_of: dt.date, lookback_years: int = 5, split: float = 0.75,
