@@ -15,6 +15,7 @@ from ebbtide.operators import portfolio as PF
 from ebbtide.operators import signals as S
 from ebbtide.operators.bars import bar_ingest
 from ebbtide.operators.snapshots import snapshot_capture as capture
+from ebbtide.plans.research import TRADE_RETURNS_CTE
 from ebbtide.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -244,3 +245,177 @@ SELECT account_id, current_equity, starting_capital, current_equity - starting_c
        CASE WHEN calendar_days >= 30
             THEN (pow(current_equity / starting_capital, 365.25 / calendar_days) - 1) * 100 END AS annualized_return_pct
 FROM r"""
+
+RESOLVED_WEIGHTS_CTE = f"resolved_weights AS ({RESOLVE_WEIGHTS_SQL})"
+
+VALIDATE_WEIGHTS_SQL = """
+WITH ids AS (SELECT account_id FROM accounts UNION SELECT account_id FROM universe UNION SELECT account_id FROM weights),
+u AS (SELECT DISTINCT account_id, symbol FROM universe),
+v AS (
+    SELECT account_id, 'empty_universe' AS violation, CAST(NULL AS VARCHAR) AS symbol, CAST(NULL AS DOUBLE) AS value,
+           1 AS rank
+    FROM ids WHERE account_id NOT IN (SELECT account_id FROM u)
+    UNION ALL
+    SELECT w.account_id, 'unknown_symbol', w.symbol, w.weight, 2 FROM weights w
+    WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.account_id = w.account_id AND u.symbol = w.symbol)
+    UNION ALL
+    SELECT account_id, 'negative_weight', symbol, weight, 3 FROM weights WHERE weight < 0
+    UNION ALL
+    SELECT account_id, 'sum_above_one', NULL, sum(weight), 4 FROM weights GROUP BY account_id
+    HAVING sum(weight) > 1 + 1e-9
+)
+SELECT *, rank = min(rank) OVER (PARTITION BY account_id) AS first FROM v"""
+
+# Portfolio: positive weights, long-only accounts flat on short days, union of dates.
+PORTFOLIO_CTE = f"""{TRADE_RETURNS_CTE}, {RESOLVED_WEIGHTS_CTE},
+legs AS (
+    SELECT w.account_id, t.et_date, w.weight,
+           CASE WHEN coalesce(a.long_only, false) AND t.signal < 0 THEN t.log_return * 0.0
+                ELSE t.trade_log_return END AS trade
+    FROM resolved_weights w LEFT JOIN accounts a USING (account_id) JOIN trade_returns t USING (symbol)
+    WHERE w.weight > 0
+),
+portfolio AS (
+    SELECT account_id, et_date, count(*) AS n_symbols,
+           CASE WHEN sum(weight * (exp(coalesce(trade, 0.0)) - 1)) > -1
+                THEN ln(1 + sum(weight * (exp(coalesce(trade, 0.0)) - 1))) END AS portfolio_log_return
+    FROM legs GROUP BY account_id, et_date
+)"""
+
+PORTFOLIO_RETURNS_SQL = f"WITH {PORTFOLIO_CTE}\nSELECT * FROM portfolio"
+
+PORTFOLIO_EQUITY_SQL = f"""WITH {PORTFOLIO_CTE}
+SELECT p.account_id, p.et_date,
+       coalesce(a.starting_capital, 50000.0)
+       * exp(coalesce(sum(p.portfolio_log_return) OVER (PARTITION BY p.account_id ORDER BY p.et_date
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0))
+           AS equity
+FROM portfolio p LEFT JOIN accounts a USING (account_id)"""
+
+PORTFOLIO_BACKTEST_SQL = f"""WITH {PORTFOLIO_CTE},
+stats AS (
+    SELECT account_id, count(portfolio_log_return) AS n_days,
+           CASE WHEN count(portfolio_log_return) > 0
+                THEN CAST(count(*) FILTER (WHERE portfolio_log_return > 0) AS DOUBLE) / count(portfolio_log_return)
+                ELSE 0.0 END AS win_rate,
+           CASE WHEN count(portfolio_log_return) > 0 THEN exp(sum(portfolio_log_return)) - 1 ELSE 0.0 END
+               AS compound_return,
+           CASE WHEN count(portfolio_log_return) >= 2 AND stddev_samp(portfolio_log_return) > 1e-12
+                THEN avg(portfolio_log_return) / stddev_samp(portfolio_log_return) ELSE 0.0 END AS daily_sharpe,
+           coalesce(sum(portfolio_log_return), 0.0) AS total_log
+    FROM portfolio GROUP BY account_id
+)
+SELECT s.account_id, s.n_days, s.win_rate, s.compound_return, s.daily_sharpe, s.daily_sharpe * sqrt(252)
+           AS annualized_sharpe, coalesce(a.starting_capital, 50000.0) * exp(s.total_log) AS final_equity
+FROM stats s LEFT JOIN accounts a USING (account_id)"""
+
+# Readings and their per-account series, shared by the report metrics.
+EQUITY_SERIES_CTE = f"""{DAILY_EQUITY_CTE},
+readings AS (
+    SELECT d.account_id, d.et_date, d.equity, a.starting_capital, a.equity AS current_equity
+    FROM daily_equity d JOIN accounts a USING (account_id) WHERE d.equity IS NOT NULL
+),
+series AS (
+    SELECT *, equity - prev AS pnl,
+           CASE WHEN prev > 0 AND equity > 0 THEN ln(equity / prev) END AS r,
+           greatest(starting_capital, running_max) AS peak
+    FROM (
+        SELECT *, lag(equity) OVER (PARTITION BY account_id ORDER BY et_date) AS prev,
+               max(equity) OVER (PARTITION BY account_id ORDER BY et_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_max
+        FROM readings
+    )
+),
+spans AS (
+    SELECT account_id, any_value(starting_capital) AS cap, any_value(current_equity) AS cur,
+           CASE WHEN count(*) > 1 THEN date_diff('day', min(et_date), max(et_date)) ELSE 1 END AS calendar_days
+    FROM readings GROUP BY account_id
+)"""
+
+RISK_RATIOS_SQL = f"""WITH {EQUITY_SERIES_CTE},
+m AS (
+    SELECT account_id, count(r) AS n_returns, avg(r) AS mean_r, stddev_samp(r) AS std_r,
+           count(*) FILTER (WHERE r < 0) AS n_neg, stddev_samp(r) FILTER (WHERE r < 0) AS std_neg
+    FROM series GROUP BY account_id
+)
+SELECT m.account_id, m.n_returns,
+       CASE WHEN m.n_returns >= 2 AND s.calendar_days >= 30
+            THEN CASE WHEN m.std_r > 1e-12 THEN m.mean_r / m.std_r ELSE 0.0 END END AS daily_sharpe,
+       CASE WHEN m.n_returns >= 2 AND s.calendar_days >= 30
+            THEN CASE WHEN m.std_r > 1e-12 THEN m.mean_r / m.std_r ELSE 0.0 END * sqrt(252) END AS annualized_sharpe,
+       CASE WHEN m.n_returns >= 2 AND s.calendar_days >= 30
+            THEN CASE WHEN m.n_neg >= 2 AND m.std_neg > 1e-12 THEN m.mean_r / m.std_neg * sqrt(252) ELSE 0.0 END
+            END AS sortino
+FROM m JOIN spans s USING (account_id)"""
+
+DRAWDOWN_STATS_SQL = f"""WITH {EQUITY_SERIES_CTE},
+m AS (
+    SELECT account_id, least(min((equity / peak - 1) * 100), 0.0) AS max_dd, max(peak) AS final_peak
+    FROM series GROUP BY account_id
+),
+annual AS (
+    SELECT account_id, calendar_days,
+           CASE WHEN calendar_days >= 30 THEN (pow(cur / cap, 365.25 / calendar_days) - 1) * 100 END AS ann, cur
+    FROM spans
+)
+SELECT m.account_id, m.max_dd AS max_drawdown_pct,
+       CASE WHEN a.cur IS NULL THEN m.final_peak ELSE greatest(m.final_peak, a.cur) END AS hwm,
+       CASE WHEN a.calendar_days >= 30 AND a.ann IS NOT NULL AND m.max_dd < -1e-12 THEN a.ann / abs(m.max_dd) END
+           AS calmar
+FROM m JOIN annual a USING (account_id)"""
+
+PNL_STATS_SQL = f"""WITH {EQUITY_SERIES_CTE},
+m AS (
+    SELECT account_id, count(pnl) AS total_trades, count(*) FILTER (WHERE pnl > 0) AS n_wins,
+           coalesce(avg(pnl) FILTER (WHERE pnl > 0), 0.0) AS avg_win,
+           coalesce(avg(pnl) FILTER (WHERE pnl < 0), 0.0) AS avg_loss,
+           coalesce(sum(pnl) FILTER (WHERE pnl > 0), 0.0) AS wins,
+           abs(coalesce(sum(pnl) FILTER (WHERE pnl < 0), 0.0)) AS losses,
+           coalesce(max(pnl), 0.0) AS largest_win, coalesce(min(pnl), 0.0) AS largest_loss,
+           coalesce(avg(pnl), 0.0) AS expectancy
+    FROM series GROUP BY account_id
+)
+SELECT account_id, total_trades,
+       CASE WHEN total_trades > 0 THEN n_wins * 100.0 / total_trades ELSE 0.0 END AS win_rate_pct,
+       avg_win, avg_loss, largest_win, largest_loss, expectancy,
+       CASE WHEN losses > 1e-12 THEN wins / losses WHEN n_wins > 0 THEN CAST('inf' AS DOUBLE) ELSE 0.0 END
+           AS profit_factor,
+       CASE WHEN abs(avg_loss) > 1e-12 THEN avg_win / abs(avg_loss) WHEN avg_win > 0 THEN CAST('inf' AS DOUBLE)
+            ELSE 0.0 END AS win_loss_ratio
+FROM m"""
+
+STREAKS_SQL = f"""WITH {EQUITY_SERIES_CTE},
+signs AS (
+    SELECT account_id, et_date, sign(pnl) AS s,
+           lag(sign(pnl)) OVER (PARTITION BY account_id ORDER BY et_date) AS lag_s
+    FROM series WHERE pnl IS NOT NULL
+),
+runs AS (
+    SELECT *, sum(CASE WHEN s = lag_s THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY account_id ORDER BY et_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                  AS run_id
+    FROM signs
+),
+lens AS (
+    SELECT account_id, run_id, any_value(s) AS s, count(*) AS len, max(et_date) AS last_day
+    FROM runs GROUP BY account_id, run_id
+)
+SELECT a.account_id,
+       CAST(coalesce(max(l.len) FILTER (WHERE l.s = 1), 0) AS INTEGER) AS max_win_streak,
+       CAST(coalesce(max(l.len) FILTER (WHERE l.s = -1), 0) AS INTEGER) AS max_loss_streak,
+       CAST(coalesce(arg_max(l.s * l.len, l.last_day), 0) AS INTEGER) AS current_streak
+FROM (SELECT DISTINCT account_id FROM readings) a LEFT JOIN lens l USING (account_id)
+GROUP BY a.account_id"""
+
+SYMBOL_BREAKDOWN_SQL = f"""WITH {RESOLVED_WEIGHTS_CTE},
+pos AS (
+    SELECT account_id, symbol, lower(regexp_replace(side, '^.*\\.', '')) AS side,
+           CAST(abs(trunc(TRY_CAST(qty AS DOUBLE))) AS BIGINT) AS qty, avg_entry_price, market_value, unrealized_pl
+    FROM holdings
+)
+SELECT r.account_id, r.symbol, r.weight, coalesce(p.side, 'flat') AS side, coalesce(p.qty, 0) AS qty,
+       p.avg_entry_price, p.market_value, p.unrealized_pl
+FROM resolved_weights r LEFT JOIN pos p USING (account_id, symbol)
+UNION ALL
+SELECT p.account_id, p.symbol, 0.0, p.side, coalesce(p.qty, 0), p.avg_entry_price, p.market_value, p.unrealized_pl
+FROM pos p WHERE p.account_id NOT IN (SELECT account_id FROM universe)"""

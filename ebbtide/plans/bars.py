@@ -116,3 +116,45 @@ def write_clean_bars(spark: SparkSession, data_dir: str, table: str, quarantine:
     upsert_partitions(B.bar_ingest(raw), table, ["symbol", "et_date"], "et_date")
     bad = B.bad_close_versions(raw).withColumn("et_date", market_date("ts"))
     append_new(bad, quarantine, ["seq"], "et_date")
+
+# Delivery checks per symbol: raw rows, exact repeats, versions, clean sessions, bad closes,
+# open sessions without a bar between the first and last bar, and bars on closed days.
+BAR_QUALITY_SQL = f"""WITH {CLEAN_BARS_CTE},
+raw AS (SELECT symbol, count(*) AS n_rows, count(DISTINCT seq) AS n_versions FROM raw_bars GROUP BY symbol),
+distinct_rows AS (SELECT symbol, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM raw_bars) GROUP BY symbol),
+open_days AS (SELECT et_date FROM market_calendar WHERE is_open),
+spans AS (
+    SELECT b.symbol, min(b.et_date) AS first_date, max(b.et_date) AS last_date, count(*) AS n_sessions,
+           count(*) FILTER (WHERE b.close IS NULL) AS n_bad_close,
+           count(*) FILTER (WHERE o.et_date IS NULL) AS n_off_calendar
+    FROM clean_bars b LEFT JOIN open_days o USING (et_date) GROUP BY b.symbol
+),
+missing AS (
+    SELECT s.symbol, count(*) AS n_missing
+    FROM spans s JOIN open_days o ON o.et_date > s.first_date AND o.et_date < s.last_date
+    WHERE NOT EXISTS (SELECT 1 FROM clean_bars b WHERE b.symbol = s.symbol AND b.et_date = o.et_date)
+    GROUP BY s.symbol
+)
+SELECT r.symbol, r.n_rows, r.n_rows - d.n_distinct AS n_repeats, r.n_versions,
+       coalesce(s.n_sessions, 0) AS n_sessions, coalesce(s.n_bad_close, 0) AS n_bad_close,
+       coalesce(m.n_missing, 0) AS n_missing_sessions, coalesce(s.n_off_calendar, 0) AS n_off_calendar
+FROM raw r JOIN distinct_rows d USING (symbol) LEFT JOIN spans s USING (symbol) LEFT JOIN missing m USING (symbol)"""
+
+# For every open session, the pair of consecutive clean bars that are the last two within the
+# 14 days before it.
+CLOSED_BAR_SIGNALS_SQL = f"""WITH {CLEAN_BARS_CTE},
+pairs AS (
+    SELECT symbol, et_date AS prev_date, close AS prev_close,
+           lag(et_date) OVER w AS prev_prev_date, lag(close) OVER w AS prev_prev_close,
+           lead(et_date) OVER w AS next_date
+    FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
+),
+scored AS (
+    SELECT *, CASE WHEN prev_close > 0 AND prev_prev_close > 0 THEN ln(prev_close / prev_prev_close) END AS lr
+    FROM pairs WHERE prev_prev_date IS NOT NULL
+)
+SELECT p.symbol, c.et_date, p.prev_prev_date, p.prev_date, p.prev_close, p.lr AS log_return_lag_1,
+       (CASE WHEN p.lr > 0 THEN -1 ELSE 1 END)::INTEGER AS signal
+FROM scored p JOIN market_calendar c
+  ON c.is_open AND c.et_date > p.prev_date AND (p.next_date IS NULL OR c.et_date <= p.next_date)
+ AND c.et_date <= p.prev_prev_date + 14"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import orders as O
 from ebbtide.operators.bars import bar_ingest
+from ebbtide.plans.bars import CLEAN_BARS_CTE
 from ebbtide.sources.tables import Tables
 
 REPORT_DATE = dt.date(2026, 6, 30)
@@ -147,3 +148,55 @@ SELECT account_id, symbol, id, created_at, status,
            OVER (PARTITION BY account_id, symbol ORDER BY created_at, id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS holding_after
 FROM order_history"""
+
+STRATEGY_ORDER_OUTCOMES_SQL = f"""WITH {ORDER_HISTORY_CTE},
+own AS (
+    SELECT h.*, substr(h.client_order_id, length(a.order_prefix) + 2) AS rest
+    FROM order_history h JOIN accounts a USING (account_id)
+    WHERE starts_with(h.client_order_id, a.order_prefix || '-')
+),
+parts AS (
+    SELECT *, substr(rest, 1, 10) AS day, substr(rest, 11, 1) AS sep, substr(rest, 12) AS tail FROM own
+),
+named AS (
+    SELECT *, regexp_extract(tail, '[^-]*$') AS action FROM parts
+),
+parsed AS (
+    SELECT *, substr(tail, 1, length(tail) - length(action) - 1) AS parsed_symbol,
+           TRY_CAST(day AS DATE) AS session_date
+    FROM named
+)
+SELECT id, account_id, session_date, parsed_symbol, action, parsed_symbol = symbol AS symbol_matches, status, qty,
+       filled_qty,
+       CASE WHEN filled_qty = qty THEN 'filled' WHEN filled_qty > 0 AND filled_qty < qty THEN 'partial'
+            ELSE 'unfilled' END AS outcome
+FROM parsed
+WHERE sep = '-' AND contains(tail, '-') AND length(action) > 0 AND length(parsed_symbol) > 0
+  AND session_date IS NOT NULL AND strftime(session_date, '%Y-%m-%d') = day"""
+
+MOC_FILL_VS_CLOSE_SQL = f"""WITH {ORDER_HISTORY_CTE}, {CLEAN_BARS_CTE},
+fills AS (
+    SELECT *, CAST(timezone('America/New_York', created_at) AS DATE) AS et_date FROM order_history
+    WHERE time_in_force = 'cls' AND filled_qty > 0
+)
+SELECT f.id, f.account_id, f.symbol, f.et_date, f.side, f.filled_qty, f.filled_avg_price, b.close,
+       f.filled_avg_price / b.close - 1 AS price_gap,
+       CASE WHEN f.side = 'buy' THEN f.filled_avg_price / b.close - 1 ELSE -(f.filled_avg_price / b.close - 1) END
+           AS signed_gap
+FROM fills f LEFT JOIN clean_bars b ON b.symbol = f.symbol AND b.et_date = f.et_date"""
+
+POSITION_RECONCILIATION_SQL = f"""WITH {ORDER_HISTORY_CTE},
+ledger AS (
+    SELECT account_id, symbol, sum(CASE WHEN side = 'buy' THEN filled_qty ELSE -filled_qty END) AS q
+    FROM order_history GROUP BY ALL
+),
+broker AS (
+    SELECT account_id, symbol,
+           (CASE WHEN lower(regexp_replace(side, '^.*\\.', '')) = 'short' THEN -1 ELSE 1 END
+            * abs(trunc(TRY_CAST(qty AS DOUBLE))))::BIGINT AS q
+    FROM holdings
+)
+SELECT coalesce(l.account_id, b.account_id) AS account_id, coalesce(l.symbol, b.symbol) AS symbol,
+       coalesce(l.q, 0)::BIGINT AS ledger_qty, coalesce(b.q, 0)::BIGINT AS broker_qty,
+       (coalesce(b.q, 0) - coalesce(l.q, 0))::BIGINT AS diff, coalesce(b.q, 0) = coalesce(l.q, 0) AS matches
+FROM ledger l FULL OUTER JOIN broker b ON l.account_id = b.account_id AND l.symbol = b.symbol"""

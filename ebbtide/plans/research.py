@@ -100,11 +100,13 @@ def write_research(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.d
 
 # DuckDB SQL stating the same results over the input tables (registered as views by name).
 
-TRADE_RETURNS_CTE = CLEAN_BARS_CTE + """,
+def trade_returns_cte(source: str = "clean_bars") -> str:
+    """CTEs ``returns`` and ``trade_returns`` over a clean-bar relation named ``source``."""
+    return f"""
 returns AS (
     SELECT symbol, et_date, close,
            CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END AS log_return
-    FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
+    FROM {source} WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
 ),
 trade_returns AS (
     SELECT symbol, et_date, close, log_return, log_return_lag_1,
@@ -114,6 +116,9 @@ trade_returns AS (
     FROM (SELECT *, lag(log_return) OVER (PARTITION BY symbol ORDER BY et_date) AS log_return_lag_1 FROM returns)
 )"""
 
+
+TRADE_RETURNS_CTE = CLEAN_BARS_CTE + "," + trade_returns_cte()
+
 TRADE_RETURNS_SQL = f"WITH {TRADE_RETURNS_CTE}\nSELECT * FROM trade_returns"
 
 # Usable rows split by time: the first floor(n * 0.75) per symbol are in sample.
@@ -185,3 +190,79 @@ SELECT s.symbol,
        mean_after_fall, mean_after_rise,
        coalesce(n_after_fall, 0) AS n_after_fall, coalesce(n_after_rise, 0) AS n_after_rise
 FROM (SELECT DISTINCT symbol FROM clean_bars) s LEFT JOIN full_means USING (symbol)"""
+
+
+def _stats_sql(trade: str) -> str:
+    """Aggregate columns of the strategy statistics over a trade-return expression."""
+    n = f"count({trade})"
+    sharpe = f"CASE WHEN {n} >= 2 AND stddev_samp({trade}) > 1e-12 THEN avg({trade}) / stddev_samp({trade}) ELSE 0.0 END"
+    return f"""{n} AS n_trades,
+       CASE WHEN {n} > 0 THEN CAST(count(*) FILTER (WHERE {trade} > 0) AS DOUBLE) / {n} ELSE 0.0 END AS win_rate,
+       CASE WHEN {n} > 0 THEN exp(sum({trade})) - 1 ELSE 0.0 END AS compound_return,
+       {sharpe} AS daily_sharpe,
+       ({sharpe}) * sqrt(252) AS annualized_sharpe"""
+
+
+# Statistics after a fee of 0.0005 (log return) per daily trade.
+NET_OF_FEE_STATS_SQL = f"""WITH {TRADE_RETURNS_CTE}
+SELECT symbol, {_stats_sql("(trade_log_return - 0.0005)")},
+       CASE WHEN count(trade_log_return) > 0 THEN exp(sum(trade_log_return)) - 1 ELSE 0.0 END
+           AS gross_compound_return
+FROM trade_returns GROUP BY symbol"""
+
+# Research over clean bars from 2021-06-30 through 2026-06-30 with split 0.75.
+SIGNAL_RESEARCH_CTE = CLEAN_BARS_CTE + """,
+lookback AS (SELECT * FROM clean_bars WHERE et_date BETWEEN DATE '2021-06-30' AND DATE '2026-06-30'),""" + \
+    trade_returns_cte("lookback") + """,
+tagged AS (
+    SELECT *, usable AND rank_usable <= floor(n_usable * 0.75) AS is_in
+    FROM (
+        SELECT *, log_return IS NOT NULL AND log_return_lag_1 IS NOT NULL AS usable,
+               sum(CASE WHEN log_return IS NOT NULL AND log_return_lag_1 IS NOT NULL THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY symbol ORDER BY et_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   AS rank_usable,
+               sum(CASE WHEN log_return IS NOT NULL AND log_return_lag_1 IS NOT NULL THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY symbol) AS n_usable
+        FROM trade_returns
+    )
+),
+summary AS (
+    SELECT symbol, count(*) AS n_bars, min(et_date) AS first_date, max(et_date) AS last_date,
+           coalesce(avg(log_return) FILTER (WHERE usable AND is_in AND dir_lag_1 = -1) > 0
+                    AND avg(log_return) FILTER (WHERE usable AND is_in AND dir_lag_1 = 1) < 0
+                    AND avg(log_return) FILTER (WHERE usable AND NOT is_in AND dir_lag_1 = -1) > 0
+                    AND avg(log_return) FILTER (WHERE usable AND NOT is_in AND dir_lag_1 = 1) < 0, false)
+               AS edge_holds,
+           """ + _stats_sql("trade_log_return") + """
+    FROM tagged GROUP BY symbol
+)"""
+
+SIGNAL_RESEARCH_SQL = f"""WITH {SIGNAL_RESEARCH_CTE}
+SELECT symbol, n_bars, first_date, last_date, edge_holds, win_rate, compound_return, daily_sharpe,
+       annualized_sharpe, n_trades, (SELECT coalesce(bool_or(edge_holds), false) FROM summary) AS any_pass
+FROM summary"""
+
+UNIVERSE_EDGE_SCREEN_SQL = f"""WITH {SIGNAL_RESEARCH_CTE},
+pairs AS (
+    SELECT u.account_id, u.symbol, coalesce(s.edge_holds, false) AS edge_holds, coalesce(s.n_trades, 0) AS n_trades,
+           coalesce(s.compound_return, 0.0) AS compound_return, coalesce(s.annualized_sharpe, 0.0) AS annualized_sharpe
+    FROM (SELECT DISTINCT account_id, symbol FROM universe) u LEFT JOIN summary s USING (symbol)
+)
+SELECT *, count(*) FILTER (WHERE edge_holds) OVER (PARTITION BY account_id) AS passing_in_account FROM pairs"""
+
+# Rolling monitor over the last 60 usable rows.
+ROLLING_EDGE_MONITOR_SQL = f"""WITH {TRADE_RETURNS_CTE},
+usable AS (
+    SELECT * FROM trade_returns WHERE log_return IS NOT NULL AND log_return_lag_1 IS NOT NULL
+),
+rolled AS (
+    SELECT symbol, et_date,
+           avg(log_return) FILTER (WHERE dir_lag_1 = -1) OVER w AS mean_after_fall,
+           avg(log_return) FILTER (WHERE dir_lag_1 = 1) OVER w AS mean_after_rise,
+           row_number() OVER (PARTITION BY symbol ORDER BY et_date) AS rn
+    FROM usable
+    WINDOW w AS (PARTITION BY symbol ORDER BY et_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, et_date, mean_after_fall, mean_after_rise,
+       coalesce(mean_after_fall > 0 AND mean_after_rise < 0, false) AS edge_alive
+FROM rolled WHERE rn >= 60"""

@@ -6,17 +6,48 @@ own name. Queries whose result SQL cannot state plainly have no entry.
 
 from __future__ import annotations
 
-from ebbtide.plans.accounts import DAILY_EQUITY_SQL, RESOLVE_WEIGHTS_SQL, RETURN_SUMMARY_SQL
-from ebbtide.plans.bars import BAR_COVERAGE_SQL, CLEAN_BARS_SQL, LAST_TWO_CLOSED_BARS_SQL
-from ebbtide.plans.orders import OPEN_ORDERS_SQL, ORDER_HISTORY_SQL, POSITION_LEDGER_SQL, RECENT_ORDERS_SQL
+from ebbtide.plans.accounts import (
+    DAILY_EQUITY_SQL,
+    DRAWDOWN_STATS_SQL,
+    PNL_STATS_SQL,
+    PORTFOLIO_BACKTEST_SQL,
+    PORTFOLIO_EQUITY_SQL,
+    PORTFOLIO_RETURNS_SQL,
+    RESOLVE_WEIGHTS_SQL,
+    RETURN_SUMMARY_SQL,
+    RISK_RATIOS_SQL,
+    STREAKS_SQL,
+    SYMBOL_BREAKDOWN_SQL,
+    VALIDATE_WEIGHTS_SQL,
+)
+from ebbtide.plans.bars import (
+    BAR_COVERAGE_SQL,
+    BAR_QUALITY_SQL,
+    CLEAN_BARS_SQL,
+    CLOSED_BAR_SIGNALS_SQL,
+    LAST_TWO_CLOSED_BARS_SQL,
+)
+from ebbtide.plans.orders import (
+    MOC_FILL_VS_CLOSE_SQL,
+    OPEN_ORDERS_SQL,
+    ORDER_HISTORY_SQL,
+    POSITION_LEDGER_SQL,
+    POSITION_RECONCILIATION_SQL,
+    RECENT_ORDERS_SQL,
+    STRATEGY_ORDER_OUTCOMES_SQL,
+)
 from ebbtide.plans.rebalance import CLASSIFY_ERRORS_SQL, POSITION_STATE_SQL, RUN_GATE_SQL, TRADE_WINDOW_SQL
 from ebbtide.plans.research import (
     EDGE_GATE_SQL,
     EQUITY_CURVE_SQL,
     MOMENTUM_DIAGNOSIS_SQL,
+    NET_OF_FEE_STATS_SQL,
+    ROLLING_EDGE_MONITOR_SQL,
+    SIGNAL_RESEARCH_SQL,
     SPLIT_BUCKETS_SQL,
     STRATEGY_STATS_SQL,
     TRADE_RETURNS_SQL,
+    UNIVERSE_EDGE_SCREEN_SQL,
 )
 
 ORACLE_SQL: dict[str, str] = {
@@ -40,4 +71,22 @@ ORACLE_SQL: dict[str, str] = {
     "resolve_weights": RESOLVE_WEIGHTS_SQL,
     "daily_equity": DAILY_EQUITY_SQL,
     "return_summary": RETURN_SUMMARY_SQL,
+    "bar_quality": BAR_QUALITY_SQL,
+    "closed_bar_signals": CLOSED_BAR_SIGNALS_SQL,
+    "strategy_order_outcomes": STRATEGY_ORDER_OUTCOMES_SQL,
+    "moc_fill_vs_close": MOC_FILL_VS_CLOSE_SQL,
+    "position_reconciliation": POSITION_RECONCILIATION_SQL,
+    "net_of_fee_stats": NET_OF_FEE_STATS_SQL,
+    "signal_research": SIGNAL_RESEARCH_SQL,
+    "universe_edge_screen": UNIVERSE_EDGE_SCREEN_SQL,
+    "rolling_edge_monitor": ROLLING_EDGE_MONITOR_SQL,
+    "validate_weights": VALIDATE_WEIGHTS_SQL,
+    "portfolio_returns": PORTFOLIO_RETURNS_SQL,
+    "portfolio_equity": PORTFOLIO_EQUITY_SQL,
+    "portfolio_backtest": PORTFOLIO_BACKTEST_SQL,
+    "risk_ratios": RISK_RATIOS_SQL,
+    "drawdown_stats": DRAWDOWN_STATS_SQL,
+    "pnl_stats": PNL_STATS_SQL,
+    "streaks": STREAKS_SQL,
+    "symbol_breakdown": SYMBOL_BREAKDOWN_SQL,
 }
