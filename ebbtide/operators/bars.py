@@ -20,6 +20,9 @@ from ebbtide.functions.columns import (
     safe_log_ratio,
 )
 
+# Paths that only use closing prices.
+CLOSE = ("close",)
+
 BAR_COLUMNS = ["symbol", "et_date", "ts", "seq", "open", "high", "low", "close", "volume", "versions"]
 
 # How far back the daily run looks for its two closed bars.
@@ -42,7 +45,10 @@ def prune_bar_dates(raw_bars: DataFrame, first: dt.date | None = None,
     return raw_bars.filter(cond)
 
 
-def bar_ingest(raw_bars: DataFrame) -> DataFrame:
+PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
+
+
+def bar_ingest(raw_bars: DataFrame, values: tuple[str, ...] = PRICE_COLUMNS) -> DataFrame:
     """One clean bar per (symbol, et_date): the delivered version with the greatest (ts, seq).
 
     ``versions`` counts the distinct deliveries (``seq``) of the pair. A close
@@ -51,29 +57,22 @@ def bar_ingest(raw_bars: DataFrame) -> DataFrame:
     and pairs whose close is NULL.
 
     One shuffle on (symbol, et_date); the map-side partial aggregate folds
-    repeated deliveries before they cross the network.
+    repeated deliveries before they cross the network. ``values`` names the
+    price columns to carry; paths that only need closes pass ``("close",)``
+    so the scan reads four columns instead of eight.
     """
     versions = raw_bars.select(
         "symbol",
         market_date("ts").alias("et_date"),
-        F.struct("ts", "seq", "open", "high", "low", "close", "volume").alias("v"),
+        F.struct("ts", "seq", *values).alias("v"),
     )
     best = versions.groupBy("symbol", "et_date").agg(
         F.max_by("v", F.struct(F.col("v.ts"), F.col("v.seq"))).alias("v"),
         F.size(F.collect_set("v.seq")).cast("long").alias("versions"),
     )
-    return best.select(
-        "symbol",
-        "et_date",
-        F.col("v.ts").alias("ts"),
-        F.col("v.seq").alias("seq"),
-        no_nan("v.open").alias("open"),
-        no_nan("v.high").alias("high"),
-        no_nan("v.low").alias("low"),
-        positive_or_null("v.close").alias("close"),
-        no_nan("v.volume").alias("volume"),
-        "versions",
-    )
+    cleaned = [(positive_or_null if c == "close" else no_nan)(f"v.{c}").alias(c) for c in values]
+    return best.select("symbol", "et_date", F.col("v.ts").alias("ts"), F.col("v.seq").alias("seq"),
+                       *cleaned, "versions")
 
 
 def bad_close_versions(raw_bars: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def bar_quality(raw_bars: DataFrame, market_calendar: DataFrame) -> DataFrame:
     )
     # The calendar has one row per calendar day: fixed size, safe to broadcast.
     open_days = F.broadcast(market_calendar.filter("is_open").select("et_date", F.lit(True).alias("open_day")))
-    clean = (bar_ingest(raw_bars)
+    clean = (bar_ingest(raw_bars, CLOSE)
              .join(open_days, "et_date", "left")
              .select("symbol", "et_date", "close", F.coalesce("open_day", F.lit(False)).alias("open_day")))
     clean_stats = clean.groupBy("symbol").agg(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.bars import bar_ingest, prune_bar_dates
+from ebbtide.operators.bars import CLOSE, bar_ingest, prune_bar_dates
 from ebbtide.operators.signals import (
     equity_curve,
     split_buckets,
@@ -36,7 +36,7 @@ def apply_long_only(returns: DataFrame) -> DataFrame:
 def lookback_bars(raw_bars: DataFrame, as_of: dt.date, lookback_years: int = 5) -> DataFrame:
     """Clean bars from the same day ``lookback_years`` before ``as_of`` through ``as_of`` inclusive."""
     start = years_before(as_of, lookback_years)
-    clean = bar_ingest(prune_bar_dates(raw_bars, start, as_of))
+    clean = bar_ingest(prune_bar_dates(raw_bars, start, as_of), CLOSE)
     return clean.filter(F.col("et_date").between(F.lit(start), F.lit(as_of)))
 
 

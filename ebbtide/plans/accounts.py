@@ -13,7 +13,7 @@ from ebbtide.operators import orders as O
 from ebbtide.operators import performance as P
 from ebbtide.operators import portfolio as PF
 from ebbtide.operators import signals as S
-from ebbtide.operators.bars import bar_ingest
+from ebbtide.operators.bars import CLOSE, bar_ingest
 from ebbtide.operators.snapshots import snapshot_capture as capture
 from ebbtide.plans.research import TRADE_RETURNS_CTE
 from ebbtide.sources.tables import Tables
@@ -38,7 +38,7 @@ def validate_weights(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 
 def _portfolio(t: Tables) -> DataFrame:
-    returns = S.trade_returns(bar_ingest(t.raw_bars))
+    returns = S.trade_returns(bar_ingest(t.raw_bars, CLOSE))
     return PF.portfolio_returns(PF.resolve_weights(t.universe, t.weights), returns, t.accounts)
 
 

@@ -26,20 +26,20 @@ def bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured symbol: number and date range of clean bars."""
     t = Tables(spark, data_dir)
-    return B.bar_coverage(B.bar_ingest(t.raw_bars), t.universe)
+    return B.bar_coverage(B.bar_ingest(t.raw_bars, ()), t.universe)
 
 
 def last_two_closed_bars(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per configured symbol: the last two closed bars before ``as_of`` and the signal they give."""
     t = Tables(spark, data_dir)
     recent = B.prune_bar_dates(t.raw_bars, as_of - dt.timedelta(days=B.CLOSED_BAR_LOOKBACK_DAYS), as_of)
-    return B.last_two_closed_bars(B.bar_ingest(recent), t.universe, as_of)
+    return B.last_two_closed_bars(B.bar_ingest(recent, B.CLOSE), t.universe, as_of)
 
 
 def closed_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol and open session, the signal the daily run would trade."""
     t = Tables(spark, data_dir)
-    return B.closed_bar_signals(B.bar_ingest(t.raw_bars), t.market_calendar)
+    return B.closed_bar_signals(B.bar_ingest(t.raw_bars, B.CLOSE), t.market_calendar)
 
 
 # DuckDB SQL stating the same results over the input tables (registered as views by name).

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.operators import orders as O
-from ebbtide.operators.bars import bar_ingest
+from ebbtide.operators.bars import CLOSE, bar_ingest
 from ebbtide.plans.bars import CLEAN_BARS_CTE
 from ebbtide.sources.tables import Tables
 
@@ -33,7 +34,12 @@ def order_history_export(spark: SparkSession, data_dir: str, report_date: dt.dat
 def recent_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_TIME, k: int = 50) -> DataFrame:
     """Per account: newest orders on configured symbols in the seven days before ``as_of``."""
     t = Tables(spark, data_dir)
-    return O.recent_orders(_history(t), t.universe, as_of, k)
+    # An order's creation time is the same in every fetch, so the seven-day window can be
+    # applied to the fetched rows and reach the Parquet scan.
+    end = F.lit(as_of).cast("timestamp")
+    fetched = t.broker_orders.filter((F.col("created_at") > end - F.expr("INTERVAL 7 DAYS"))
+                                     & (F.col("created_at") <= end))
+    return O.recent_orders(O.order_history(fetched), t.universe, as_of, k)
 
 
 def open_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -56,7 +62,7 @@ def position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def moc_fill_vs_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filled market-on-close order: fill price against the session's close."""
     t = Tables(spark, data_dir)
-    return O.moc_fill_vs_close(_history(t), bar_ingest(t.raw_bars))
+    return O.moc_fill_vs_close(_history(t), bar_ingest(t.raw_bars, CLOSE))
 
 
 def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

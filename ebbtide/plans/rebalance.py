@@ -41,7 +41,7 @@ def _inputs(t: Tables, as_of: dt.date) -> DataFrame:
     steps see plain columns instead of the whole eligibility expression.
     """
     recent = B.prune_bar_dates(t.raw_bars, as_of - dt.timedelta(days=B.CLOSED_BAR_LOOKBACK_DAYS), as_of)
-    closed = B.last_two_closed_bars(B.bar_ingest(recent), t.universe, as_of)
+    closed = B.last_two_closed_bars(B.bar_ingest(recent, B.CLOSE), t.universe, as_of)
     inputs = RB.rebalance_inputs(PF.resolve_weights(t.universe, t.weights), t.accounts, t.assets, closed,
                                  RB.position_state(t.universe, t.holdings))
     checkpoint_root(t.spark)

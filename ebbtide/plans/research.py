@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import research as R
 from ebbtide.operators import signals as S
-from ebbtide.operators.bars import bar_ingest
+from ebbtide.operators.bars import CLOSE, bar_ingest
 from ebbtide.plans.bars import CLEAN_BARS_CTE
 from ebbtide.sources.tables import Tables
 
@@ -16,7 +16,7 @@ AS_OF = dt.date(2026, 6, 30)
 
 
 def _returns(spark: SparkSession, data_dir: str, long_only: bool = False) -> DataFrame:
-    return S.trade_returns(bar_ingest(Tables(spark, data_dir).raw_bars), long_only)
+    return S.trade_returns(bar_ingest(Tables(spark, data_dir).raw_bars, CLOSE), long_only)
 
 
 def trade_returns(spark: SparkSession, data_dir: str, long_only: bool = False) -> DataFrame:
@@ -31,7 +31,7 @@ def split_buckets(spark: SparkSession, data_dir: str, split: float = 0.75) -> Da
 
 def edge_gate(spark: SparkSession, data_dir: str, split: float = 0.75) -> DataFrame:
     """Per symbol with clean bars: does the reversal hold in both slices?"""
-    clean = bar_ingest(Tables(spark, data_dir).raw_bars)
+    clean = bar_ingest(Tables(spark, data_dir).raw_bars, CLOSE)
     returns = S.trade_returns(clean)
     return S.edge_gate(S.split_buckets(returns, split), clean)
 
@@ -55,7 +55,7 @@ def net_of_fee_stats(spark: SparkSession, data_dir: str, fee: float = 0.0005, lo
 
 def momentum_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: reverting, momentum or mixed, from the full-sample bucket means."""
-    clean = bar_ingest(Tables(spark, data_dir).raw_bars)
+    clean = bar_ingest(Tables(spark, data_dir).raw_bars, CLOSE)
     return S.momentum_diagnosis(S.split_buckets(S.trade_returns(clean)), clean)
 
 

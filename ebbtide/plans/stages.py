@@ -31,7 +31,7 @@ AS_OF = dt.date(2026, 6, 30)
 
 
 def _returns(t: Tables) -> DataFrame:
-    return S.trade_returns(B.bar_ingest(t.raw_bars))
+    return S.trade_returns(B.bar_ingest(t.raw_bars, B.CLOSE))
 
 
 # Bars and dates.
