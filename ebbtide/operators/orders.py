@@ -35,28 +35,41 @@ EXPORT_SCHEMA = ("created_at timestamp, submitted_at timestamp, filled_at timest
 
 def normalize_orders(orders: DataFrame) -> DataFrame:
     """Enum spellings lower-cased after the last '.', and a missing filled quantity as 0."""
-    return (orders
-            .withColumn("side", enum_text("side"))
-            .withColumn("status", enum_text("status"))
-            .withColumn("time_in_force", enum_text("time_in_force"))
-            .withColumn("type", enum_text("type"))
-            .withColumn("filled_qty", F.coalesce(F.col("filled_qty"), F.lit(0).cast("long"))))
+    for c in ("side", "status", "time_in_force", "type"):
+        if c in orders.columns:
+            orders = orders.withColumn(c, enum_text(c))
+    if "filled_qty" in orders.columns:
+        orders = orders.withColumn("filled_qty", F.coalesce(F.col("filled_qty"), F.lit(0).cast("long")))
+    return orders
 
 
-def order_history(broker_orders: DataFrame) -> DataFrame:
+# Fields each order query needs from the history; carrying only these keeps the scan narrow.
+LEDGER_FIELDS = ("account_id", "symbol", "created_at", "status", "side", "filled_qty")
+OPEN_ORDER_FIELDS = ("account_id", "created_at", "symbol", "side", "qty", "filled_qty", "time_in_force", "status",
+                     "client_order_id")
+RECENT_ORDER_FIELDS = ("account_id", "created_at", "symbol", "side", "qty", "filled_qty", "status",
+                       "filled_avg_price")
+FILL_FIELDS = ("account_id", "symbol", "created_at", "side", "filled_qty", "filled_avg_price", "time_in_force")
+OUTCOME_FIELDS = ("account_id", "symbol", "client_order_id", "status", "qty", "filled_qty")
+
+
+def order_history(broker_orders: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per order id, with the values of its latest fetch and the number of fetches.
 
     One aggregation keyed by id, with a map-side partial step; exact repeats
     and older fetches never win. The same aggregation runs on a stream.
+    ``fields`` limits the carried values (default: all), so a query that
+    needs a few fields reads only those columns.
     """
+    values = list(fields) if fields is not None else _VALUE_COLUMNS
     latest = broker_orders.groupBy("id").agg(
-        F.max_by(F.struct(*_VALUE_COLUMNS), F.col("fetched_at")).alias("v"),
+        F.max_by(F.struct(*values), F.col("fetched_at")).alias("v"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.size(F.collect_set("fetched_at")).cast("long").alias("n_fetches"),
     )
-    flat = latest.select("id", *[F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS],
-                         "last_fetched_at", "n_fetches")
-    return normalize_orders(flat).select(*HISTORY_COLUMNS)
+    flat = latest.select("id", *[F.col(f"v.{c}").alias(c) for c in values], "last_fetched_at", "n_fetches")
+    out = normalize_orders(flat)
+    return out.select(*HISTORY_COLUMNS) if fields is None else out
 
 
 def on_universe(orders: DataFrame, universe: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def write_account_report(spark: SparkSession, data_dir: str, out_dir: str, as_of
 
     t = Tables(spark, data_dir)
     rows = _readings(t)
-    history = O.order_history(t.broker_orders)
+    history = O.order_history(t.broker_orders, O.RECENT_ORDER_FIELDS)
     outputs = {
         "report": P.account_report(rows, t.accounts, t.holdings),
         "chart": P.drawdown_series(rows, t.accounts, as_of),
@@ -165,7 +165,7 @@ def snapshot_capture(spark: SparkSession, data_dir: str, ts: dt.datetime = REPOR
                      label: str = "market_close") -> DataFrame:
     """Per account: a nested snapshot of balances, positions and open orders at ``ts``."""
     t = Tables(spark, data_dir)
-    ranked = O.open_orders(O.order_history(t.broker_orders), t.universe)
+    ranked = O.open_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), t.universe)
     return capture(t.accounts, t.holdings, ranked, ts, label)
 
 

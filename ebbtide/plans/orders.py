@@ -39,36 +39,36 @@ def recent_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPOR
     end = F.lit(as_of).cast("timestamp")
     fetched = t.broker_orders.filter((F.col("created_at") > end - F.expr("INTERVAL 7 DAYS"))
                                      & (F.col("created_at") <= end))
-    return O.recent_orders(O.order_history(fetched), t.universe, as_of, k)
+    return O.recent_orders(O.order_history(fetched, O.RECENT_ORDER_FIELDS), t.universe, as_of, k)
 
 
 def open_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Per account: up to ``k`` open orders on configured symbols, oldest first."""
     t = Tables(spark, data_dir)
-    return O.open_orders(_history(t), t.universe, k)
+    return O.open_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), t.universe, k)
 
 
 def position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: the running holding of its (account, symbol) implied by fills."""
-    return O.position_ledger(_history(Tables(spark, data_dir)))
+    return O.position_ledger(O.order_history(Tables(spark, data_dir).broker_orders, O.LEDGER_FIELDS))
 
 
 def position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (account, symbol): ledger holding vs the broker's reported holding."""
     t = Tables(spark, data_dir)
-    return O.position_reconciliation(_history(t), t.holdings)
+    return O.position_reconciliation(O.order_history(t.broker_orders, O.LEDGER_FIELDS), t.holdings)
 
 
 def moc_fill_vs_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filled market-on-close order: fill price against the session's close."""
     t = Tables(spark, data_dir)
-    return O.moc_fill_vs_close(_history(t), bar_ingest(t.raw_bars, CLOSE))
+    return O.moc_fill_vs_close(O.order_history(t.broker_orders, O.FILL_FIELDS), bar_ingest(t.raw_bars, CLOSE))
 
 
 def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strategy order: session, symbol and action from its client id, and its fill outcome."""
     t = Tables(spark, data_dir)
-    return O.strategy_order_outcomes(_history(t), t.accounts)
+    return O.strategy_order_outcomes(O.order_history(t.broker_orders, O.OUTCOME_FIELDS), t.accounts)
 
 
 

@@ -76,7 +76,8 @@ def new_tickets(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> D
 def orphan_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Open orders on traded pairs that today's run did not place."""
     t = Tables(spark, data_dir)
-    return RB.orphan_orders(O.order_history(t.broker_orders), _inputs(t, as_of), t.accounts, as_of)
+    return RB.orphan_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), _inputs(t, as_of), t.accounts,
+                            as_of)
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ class DailyRun:
         self.plan = RB.rebalance_plan(self.inputs)
         self.tickets = RB.order_tickets(self.plan, as_of)
         self.new_tickets = RB.new_tickets(self.tickets, t.broker_orders, t.order_acks)
-        self.orphans = RB.orphan_orders(O.order_history(t.broker_orders), self.inputs, t.accounts, as_of)
+        self.orphans = RB.orphan_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), self.inputs,
+                                        t.accounts, as_of)
         self.record = RB.daily_rebalance(self.gate, t.accounts, self.weights, self.plan, self.tickets,
                                          RB.classify_errors(t.order_acks), self.new_tickets, as_of)
 
