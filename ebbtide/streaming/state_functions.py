@@ -31,19 +31,29 @@ TICKET_MEMORY_MS = 24 * 3600 * 1000
 
 
 def once_per_key(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass the earliest attempt of a new key (preferring one with a broker id); drop repeats."""
+    """Pass the earliest attempt of a new key (preferring one with a broker id); drop repeats.
+
+    The key's rows arrive as Arrow chunks; only the best row so far is kept,
+    so a key retried many times never sits in memory at once.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
+    best = None
+    for pdf in pdfs:
+        if state.exists or pdf.empty:
+            continue
+        ranked = pdf.assign(_no_id=pdf["id"].isna()).sort_values(["acked_at", "_no_id"], kind="stable")
+        head = ranked.iloc[[0]]
+        if best is None or (head["acked_at"].iloc[0], head["_no_id"].iloc[0]) < (best["acked_at"].iloc[0],
+                                                                                 best["_no_id"].iloc[0]):
+            best = head
+    if best is None:
         return
-    rows = rows.assign(_no_id=rows["id"].isna()).sort_values(["acked_at", "_no_id"], kind="stable")
-    first = rows.iloc[[0]][["account_id", "client_order_id", "acked_at", "id"]]
-    seen = first["acked_at"].iloc[0]
+    seen = best["acked_at"].iloc[0]
     state.update((seen.to_pydatetime(),))
     state.setTimeoutTimestamp(int(seen.timestamp() * 1000) + TICKET_MEMORY_MS)
-    yield first
+    yield best[["account_id", "client_order_id", "acked_at", "id"]]
 
 
 def signal_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
