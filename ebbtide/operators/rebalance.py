@@ -235,7 +235,7 @@ def new_tickets(tickets: DataFrame, broker_orders: DataFrame, order_acks: DataFr
             .filter(F.col("client_order_id").isNotNull()))
     return (tickets.filter(~F.col("gated"))
             .join(used, ["account_id", "client_order_id"], "left_anti")
-            .drop("gated"))
+            .select(*[c for c in TICKET_COLUMNS if c != "gated"]))
 
 
 def orphan_orders(history: DataFrame, inputs: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:

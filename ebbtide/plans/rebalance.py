@@ -10,6 +10,9 @@ from ebbtide.operators import bars as B
 from ebbtide.operators import orders as O
 from ebbtide.operators import portfolio as PF
 from ebbtide.operators import rebalance as RB
+from ebbtide.plans.accounts import RESOLVED_WEIGHTS_CTE
+from ebbtide.plans.bars import LAST_TWO_CLOSED_BARS_SQL
+from ebbtide.plans.orders import ORDER_HISTORY_CTE
 from ebbtide.session import checkpoint_root
 from ebbtide.sources.tables import Tables
 
@@ -194,3 +197,120 @@ SELECT account_id, client_order_id, acked_at, id,
        error IS NOT NULL AND NOT (status_code IS NOT NULL
            AND (contains(lower(error), 'client_order_id') OR contains(lower(error), 'duplicate'))) AS retry_needed
 FROM order_acks"""
+
+# The day's rebalance for 2026-06-30, stated once in SQL: inputs, the decision rule number,
+# the plan and its tickets.
+REBALANCE_CTE = f"""{RESOLVED_WEIGHTS_CTE},
+closed AS ({LAST_TWO_CLOSED_BARS_SQL}),
+positions AS ({POSITION_STATE_SQL}),
+raw_inputs AS (
+    SELECT w.account_id, w.symbol, w.weight,
+           CASE WHEN w.weight <= 0 THEN 'no_allocation'
+                WHEN s.tradable = false THEN 'not_tradable'
+                WHEN s.symbol IS NULL OR a.account_id IS NULL OR a.equity IS NULL OR coalesce(c.status, '') <> 'ok'
+                    THEN 'error'
+                ELSE 'ready' END AS status,
+           c.signal, c.prev_close, coalesce(p.current_qty, 0) AS current_qty,
+           coalesce(p.qty_available, 0) AS qty_available,
+           CAST(CASE WHEN a.equity * 0.95 * w.weight / c.prev_close IS NOT NULL
+                     THEN greatest(floor(a.equity * 0.95 * w.weight / c.prev_close), 0) END AS BIGINT)
+               AS target_abs_qty,
+           s.shortable AND s.easy_to_borrow AND NOT coalesce(a.long_only, false) AS shortable,
+           a.order_prefix
+    FROM resolved_weights w
+    LEFT JOIN accounts a USING (account_id)
+    LEFT JOIN assets s USING (symbol)
+    LEFT JOIN closed c USING (symbol)
+    LEFT JOIN positions p USING (account_id, symbol)
+),
+ruled AS (
+    SELECT *,
+           CASE WHEN status <> 'ready' THEN 0
+                WHEN signal = -1 AND NOT shortable THEN 1
+                WHEN t = current_qty THEN 2
+                WHEN current_qty = 0 THEN 3
+                WHEN current_qty * t > 0 AND abs(t) > abs(current_qty) THEN 4
+                WHEN current_qty * t >= 0 AND abs(t) < abs(current_qty) THEN 5
+                WHEN current_qty * t < 0 THEN 6 END AS r
+    FROM (SELECT *, signal * target_abs_qty AS t FROM raw_inputs)
+),
+plan AS (
+    SELECT account_id, symbol, weight, status, order_prefix, r,
+           CASE WHEN r = 0 THEN status WHEN r = 1 THEN 'shortable_skip' WHEN r = 2 THEN 'no_op'
+                WHEN r = 3 THEN 'open' WHEN r IN (4, 5) THEN 'scale' WHEN r = 6 THEN 'flip' END AS transition,
+           CASE WHEN r > 0 THEN signal END AS signal,
+           CASE WHEN r > 0 THEN current_qty END AS current_qty,
+           CASE WHEN r > 0 THEN qty_available END AS qty_available,
+           CASE WHEN r IN (1, 6) THEN 0 WHEN r > 0 THEN t END AS target_qty,
+           CASE WHEN r IN (1, 6) THEN -current_qty WHEN r = 2 THEN 0 WHEN r > 0 THEN t - current_qty END AS delta,
+           CASE WHEN CASE WHEN r = 1 THEN current_qty > 0 ELSE r >= 3 END THEN
+                CASE WHEN r = 1 THEN 'sell' WHEN r = 3 THEN CASE WHEN t > 0 THEN 'buy' ELSE 'sell' END
+                     WHEN r IN (4, 5) THEN CASE WHEN t > current_qty THEN 'buy' ELSE 'sell' END
+                     ELSE CASE WHEN current_qty > 0 THEN 'sell' ELSE 'buy' END END END AS order_side,
+           CASE WHEN CASE WHEN r = 1 THEN current_qty > 0 ELSE r >= 3 END THEN
+                CASE WHEN r = 1 THEN current_qty WHEN r = 3 THEN abs(t) WHEN r IN (4, 5) THEN abs(t - current_qty)
+                     ELSE abs(current_qty) END END AS order_qty,
+           CASE WHEN CASE WHEN r = 1 THEN current_qty > 0 ELSE r >= 3 END THEN
+                CASE WHEN r = 1 THEN 'shortable_skip_close' WHEN r = 6 THEN 'flip_close' WHEN r = 3 THEN 'open'
+                     ELSE 'scale' END END AS order_action,
+           CASE WHEN CASE WHEN r = 1 THEN current_qty > 0 ELSE r >= 3 END THEN
+                CASE WHEN r IN (3, 4) THEN '_to_open' ELSE '_to_close' END END AS intent_suffix
+    FROM ruled
+),
+tickets AS (
+    SELECT account_id, symbol,
+           order_prefix || '-2026-06-30-' || symbol || '-' || order_action AS client_order_id,
+           order_side AS side, order_qty AS qty, order_side || intent_suffix AS intent,
+           'cls' AS time_in_force, 'market' AS type,
+           coalesce(((order_side = 'sell' AND current_qty > 0) OR (order_side = 'buy' AND current_qty < 0))
+                    AND qty_available < order_qty, false) AS gated
+    FROM plan WHERE order_side IS NOT NULL
+)"""
+
+REBALANCE_INPUTS_SQL = f"""WITH {REBALANCE_CTE}
+SELECT account_id, symbol, weight, status,
+       CASE WHEN status = 'ready' THEN signal END AS signal,
+       CASE WHEN status = 'ready' THEN prev_close END AS prev_close,
+       CASE WHEN status = 'ready' THEN current_qty END AS current_qty,
+       CASE WHEN status = 'ready' THEN qty_available END AS qty_available,
+       CASE WHEN status = 'ready' THEN target_abs_qty END AS target_abs_qty,
+       CASE WHEN status = 'ready' THEN shortable END AS shortable
+FROM raw_inputs"""
+
+REBALANCE_PLAN_SQL = f"""WITH {REBALANCE_CTE}
+SELECT account_id, symbol, transition, signal, current_qty, target_qty, delta, order_side, order_qty, order_action,
+       order_side || intent_suffix AS order_intent
+FROM plan"""
+
+ORDER_TICKETS_SQL = f"WITH {REBALANCE_CTE}\nSELECT * FROM tickets"
+
+NEW_TICKETS_SQL = f"""WITH {REBALANCE_CTE},
+used AS (
+    SELECT account_id, client_order_id FROM broker_orders WHERE client_order_id IS NOT NULL
+    UNION SELECT account_id, client_order_id FROM order_acks WHERE id IS NOT NULL
+)
+SELECT t.account_id, t.symbol, t.client_order_id, t.side, t.qty, t.intent, t.time_in_force, t.type
+FROM tickets t
+WHERE NOT t.gated
+  AND NOT EXISTS (SELECT 1 FROM used u WHERE u.account_id = t.account_id AND u.client_order_id = t.client_order_id)"""
+
+ORPHAN_ORDERS_SQL = f"""WITH {REBALANCE_CTE}, {ORDER_HISTORY_CTE},
+traded AS (SELECT DISTINCT account_id, symbol FROM raw_inputs WHERE status NOT IN ('no_allocation', 'not_tradable')),
+orphans AS (
+    SELECT h.account_id, h.symbol, h.id, h.client_order_id, h.created_at
+    FROM order_history h JOIN traded USING (account_id, symbol) LEFT JOIN accounts a USING (account_id)
+    WHERE h.status NOT IN ('filled', 'canceled', 'expired', 'rejected')
+      AND NOT coalesce(starts_with(h.client_order_id, a.order_prefix || '-2026-06-30'), false)
+)
+SELECT *, count(*) OVER (PARTITION BY account_id, symbol) AS n_orphans_symbol FROM orphans"""
+
+DECISION_DIGEST_SQL = f"""WITH {REBALANCE_CTE}
+SELECT account_id, symbol, printf('%.2f', weight * 100 + 0.0) || '%' AS weight_pct,
+       CASE WHEN transition IN ('no_allocation', 'not_tradable', 'error') THEN '—'
+            WHEN signal = 1 THEN 'LONG' ELSE 'SHORT' END AS direction,
+       transition,
+       CASE WHEN transition IN ('no_allocation', 'not_tradable', 'error') THEN '—'
+            ELSE CAST(current_qty AS VARCHAR) || ' → ' || CAST(target_qty AS VARCHAR) END AS change,
+       CASE WHEN transition IN ('no_allocation', 'not_tradable', 'error') THEN '—'
+            WHEN order_side IS NOT NULL THEN order_side || ' ' || CAST(order_qty AS VARCHAR) ELSE '—' END AS orders
+FROM plan"""

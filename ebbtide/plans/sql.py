@@ -36,7 +36,18 @@ from ebbtide.plans.orders import (
     RECENT_ORDERS_SQL,
     STRATEGY_ORDER_OUTCOMES_SQL,
 )
-from ebbtide.plans.rebalance import CLASSIFY_ERRORS_SQL, POSITION_STATE_SQL, RUN_GATE_SQL, TRADE_WINDOW_SQL
+from ebbtide.plans.rebalance import (
+    CLASSIFY_ERRORS_SQL,
+    DECISION_DIGEST_SQL,
+    NEW_TICKETS_SQL,
+    ORDER_TICKETS_SQL,
+    ORPHAN_ORDERS_SQL,
+    POSITION_STATE_SQL,
+    REBALANCE_INPUTS_SQL,
+    REBALANCE_PLAN_SQL,
+    RUN_GATE_SQL,
+    TRADE_WINDOW_SQL,
+)
 from ebbtide.plans.research import (
     EDGE_GATE_SQL,
     EQUITY_CURVE_SQL,
@@ -89,4 +100,10 @@ ORACLE_SQL: dict[str, str] = {
     "pnl_stats": PNL_STATS_SQL,
     "streaks": STREAKS_SQL,
     "symbol_breakdown": SYMBOL_BREAKDOWN_SQL,
+    "rebalance_inputs": REBALANCE_INPUTS_SQL,
+    "rebalance_plan": REBALANCE_PLAN_SQL,
+    "order_tickets": ORDER_TICKETS_SQL,
+    "new_tickets": NEW_TICKETS_SQL,
+    "orphan_orders": ORPHAN_ORDERS_SQL,
+    "decision_digest": DECISION_DIGEST_SQL,
 }
