@@ -419,3 +419,22 @@ FROM resolved_weights r LEFT JOIN pos p USING (account_id, symbol)
 UNION ALL
 SELECT p.account_id, p.symbol, 0.0, p.side, coalesce(p.qty, 0), p.avg_entry_price, p.market_value, p.unrealized_pl
 FROM pos p WHERE p.account_id NOT IN (SELECT account_id FROM universe)"""
+
+DRAWDOWN_SERIES_SQL = f"""WITH {EQUITY_SERIES_CTE},
+last_reading AS (SELECT account_id, max(et_date) AS m FROM readings GROUP BY account_id),
+points AS (
+    SELECT account_id, et_date, equity, false AS appended, starting_capital FROM readings
+    UNION ALL
+    SELECT a.account_id, DATE '2026-06-30', a.equity, true, a.starting_capital
+    FROM accounts a LEFT JOIN last_reading l USING (account_id)
+    WHERE l.m IS NULL OR l.m < DATE '2026-06-30'
+),
+marked AS (
+    SELECT *, greatest(starting_capital, max(equity) OVER (PARTITION BY account_id ORDER BY et_date
+                                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS hwm,
+           lag(equity) OVER (PARTITION BY account_id ORDER BY et_date) AS prev
+    FROM points
+)
+SELECT account_id, et_date, equity, appended, hwm, (equity / hwm - 1) * 100 AS drawdown_pct,
+       equity - prev AS daily_pnl, CASE WHEN prev > 0 AND equity > 0 THEN ln(equity / prev) END AS log_return
+FROM marked"""

@@ -206,3 +206,33 @@ SELECT coalesce(l.account_id, b.account_id) AS account_id, coalesce(l.symbol, b.
        coalesce(l.q, 0)::BIGINT AS ledger_qty, coalesce(b.q, 0)::BIGINT AS broker_qty,
        (coalesce(b.q, 0) - coalesce(l.q, 0))::BIGINT AS diff, coalesce(b.q, 0) = coalesce(l.q, 0) AS matches
 FROM ledger l FULL OUTER JOIN broker b ON l.account_id = b.account_id AND l.symbol = b.symbol"""
+
+# The order export for 2026-06-30 as numbered CSV lines: header 0, then orders by time and id.
+ORDER_HISTORY_EXPORT_SQL = f"""WITH {ORDER_HISTORY_CTE},
+configured AS (
+    SELECT h.* FROM order_history h
+    WHERE EXISTS (SELECT 1 FROM universe u WHERE u.account_id = h.account_id AND u.symbol = h.symbol)
+),
+fields AS (
+    SELECT account_id, created_at, id,
+           [strftime(created_at, '%Y-%m-%d %H:%M:%S'), strftime(submitted_at, '%Y-%m-%d %H:%M:%S'),
+            strftime(filled_at, '%Y-%m-%d %H:%M:%S'), symbol, side, CAST(qty AS VARCHAR),
+            CASE WHEN filled_qty <> 0 THEN CAST(filled_qty AS VARCHAR) END, time_in_force, type, status,
+            CASE WHEN limit_price IS NULL OR limit_price = 0 THEN NULL ELSE CAST(limit_price AS VARCHAR) END,
+            CASE WHEN filled_avg_price IS NULL OR filled_avg_price = 0 THEN NULL
+                 ELSE CAST(filled_avg_price AS VARCHAR) END,
+            client_order_id, id] AS f
+    FROM configured
+)
+SELECT account_id, DATE '2026-06-30' AS report_date,
+       row_number() OVER (PARTITION BY account_id ORDER BY created_at, id) AS line_no,
+       array_to_string(list_transform(f, lambda x: CASE WHEN x IS NULL THEN ''
+            WHEN contains(x, ',') OR contains(x, '"') OR contains(x, chr(10)) OR contains(x, chr(13))
+                THEN '"' || replace(x, '"', '""') || '"'
+            ELSE x END), ',') AS line
+FROM fields
+UNION ALL
+SELECT DISTINCT account_id, DATE '2026-06-30', 0,
+       'created_at,submitted_at,filled_at,symbol,side,qty,filled_qty,time_in_force,type,status,limit_price,'
+       || 'filled_avg_price,client_order_id,id'
+FROM configured"""

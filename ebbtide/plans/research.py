@@ -266,3 +266,27 @@ rolled AS (
 SELECT symbol, et_date, mean_after_fall, mean_after_rise,
        coalesce(mean_after_fall > 0 AND mean_after_rise < 0, false) AS edge_alive
 FROM rolled WHERE rn >= 60"""
+
+# In-sample least-squares fit of the return on the lagged return, scored out of sample.
+REGRESSION_SIGNAL_SQL = f"""WITH {SPLIT_BUCKETS_CTE},
+fit AS (
+    SELECT symbol, count(*) FILTER (WHERE sample = 'in') AS n_train,
+           CASE WHEN count(*) FILTER (WHERE sample = 'in') >= 2
+                     AND var_pop(log_return_lag_1) FILTER (WHERE sample = 'in') > 0
+                THEN regr_slope(log_return, log_return_lag_1) FILTER (WHERE sample = 'in') END AS slope,
+           CASE WHEN count(*) FILTER (WHERE sample = 'in') >= 2
+                     AND var_pop(log_return_lag_1) FILTER (WHERE sample = 'in') > 0
+                THEN regr_intercept(log_return, log_return_lag_1) FILTER (WHERE sample = 'in') END AS intercept
+    FROM usable GROUP BY symbol
+),
+scored AS (
+    SELECT u.symbol, u.sample, u.log_return, f.slope * u.log_return_lag_1 + f.intercept AS pred
+    FROM usable u JOIN fit f USING (symbol)
+)
+SELECT f.symbol, f.n_train, f.slope, f.intercept, count(*) FILTER (WHERE s.sample = 'out') AS n_test,
+       avg(s.pred * s.log_return) FILTER (WHERE s.sample = 'out') AS oos_mean_trade,
+       CAST(count(*) FILTER (WHERE s.sample = 'out' AND s.pred <> 0 AND s.log_return <> 0
+                                   AND sign(s.pred) = sign(s.log_return)) AS DOUBLE)
+           / nullif(count(*) FILTER (WHERE s.sample = 'out' AND s.pred <> 0), 0) AS oos_hit_rate
+FROM fit f JOIN scored s USING (symbol)
+GROUP BY f.symbol, f.n_train, f.slope, f.intercept"""

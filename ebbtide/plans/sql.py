@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from ebbtide.plans.accounts import (
     DAILY_EQUITY_SQL,
+    DRAWDOWN_SERIES_SQL,
     DRAWDOWN_STATS_SQL,
     PNL_STATS_SQL,
     PORTFOLIO_BACKTEST_SQL,
@@ -30,6 +31,7 @@ from ebbtide.plans.bars import (
 from ebbtide.plans.orders import (
     MOC_FILL_VS_CLOSE_SQL,
     OPEN_ORDERS_SQL,
+    ORDER_HISTORY_EXPORT_SQL,
     ORDER_HISTORY_SQL,
     POSITION_LEDGER_SQL,
     POSITION_RECONCILIATION_SQL,
@@ -53,6 +55,7 @@ from ebbtide.plans.research import (
     EQUITY_CURVE_SQL,
     MOMENTUM_DIAGNOSIS_SQL,
     NET_OF_FEE_STATS_SQL,
+    REGRESSION_SIGNAL_SQL,
     ROLLING_EDGE_MONITOR_SQL,
     SIGNAL_RESEARCH_SQL,
     SPLIT_BUCKETS_SQL,
@@ -106,4 +109,7 @@ ORACLE_SQL: dict[str, str] = {
     "new_tickets": NEW_TICKETS_SQL,
     "orphan_orders": ORPHAN_ORDERS_SQL,
     "decision_digest": DECISION_DIGEST_SQL,
+    "drawdown_series": DRAWDOWN_SERIES_SQL,
+    "order_history_export": ORDER_HISTORY_EXPORT_SQL,
+    "regression_signal": REGRESSION_SIGNAL_SQL,
 }
