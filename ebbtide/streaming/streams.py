@@ -61,7 +61,7 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink, available
 
 def stream_bar_ingest(raw_bars: DataFrame, table: str, quarantine: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep the clean bar table (partitioned by ``et_date``) current as bar versions arrive.
+    """Keep the clean bar table (partitioned by month of ``et_date``) current as bar versions arrive.
 
     The state holds each (symbol, et_date)'s best version and its set of
     delivery ids; a late version that loses to a stored one changes only
@@ -69,10 +69,10 @@ def stream_bar_ingest(raw_bars: DataFrame, table: str, quarantine: str, checkpoi
     ``quarantine`` under their batch id, so a replayed batch rewrites the same
     files.
     """
-    clean = B.bar_ingest(raw_bars)
+    clean = B.bar_ingest(raw_bars).withColumn("et_month", F.trunc("et_date", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["symbol", "et_date"], "et_date")
+        upsert_partitions(batch, table, ["symbol", "et_date"], "et_month")
 
     bad = raw_bars.filter(positive_or_null("close").isNull()).select("symbol", "ts", "seq")
 
@@ -162,7 +162,8 @@ def stream_signals(raw_bars: DataFrame, table: str, checkpoint: str, available_n
         signal_updates, SIGNAL_SCHEMA, _SIGNAL_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["symbol", "prev_date"], "prev_date")
+        upsert_partitions(batch.withColumn("prev_month", F.trunc("prev_date", "month")), table,
+                          ["symbol", "prev_date"], "prev_month")
 
     return _start(updates, "signals", checkpoint, "update", sink, available_now)
 
