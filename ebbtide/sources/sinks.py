@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ebbtide.session import checkpoint_root
+from ebbtide.session import checkpoint_root, run_folder
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -25,30 +25,59 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
+def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str,
+                      stage: str | None = None) -> None:
     """Insert or replace ``batch`` rows by ``keys`` in the Parquet table at ``path``.
 
     Only the partitions present in the batch are read and rewritten, each by
-    one task (one new file per partition). The
-    merged rows are checkpointed before the overwrite, so the write never
-    reads the files it replaces. A key's partition value must not change
-    between versions of the key.
+    one task (one new file per partition). A key's partition value must not
+    change between versions of the key.
+
+    The merged partitions are first written to ``stage`` (default: a fresh
+    folder under the checkpoint root), so the overwrite never reads the files
+    it replaces. With a deterministic ``stage`` per micro-batch, a batch
+    retried after a crash during the overwrite reuses the complete staged rows
+    instead of merging with partitions the crash may have emptied.
     """
     spark = batch.sparkSession
     if not table_exists(spark, path):
         batch.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    current = (spark.read.schema(batch.schema).parquet(path)
-               .filter(F.col(partition_col).isin(touched))
-               .select(*batch.columns))
-    merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if stage is None:
+        stage = run_folder(spark, "upsert-stage")
+    made_here = not _complete(spark, stage)
+    if made_here:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        current = (spark.read.schema(batch.schema).parquet(path)
+                   .filter(F.col(partition_col).isin(touched))
+                   .select(*batch.columns))
+        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(batch.schema).parquet(stage)
+    (staged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    if made_here:
+        _delete(spark, stage)
+
+
+def _fs_path(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Remove a staging folder this process wrote."""
+    fs, path = _fs_path(spark, folder)
+    fs.delete(path, True)
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a finished Parquet write (its success marker exists)."""
+    fs, path = _fs_path(spark, folder + "/_SUCCESS")
+    return bool(fs.exists(path))
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> int:

@@ -52,6 +52,11 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def _stage(checkpoint: str, batch_id: int) -> str:
+    """Where a micro-batch stages its merged partitions; fixed per batch so a retry finds it."""
+    return f"{checkpoint}/upsert-stage/batch={batch_id}"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink, available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -72,7 +77,7 @@ def stream_bar_ingest(raw_bars: DataFrame, table: str, quarantine: str, checkpoi
     clean = B.bar_ingest(raw_bars).withColumn("et_month", F.trunc("et_date", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["symbol", "et_date"], "et_month")
+        upsert_partitions(batch, table, ["symbol", "et_date"], "et_month", _stage(checkpoint, batch_id))
 
     bad = raw_bars.filter(positive_or_null("close").isNull()).select("symbol", "ts", "seq")
 
@@ -93,7 +98,7 @@ def stream_order_history(broker_orders: DataFrame, table: str, checkpoint: str,
     history = O.order_history(broker_orders).withColumn("created_month", F.trunc("created_at", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["id"], "created_month")
+        upsert_partitions(batch, table, ["id"], "created_month", _stage(checkpoint, batch_id))
 
     return _start(history, "order_history", checkpoint, "update", sink, available_now)
 
@@ -104,7 +109,7 @@ def stream_daily_equity(snapshots: DataFrame, table: str, checkpoint: str,
     daily = P.daily_equity(snapshots)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["account_id", "et_date"], "et_date")
+        upsert_partitions(batch, table, ["account_id", "et_date"], "et_date", _stage(checkpoint, batch_id))
 
     return _start(daily, "daily_equity", checkpoint, "update", sink, available_now)
 
@@ -163,7 +168,7 @@ def stream_signals(raw_bars: DataFrame, table: str, checkpoint: str, available_n
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch.withColumn("prev_month", F.trunc("prev_date", "month")), table,
-                          ["symbol", "prev_date"], "prev_month")
+                          ["symbol", "prev_date"], "prev_month", _stage(checkpoint, batch_id))
 
     return _start(updates, "signals", checkpoint, "update", sink, available_now)
 

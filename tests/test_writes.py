@@ -63,3 +63,23 @@ def test_snapshot_append_once(spark, sf001, scratch_dir):
     stored = spark.read.parquet(log)
     assert stored.select("seq").distinct().count() == 2 * n
     assert stored.filter(F.size("open_orders").isNull() | F.size("positions").isNull()).count() == 0
+
+
+def test_upsert_retry_reuses_a_complete_stage(spark, scratch_dir):
+    from ebbtide.sources.sinks import upsert_partitions
+    table, stage = f"{scratch_dir}/t", f"{scratch_dir}/stage"
+    first = spark.createDataFrame([(1, "a", "p1"), (2, "b", "p1"), (3, "c", "p2")], "k int, v string, part string")
+    upsert_partitions(first, table, ["k"], "part")
+    update = spark.createDataFrame([(2, "B", "p1")], "k int, v string, part string")
+    upsert_partitions(update, table, ["k"], "part", stage)
+    want = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v", "part").collect())
+    assert want == [(1, "a", "p1"), (2, "B", "p1"), (3, "c", "p2")]
+    # Simulate a crash after staging that emptied partition p1 (a folder this test wrote):
+    # the retry restores p1 from the complete stage instead of merging with nothing.
+    import shutil
+    spark.createDataFrame([(1, "a", "p1"), (2, "B", "p1")], "k int, v string, part string") \
+        .write.mode("overwrite").parquet(stage)
+    shutil.rmtree(f"{table}/part=p1")
+    upsert_partitions(update, table, ["k"], "part", stage)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v", "part").collect())
+    assert got == want
