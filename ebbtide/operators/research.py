@@ -116,7 +116,7 @@ def signal_research(raw_bars: DataFrame, as_of: dt.date, lookback_years: int = 5
 
 
 def universe_edge_screen(research: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per configured (account, symbol): the research verdict and the account's passing count."""
+    """Per configured (account, symbol): the research result and the account's passing count."""
     pairs = universe.select("account_id", "symbol").distinct()
     scored = pairs.join(research.select("symbol", "edge_holds", "n_trades", "compound_return",
                                         "annualized_sharpe"), "symbol", "left")

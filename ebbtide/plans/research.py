@@ -77,7 +77,7 @@ def signal_research(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 
 
 def universe_edge_screen(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Per configured (account, symbol): research verdict and the account's passing count."""
+    """Per configured (account, symbol): research result and the account's passing count."""
     t = Tables(spark, data_dir)
     return R.universe_edge_screen(R.signal_research(t.raw_bars, as_of), t.universe)
 

@@ -64,7 +64,7 @@ from ebbtide.plans.research import (
     UNIVERSE_EDGE_SCREEN_SQL,
 )
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "bar_ingest": CLEAN_BARS_SQL,
     "bar_coverage": BAR_COVERAGE_SQL,
     "last_two_closed_bars": LAST_TWO_CLOSED_BARS_SQL,

@@ -122,7 +122,7 @@ def direction_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_summary(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Per symbol: the backtest verdict over the five-year lookback (gate, statistics, any pass)."""
+    """Per symbol: the backtest result over the five-year lookback (gate, statistics, any pass)."""
     return plan_research.signal_research(spark, data_dir, as_of)
 
 

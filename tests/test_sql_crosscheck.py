@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL on the same tables."""
+"""Each query with an SQL statement of its result returns the same rows as DuckDB running it on the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from ebbtide.plans import accounts, bars, orders, rebalance, research
-from ebbtide.plans.sql import ORACLE_SQL
+from ebbtide.plans.sql import EXPECTED_SQL
 from ebbtide.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
@@ -29,12 +29,12 @@ def duck(data_dir: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_query_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     got = job(name)(spark, data_dir)
     con = duck(data_dir)
-    want = con.execute(ORACLE_SQL[name])
+    want = con.execute(EXPECTED_SQL[name])
     cols = [d[0] for d in want.description]
     assert cols == got.columns, f"{name}: columns {got.columns} vs {cols}"
     assert_same_rows([tuple(r) for r in got.collect()], want.fetchall(), name)
