@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.bars import CLOSE, bar_ingest, prune_bar_dates
 from ebbtide.operators.signals import (
     equity_curve,
+    gate_holds,
+    slice_mean,
     split_buckets,
     stats_columns,
+    tag_samples,
     trade_returns,
 )
 
@@ -69,34 +72,21 @@ class Research:
         """
         from ebbtide.session import checkpoint_root
 
-        r = self.returns
-        usable = F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull()
-        w = Window.partitionBy("symbol").orderBy("et_date").rowsBetween(Window.unboundedPreceding,
-                                                                        Window.currentRow)
-        n_usable = F.sum(usable.cast("int")).over(Window.partitionBy("symbol"))
-        rank = F.sum(usable.cast("int")).over(w)
-        tagged = r.select("*", usable.alias("_usable"),
-                          (rank <= F.floor(n_usable * F.lit(float(self.split)))).alias("_in"))
+        tagged = tag_samples(self.returns, self.split)
         if self.long_only:
             tagged = apply_long_only(tagged)
-
-        def mean(in_sample: bool, direction: int):
-            cond = F.col("_usable") & (F.col("_in") == in_sample) & (F.col("dir_lag_1") == direction)
-            return F.avg(F.when(cond, F.col("log_return")))
-
         per_symbol = tagged.groupBy("symbol").agg(
             F.count(F.lit(1)).alias("n_bars"),
             F.min("et_date").alias("first_date"),
             F.max("et_date").alias("last_date"),
-            mean(True, -1).alias("in_fall"), mean(True, 1).alias("in_rise"),
-            mean(False, -1).alias("out_fall"), mean(False, 1).alias("out_rise"),
+            slice_mean(True, -1).alias("in_fall"), slice_mean(True, 1).alias("in_rise"),
+            slice_mean(False, -1).alias("out_fall"), slice_mean(False, 1).alias("out_rise"),
             *stats_columns(F.col("trade_log_return"), self.periods),
         )
-        holds = ((F.col("in_fall") > 0) & (F.col("in_rise") < 0)
-                 & (F.col("out_fall") > 0) & (F.col("out_rise") < 0))
+        holds = gate_holds(F.col("in_fall"), F.col("in_rise"), F.col("out_fall"), F.col("out_rise"))
         summary = per_symbol.select(
             "symbol", "n_bars", "first_date", "last_date",
-            F.coalesce(holds, F.lit(False)).alias("edge_holds"),
+            holds.alias("edge_holds"),
             "win_rate", "compound_return", "daily_sharpe", "annualized_sharpe",
             F.col("n_trades").cast("long").alias("n_trades"),
         )

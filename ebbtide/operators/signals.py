@@ -116,6 +116,60 @@ def edge_gate(buckets: DataFrame, symbols: DataFrame) -> DataFrame:
                     "out_mean_after_fall", "out_mean_after_rise"))
 
 
+def tag_samples(returns: DataFrame, split: float = 0.75) -> DataFrame:
+    """Add ``_usable`` (return and lagged return present) and ``_in`` (among the first
+    floor(n * split) usable rows of the symbol) to every row, keeping all rows."""
+    usable = F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull()
+    n_usable = F.sum(usable.cast("int")).over(by_symbol())
+    rank = F.sum(usable.cast("int")).over(running())
+    return returns.select("*", usable.alias("_usable"),
+                          (usable & (rank <= F.floor(n_usable * F.lit(float(split))))).alias("_in"))
+
+
+def slice_mean(in_sample: bool | None, direction: int) -> Column:
+    """Mean log return of usable rows after a move in ``direction``, in one slice (None: full)."""
+    cond = F.col("_usable") & (F.col("dir_lag_1") == direction)
+    if in_sample is not None:
+        cond = cond & (F.col("_in") == in_sample)
+    return F.avg(F.when(cond, F.col("log_return")))
+
+
+def gate_holds(in_fall: Column, in_rise: Column, out_fall: Column, out_rise: Column) -> Column:
+    """Reversal in both slices: returns rise after falls and fall after rises; missing means fail."""
+    return F.coalesce((in_fall > 0) & (in_rise < 0) & (out_fall > 0) & (out_rise < 0), F.lit(False))
+
+
+def edge_gate_from_returns(returns: DataFrame, split: float = 0.75) -> DataFrame:
+    """The reversal gate per symbol as one aggregate over the tagged returns.
+
+    Equal to ``edge_gate`` over ``split_buckets``, without the grouping sets or
+    a second pass for the symbol list: every symbol with clean bars has rows here.
+    """
+    per_symbol = tag_samples(returns, split).groupBy("symbol").agg(
+        slice_mean(True, -1).alias("in_mean_after_fall"), slice_mean(True, 1).alias("in_mean_after_rise"),
+        slice_mean(False, -1).alias("out_mean_after_fall"), slice_mean(False, 1).alias("out_mean_after_rise"))
+    holds = gate_holds(F.col("in_mean_after_fall"), F.col("in_mean_after_rise"),
+                       F.col("out_mean_after_fall"), F.col("out_mean_after_rise"))
+    return per_symbol.select("symbol", holds.alias("edge_holds"), "in_mean_after_fall", "in_mean_after_rise",
+                             "out_mean_after_fall", "out_mean_after_rise")
+
+
+def momentum_from_returns(returns: DataFrame) -> DataFrame:
+    """Momentum labels per symbol as one aggregate over the returns (equal to ``momentum_diagnosis``)."""
+    usable = F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull()
+    tagged = returns.withColumn("_usable", usable)
+    per_symbol = tagged.groupBy("symbol").agg(
+        slice_mean(None, -1).alias("mean_after_fall"), slice_mean(None, 1).alias("mean_after_rise"),
+        F.count_if(F.col("_usable") & (F.col("dir_lag_1") == -1)).alias("n_after_fall"),
+        F.count_if(F.col("_usable") & (F.col("dir_lag_1") == 1)).alias("n_after_rise"))
+    fall, rise = F.col("mean_after_fall"), F.col("mean_after_rise")
+    regime = (F.when((fall > 0) & (rise < 0), F.lit("reverting"))
+              .when((fall < 0) & (rise > 0), F.lit("momentum"))
+              .otherwise(F.lit("mixed")))
+    return per_symbol.select("symbol", regime.alias("regime"), "mean_after_fall", "mean_after_rise",
+                             "n_after_fall", "n_after_rise")
+
+
 def stats_columns(trade: Column, periods: int = 252) -> list[Column]:
     """Aggregate columns of the strategy statistics over non-NULL trade returns.
 

@@ -31,9 +31,7 @@ def split_buckets(spark: SparkSession, data_dir: str, split: float = 0.75) -> Da
 
 def edge_gate(spark: SparkSession, data_dir: str, split: float = 0.75) -> DataFrame:
     """Per symbol with clean bars: does the reversal hold in both slices?"""
-    clean = bar_ingest(Tables(spark, data_dir).raw_bars, CLOSE)
-    returns = S.trade_returns(clean)
-    return S.edge_gate(S.split_buckets(returns, split), clean)
+    return S.edge_gate_from_returns(_returns(spark, data_dir), split)
 
 
 def strategy_stats(spark: SparkSession, data_dir: str, long_only: bool = False,
@@ -55,8 +53,7 @@ def net_of_fee_stats(spark: SparkSession, data_dir: str, fee: float = 0.0005, lo
 
 def momentum_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: reverting, momentum or mixed, from the full-sample bucket means."""
-    clean = bar_ingest(Tables(spark, data_dir).raw_bars, CLOSE)
-    return S.momentum_diagnosis(S.split_buckets(S.trade_returns(clean)), clean)
+    return S.momentum_from_returns(_returns(spark, data_dir))
 
 
 def rolling_edge_monitor(spark: SparkSession, data_dir: str, window: int = 60) -> DataFrame:
