@@ -77,19 +77,20 @@ def usable_returns(returns: DataFrame, split: float = 0.75) -> DataFrame:
 def split_buckets(returns: DataFrame, split: float = 0.75) -> DataFrame:
     """Sum, mean and count of log returns by previous direction, for full, in and out slices.
 
-    One aggregation over grouping sets computes all three slices in a single shuffle.
+    The in and out slices are aggregated on the symbol-partitioned series; each
+    slice row then also counts toward its symbol's full sample, and a second
+    aggregate on the same partitioning adds them up. One pass, no extra shuffle.
     """
     usable = usable_returns(returns, split)
-    agg = usable.groupingSets(
-        [["symbol", "sample", "dir_lag_1"], ["symbol", "dir_lag_1"]],
-        "symbol", "sample", "dir_lag_1",
-    ).agg(
-        F.sum("log_return").alias("sum_log_return"),
-        F.avg("log_return").alias("mean_log_return"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    return agg.select("symbol", F.coalesce("sample", F.lit("full")).alias("sample"),
-                      F.col("dir_lag_1").cast("int"), "sum_log_return", "mean_log_return", "n_rows")
+    slices = usable.groupBy("symbol", "sample", "dir_lag_1").agg(
+        F.sum("log_return").alias("s"), F.count(F.lit(1)).alias("n"))
+    both = slices.select("symbol", "dir_lag_1", F.explode(F.array(
+        F.struct(F.col("sample").alias("sample"), "s", "n"),
+        F.struct(F.lit("full").alias("sample"), "s", "n"))).alias("x"))
+    totals = both.groupBy("symbol", F.col("x.sample").alias("sample"), "dir_lag_1").agg(
+        F.sum("x.s").alias("sum_log_return"), F.sum("x.n").alias("n_rows"))
+    return totals.select("symbol", "sample", F.col("dir_lag_1").cast("int"), "sum_log_return",
+                         (F.col("sum_log_return") / F.col("n_rows")).alias("mean_log_return"), "n_rows")
 
 
 def _bucket_mean(sample: str, direction: int) -> Column:
