@@ -64,7 +64,8 @@ def equity_series(rows: DataFrame) -> DataFrame:
     """Per reading: previous equity, daily P&L, log return, running peak, drawdown and run id.
 
     A run is a stretch of days whose P&L has the same sign; a zero day forms
-    its own stretch. All windows share one partitioning and ordering.
+    its own stretch. ``run_len`` is the day's position in its run. All windows
+    share the account partitioning, so none adds a shuffle.
     """
     prev = F.lag("equity").over(series())
     base = rows.select(
@@ -76,8 +77,11 @@ def equity_series(rows: DataFrame) -> DataFrame:
     ).withColumn("drawdown_pct", (F.col("equity") / F.col("peak") - 1) * 100)
     sign = F.signum("pnl")
     starts = F.coalesce(sign != F.lag(sign).over(series()), F.lit(True))
+    in_run = Window.partitionBy("account_id", "run_id").orderBy("et_date")
     return (base.withColumn("starts_run", F.when(F.col("pnl").isNotNull() & starts, 1).otherwise(0))
-            .withColumn("run_id", F.sum("starts_run").over(running())))
+            .withColumn("run_id", F.sum("starts_run").over(running()))
+            .withColumn("run_sign", sign.cast("int"))
+            .withColumn("run_len", F.row_number().over(in_run)))
 
 
 def _metrics(points: DataFrame) -> DataFrame:
@@ -102,11 +106,14 @@ def _metrics(points: DataFrame) -> DataFrame:
         F.max(pnl).alias("max_pnl"),
         F.min(pnl).alias("min_pnl"),
         F.avg(pnl).alias("mean_pnl"),
+        F.max(F.when(pnl.isNotNull() & (F.col("run_sign") == 1), F.col("run_len"))).alias("longest_win"),
+        F.max(F.when(pnl.isNotNull() & (F.col("run_sign") == -1), F.col("run_len"))).alias("longest_loss"),
+        F.max_by(F.when(pnl.isNotNull(), F.col("run_sign") * F.col("run_len")), F.col("et_date")).alias("run_now"),
     )
 
 
 def report_metrics(rows: DataFrame) -> DataFrame:
-    """Every per-account report figure except streaks and exposure, from one aggregate."""
+    """Every per-account report figure except exposure, from one window pass and one aggregate."""
     m = _metrics(equity_series(rows))
     cur, cap = F.col("current_equity"), F.col("starting_capital")
     span = F.when(F.col("trading_days") > 1, F.datediff("last_date", "first_date")).otherwise(F.lit(1))
@@ -154,6 +161,9 @@ def report_metrics(rows: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0)).alias("profit_factor"),
         F.when(F.abs(avg_loss) > EPS, avg_win / F.abs(avg_loss)).when(avg_win > 0, inf)
         .otherwise(F.lit(0.0)).alias("win_loss_ratio"),
+        F.coalesce(F.col("longest_win"), F.lit(0)).cast("int").alias("max_win_streak"),
+        F.coalesce(F.col("longest_loss"), F.lit(0)).cast("int").alias("max_loss_streak"),
+        F.coalesce(F.col("run_now"), F.lit(0)).cast("int").alias("current_streak"),
     )
 
 
@@ -169,26 +179,10 @@ STREAK_COLUMNS = ["account_id", "max_win_streak", "max_loss_streak", "current_st
 def streaks(rows: DataFrame) -> DataFrame:
     """Longest winning run, longest losing run and the signed current run of daily P&L.
 
-    Gaps and islands: runs are grouped by their id, then summarised per
-    account. A zero day ends any run; the current run is 0 when the last day
-    is zero or there are no P&L days.
+    Gaps and islands on the sign of the daily P&L: a zero day ends any run,
+    and the current run is 0 when the last day is zero or there are no P&L days.
     """
-    runs = (equity_series(rows).filter(F.col("pnl").isNotNull())
-            .groupBy("account_id", "run_id")
-            .agg(F.first(F.signum("pnl")).cast("int").alias("s"),
-                 F.count(F.lit(1)).cast("int").alias("len"),
-                 F.max("et_date").alias("last_day")))
-    per_account = runs.groupBy("account_id").agg(
-        F.max(F.when(F.col("s") == 1, F.col("len"))).alias("w"),
-        F.max(F.when(F.col("s") == -1, F.col("len"))).alias("l"),
-        F.max_by(F.col("s") * F.col("len"), F.col("last_day")).alias("c"),
-    )
-    accounts = rows.select("account_id").distinct()
-    return (accounts.join(per_account, "account_id", "left")
-            .select("account_id",
-                    F.coalesce("w", F.lit(0)).cast("int").alias("max_win_streak"),
-                    F.coalesce("l", F.lit(0)).cast("int").alias("max_loss_streak"),
-                    F.coalesce("c", F.lit(0)).cast("int").alias("current_streak")))
+    return report_metrics(rows).select(*STREAK_COLUMNS)
 
 
 def drawdown_series(rows: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -265,8 +259,7 @@ ACCOUNT_REPORT_COLUMNS = (RETURN_SUMMARY_COLUMNS + RISK_COLUMNS[1:] + DRAWDOWN_C
 
 def account_report(rows: DataFrame, accounts: DataFrame, holdings: DataFrame) -> DataFrame:
     """The full report row per account with readings: returns, risk, drawdown, P&L, streaks, exposure."""
-    metrics = report_metrics(rows)
-    return (metrics.join(streaks(rows), "account_id", "left")
+    return (report_metrics(rows)
             .join(exposure_summary(accounts, holdings).select("account_id", "position_text"),
                   "account_id", "left")
             .select(*ACCOUNT_REPORT_COLUMNS))
