@@ -171,6 +171,44 @@ def momentum_from_returns(returns: DataFrame) -> DataFrame:
                              "n_after_fall", "n_after_rise")
 
 
+def walk_forward_gate(returns: DataFrame, folds: int = 5) -> DataFrame:
+    """The reversal gate re-fitted over time: per symbol and test fold, expanding in-sample history.
+
+    A symbol's usable rows are cut by date into ``folds`` equal-count folds
+    (fold = ceil(rank * folds / n)). For test fold k (2..folds) the in-sample
+    slice is every earlier fold and the out-of-sample slice is fold k. Each row
+    is expanded to the at most ``folds`` tests it takes part in, so the work
+    grows linearly with the rows.
+    """
+    if folds < 2:
+        raise ValueError("folds must be >= 2")
+    usable = returns.filter(F.col("log_return").isNotNull() & F.col("log_return_lag_1").isNotNull())
+    n = F.count(F.lit(1)).over(by_symbol())
+    rank = F.row_number().over(series())
+    tagged = usable.select("symbol", "log_return", "dir_lag_1",
+                           F.ceil(rank * F.lit(folds) / n).cast("int").alias("fold"))
+    tests = F.sequence(F.greatest(F.col("fold"), F.lit(2)), F.lit(folds))
+    roles = tagged.select("symbol", "log_return", "dir_lag_1", "fold",
+                          F.explode(F.when(F.col("fold") < folds, tests)
+                                    .otherwise(F.array(F.lit(folds)))).alias("test_fold"))
+    roles = roles.filter(F.col("test_fold") >= F.col("fold"))
+    is_in = F.col("fold") < F.col("test_fold")
+
+    def mean(in_sample: bool, direction: int) -> Column:
+        cond = (is_in if in_sample else ~is_in) & (F.col("dir_lag_1") == direction)
+        return F.avg(F.when(cond, F.col("log_return")))
+
+    per_fold = roles.groupBy("symbol", "test_fold").agg(
+        F.count_if(is_in).alias("n_train"), F.count_if(~is_in).alias("n_test"),
+        mean(True, -1).alias("in_mean_after_fall"), mean(True, 1).alias("in_mean_after_rise"),
+        mean(False, -1).alias("out_mean_after_fall"), mean(False, 1).alias("out_mean_after_rise"))
+    holds = gate_holds(F.col("in_mean_after_fall"), F.col("in_mean_after_rise"),
+                       F.col("out_mean_after_fall"), F.col("out_mean_after_rise"))
+    return per_fold.filter(F.col("n_test") > 0).select(
+        "symbol", F.col("test_fold").alias("fold"), "n_train", "n_test", holds.alias("edge_holds"),
+        "in_mean_after_fall", "in_mean_after_rise", "out_mean_after_fall", "out_mean_after_rise")
+
+
 def stats_columns(trade: Column, periods: int = 252) -> list[Column]:
     """Aggregate columns of the strategy statistics over non-NULL trade returns.
 

@@ -66,6 +66,11 @@ def regression_signal(spark: SparkSession, data_dir: str, split: float = 0.75) -
     return S.regression_signal(_returns(spark, data_dir), split)
 
 
+def walk_forward_gate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Per symbol and test fold: does the reversal hold when re-fitted on all earlier history?"""
+    return S.walk_forward_gate(_returns(spark, data_dir), folds)
+
+
 def signal_research(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, lookback_years: int = 5,
                     split: float = 0.75, periods: int = 252, long_only: bool = False) -> DataFrame:
     """Per symbol: the reversal gate and strategy statistics over the lookback window."""

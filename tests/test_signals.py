@@ -164,3 +164,33 @@ def test_net_of_fee_with_zero_fee_equals_statistics(spark):
         for k, v in row.items():
             assert net[sym][k] == pytest.approx(v)
         assert net[sym]["gross_compound_return"] == pytest.approx(row["compound_return"])
+
+
+def test_walk_forward_gate_matches_brute_force(spark):
+    rets = [0.01, -0.008, 0.012, -0.004, 0.002, -0.011, 0.009, 0.001, -0.006, 0.007, -0.003, 0.005,
+            0.004, -0.002, 0.0, 0.006, -0.009, 0.003]
+    tr = S.trade_returns(bars(spark, {"A": closes_from_returns(rets)}))
+    folds = 3
+    got = {r.fold: r for r in S.walk_forward_gate(tr, folds).collect()}
+    usable = [r for r in tr.orderBy("et_date").collect()
+              if r.log_return is not None and r.log_return_lag_1 is not None]
+    n = len(usable)
+    fold_of = [math.ceil((i + 1) * folds / n) for i in range(n)]
+    assert set(got) == {2, 3}
+    for k in (2, 3):
+        train = [r for r, f in zip(usable, fold_of) if f < k]
+        test = [r for r, f in zip(usable, fold_of) if f == k]
+
+        def mean(rows, d):
+            xs = [r.log_return for r in rows if r.dir_lag_1 == d]
+            return sum(xs) / len(xs) if xs else None
+        row = got[k]
+        assert (row.n_train, row.n_test) == (len(train), len(test))
+        for value, want in ((row.in_mean_after_fall, mean(train, -1)), (row.in_mean_after_rise, mean(train, 1)),
+                            (row.out_mean_after_fall, mean(test, -1)), (row.out_mean_after_rise, mean(test, 1))):
+            assert (value is None) == (want is None)
+            if want is not None:
+                assert value == pytest.approx(want)
+        wf, wr, of, orr = mean(train, -1), mean(train, 1), mean(test, -1), mean(test, 1)
+        holds = None not in (wf, wr, of, orr) and wf > 0 and wr < 0 and of > 0 and orr < 0
+        assert row.edge_holds == holds
