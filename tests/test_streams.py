@@ -97,3 +97,28 @@ def test_ticket_stream_lets_each_key_through_once(spark, sf001, scratch_dir):
              .agg(F.min_by(F.struct("acked_at", "id"), F.struct("acked_at", F.col("id").isNull())).alias("f"))
              .select("account_id", "client_order_id", "f.acked_at", "f.id"))
     assert_same_rows(rows(got.select("account_id", "client_order_id", "acked_at", "id")), rows(first), "tickets")
+
+
+def _write_parts(spark, src, table, folder, parts, order, which):
+    df = spark.read.schema(SCHEMAS[table]).parquet(src).withColumn("_part", F.abs(F.hash(order)) % parts)
+    for p in which:
+        df.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{p}")
+
+
+def test_streams_resume_after_a_stop(spark, sf001, scratch_dir):
+    raw_src, orders_src = f"{sf001}/raw_bars.parquet", f"{sf001}/broker_orders.parquet"
+    bars_in, orders_in = f"{scratch_dir}/raw", f"{scratch_dir}/orders"
+    # First run sees half of the files; the second run, on the same checkpoints, sees the rest.
+    for which in ([0, 1], [2, 3]):
+        _write_parts(spark, raw_src, "raw_bars", bars_in, 4, "seq", which)
+        _write_parts(spark, orders_src, "broker_orders", orders_in, 4, "fetched_at", which)
+        ST.await_all(ST.stream_signals(stream_of(spark, bars_in, "raw_bars"), f"{scratch_dir}/sig",
+                                       f"{scratch_dir}/ck_sig"))
+        ST.await_all(ST.stream_order_history(stream_of(spark, orders_in, "broker_orders"), f"{scratch_dir}/hist",
+                                             f"{scratch_dir}/ck_hist"))
+    cols = ["symbol", "prev_date", "prev_prev_date", "prev_prev_close", "prev_close", "log_return_lag_1", "signal"]
+    want_sig = B.consecutive_bar_signals(B.bar_ingest(spark.read.parquet(raw_src))).select(*cols)
+    assert_same_rows(rows(spark.read.parquet(f"{scratch_dir}/sig").select(*cols)), rows(want_sig), "signals")
+    want_hist = O.order_history(spark.read.parquet(orders_src))
+    got_hist = spark.read.parquet(f"{scratch_dir}/hist").select(*O.HISTORY_COLUMNS)
+    assert_same_rows(rows(got_hist), rows(want_hist), "history")
