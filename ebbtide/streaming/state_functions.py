@@ -34,7 +34,8 @@ def once_per_key(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
     """Pass the earliest attempt of a new key (preferring one with a broker id); drop repeats.
 
     The key's rows arrive as Arrow chunks; only the best row so far is kept,
-    so a key retried many times never sits in memory at once.
+    so a key retried many times never sits in memory at once. ``acked_us`` (the
+    time as epoch microseconds) sets the state timeout whatever the session zone.
     """
     if state.hasTimedOut:
         state.remove()
@@ -51,8 +52,9 @@ def once_per_key(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
     if best is None:
         return
     seen = best["acked_at"].iloc[0]
+    seen_ms = int(best["acked_us"].iloc[0]) // 1000
     state.update((seen.to_pydatetime(),))
-    state.setTimeoutTimestamp(int(seen.timestamp() * 1000) + TICKET_MEMORY_MS)
+    state.setTimeoutTimestamp(seen_ms + TICKET_MEMORY_MS)
     yield best[["account_id", "client_order_id", "acked_at", "id"]]
 
 

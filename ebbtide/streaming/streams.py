@@ -140,7 +140,8 @@ def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, delay: str
     Within a micro-batch the earliest attempt passes, preferring one that got
     a broker id.
     """
-    passed = (order_acks.select("account_id", "client_order_id", "acked_at", "id")
+    passed = (order_acks.select("account_id", "client_order_id", "acked_at", "id",
+                                F.unix_micros("acked_at").alias("acked_us"))
               .withWatermark("acked_at", delay)
               .groupBy("account_id", "client_order_id")
               .applyInPandasWithState(once_per_key, TICKET_STREAM_SCHEMA, _TICKET_STATE, "append",

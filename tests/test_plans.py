@@ -114,3 +114,25 @@ def test_slice_counts_add_up(spark, sf001):
     full = b.filter("sample = 'full'").groupBy("symbol", "dir_lag_1").agg(F.sum("n_rows").alias("f"))
     parts = b.filter("sample != 'full'").groupBy("symbol", "dir_lag_1").agg(F.sum("n_rows").alias("p"))
     assert full.join(parts, ["symbol", "dir_lag_1"], "full_outer").filter("f IS NULL OR p IS NULL OR f != p").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, zone):
+    checks = {
+        "bar_ingest": lambda: bars.bar_ingest(spark, sf001).select("symbol", "et_date", "close", "versions"),
+        "run_gate": lambda: rebalance.run_gate(spark, sf001).select(
+            "account_id", F.unix_micros("ts").alias("t"), "dry_run", "et_date", "outcome"),
+        "order_history_export": lambda: orders.order_history_export(spark, sf001),
+        "strategy_order_outcomes": lambda: orders.strategy_order_outcomes(spark, sf001),
+        "closed_bar_signals": lambda: bars.closed_bar_signals(spark, sf001),
+        "daily_equity": lambda: accounts.daily_equity(spark, sf001),
+    }
+    before = {name: [tuple(r) for r in make().collect()] for name, make in checks.items()}
+    original = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = {name: [tuple(r) for r in make().collect()] for name, make in checks.items()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    for name in checks:
+        assert_same_rows(after[name], before[name], name)
