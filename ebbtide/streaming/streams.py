@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ebbtide.functions.columns import market_date, positive_or_null
 from ebbtide.operators import bars as B
@@ -128,29 +128,37 @@ def stream_snapshot_log(snapshots: DataFrame, log: str, checkpoint: str,
     return _start(snapshots, "snapshot_log", checkpoint, "append", sink, available_now)
 
 
-_TICKET_STATE = StructType([StructField("first_seen", TimestampType())])
+_TICKET_STATE = StructType([StructField("acked_us", LongType()), StructField("no_id", BooleanType())])
 
 
 def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, delay: str = "1 day",
                    available_now: bool = True) -> StreamingQuery:
     """Let each (account, client order id) through once, however often a run is retried.
 
-    A key's state (the time it was first seen) lives for a day of event time
-    after it passed; attempts older than the watermark are dropped as late.
-    Within a micro-batch the earliest attempt passes, preferring one that got
-    a broker id.
+    The first attempt of a key passes at once; the stored record keeps the
+    earliest attempt, corrected if an earlier one arrives in a later
+    micro-batch within ``delay``. A key's state lives for a day of event time
+    after its attempt; attempts older than the watermark are dropped as late.
+    The table is upserted by key into stable hash buckets, so a replay adds
+    nothing.
     """
     passed = (order_acks.select("account_id", "client_order_id", "acked_at", "id",
                                 F.unix_micros("acked_at").alias("acked_us"))
               .withWatermark("acked_at", delay)
               .groupBy("account_id", "client_order_id")
-              .applyInPandasWithState(once_per_key, TICKET_STREAM_SCHEMA, _TICKET_STATE, "append",
+              .applyInPandasWithState(once_per_key, TICKET_STREAM_SCHEMA, _TICKET_STATE, "update",
                                       GroupStateTimeout.EventTimeTimeout))
-    writer = (passed.writeStream.queryName("tickets").outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("account_id", "client_order_id"), F.lit(TICKET_BUCKETS))
+        upsert_partitions(batch.withColumn("key_bucket", bucket), out, ["account_id", "client_order_id"],
+                          "key_bucket", _stage(checkpoint, batch_id))
+
+    return _start(passed, "tickets", checkpoint, "update", sink, available_now)
+
+
+# Stable buckets of the passed-ticket table; a key never changes bucket.
+TICKET_BUCKETS = 64
 
 _SIGNAL_STATE = StructType([StructField("bars", StringType())])
 

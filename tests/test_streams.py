@@ -122,3 +122,23 @@ def test_streams_resume_after_a_stop(spark, sf001, scratch_dir):
     want_hist = O.order_history(spark.read.parquet(orders_src))
     got_hist = spark.read.parquet(f"{scratch_dir}/hist").select(*O.HISTORY_COLUMNS)
     assert_same_rows(rows(got_hist), rows(want_hist), "history")
+
+
+def test_ticket_stream_keeps_the_earliest_attempt_across_batches(spark, scratch_dir):
+    import datetime as dt
+    folder = f"{scratch_dir}/acks"
+    # Made-up submission attempts: a retry acknowledged first, the earlier attempt arriving later.
+    schema = SCHEMAS["order_acks"]
+    late = [("a", "p-2026-06-30-X-open", None, "duplicate order", 422, dt.datetime(2026, 6, 30, 17, 40))]
+    early = [("a", "p-2026-06-30-X-open", "id-1", None, None, dt.datetime(2026, 6, 30, 17, 30)),
+             ("a", "p-2026-06-30-Y-open", "id-2", None, None, dt.datetime(2026, 6, 30, 17, 31))]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{folder}/part0")
+    q = ST.stream_tickets(stream_of(spark, folder, "order_acks"), f"{scratch_dir}/passed", f"{scratch_dir}/ck")
+    ST.await_all(q)
+    spark.createDataFrame(early, schema).coalesce(1).write.parquet(f"{folder}/part1")
+    spark.createDataFrame(late + early, schema).coalesce(1).write.parquet(f"{folder}/part2")
+    q = ST.stream_tickets(stream_of(spark, folder, "order_acks"), f"{scratch_dir}/passed", f"{scratch_dir}/ck")
+    ST.await_all(q)
+    got = {(r.client_order_id, r.id, r.acked_at.minute)
+           for r in spark.read.parquet(f"{scratch_dir}/passed").collect()}
+    assert got == {("p-2026-06-30-X-open", "id-1", 30), ("p-2026-06-30-Y-open", "id-2", 31)}
