@@ -34,11 +34,13 @@ def order_history_export(spark: SparkSession, data_dir: str, report_date: dt.dat
 def recent_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_TIME, k: int = 50) -> DataFrame:
     """Per account: newest orders on configured symbols in the seven days before ``as_of``."""
     t = Tables(spark, data_dir)
-    # An order's creation time is the same in every fetch, so the seven-day window can be
-    # applied to the fetched rows and reach the Parquet scan.
+    # An order is recent only if its latest fetch is, so some fetch of it falls in the window:
+    # the ids found by a time-filtered scan (pushed to Parquet) are the only ones merged, and
+    # the window is applied again to the merged rows.
     end = F.lit(as_of).cast("timestamp")
-    fetched = t.broker_orders.filter((F.col("created_at") > end - F.expr("INTERVAL 7 DAYS"))
-                                     & (F.col("created_at") <= end))
+    in_window = (F.col("created_at") > end - F.expr("INTERVAL 7 DAYS")) & (F.col("created_at") <= end)
+    candidates = t.broker_orders.filter(in_window).select("id").distinct()
+    fetched = t.broker_orders.join(candidates, "id", "left_semi")
     return O.recent_orders(O.order_history(fetched, O.RECENT_ORDER_FIELDS), t.universe, as_of, k)
 
 

@@ -8,6 +8,7 @@ the stream maintains, read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.operators import bars as B
 from ebbtide.operators.orders import HISTORY_COLUMNS
@@ -64,7 +65,11 @@ def stream_order_history(spark: SparkSession, data_dir: str, max_files: int | No
     q = ST.stream_order_history(_source(spark, data_dir, "broker_orders", max_files), f"{run}/history",
                                 f"{run}/checkpoint")
     ST.await_all(q)
-    return spark.read.parquet(f"{run}/history").select(*HISTORY_COLUMNS)
+    stored = spark.read.parquet(f"{run}/history")
+    # The table is partitioned by creation month; if an order's creation time ever changed
+    # between fetches, its older copy would sit in another month, so keep the latest per id.
+    latest = stored.groupBy("id").agg(F.max_by(F.struct(*HISTORY_COLUMNS), "last_fetched_at").alias("h"))
+    return latest.select(*[F.col(f"h.{c}").alias(c) for c in HISTORY_COLUMNS])
 
 
 def stream_snapshot_log(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
