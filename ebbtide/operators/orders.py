@@ -72,6 +72,18 @@ def order_history(broker_orders: DataFrame, fields: tuple[str, ...] | None = Non
     return out.select(*HISTORY_COLUMNS) if fields is None else out
 
 
+def open_order_history(broker_orders: DataFrame, fields: tuple[str, ...] = OPEN_ORDER_FIELDS) -> DataFrame:
+    """The merged history of orders that may still be open.
+
+    An order is open when its latest fetch is, so some fetch of it shows an
+    open status: only those ids' fetches are merged (a semi-join before the
+    shuffle), which keeps the merge proportional to the open orders rather
+    than the whole history. Callers still test the merged status.
+    """
+    candidates = broker_orders.filter(is_open_status(enum_text("status"))).select("id").distinct()
+    return order_history(broker_orders.join(candidates, "id", "left_semi"), fields)
+
+
 def on_universe(orders: DataFrame, universe: DataFrame) -> DataFrame:
     """Orders whose symbol is in the account's configured universe (repeated rows count once)."""
     return orders.join(universe.select("account_id", "symbol").distinct(), ["account_id", "symbol"], "left_semi")

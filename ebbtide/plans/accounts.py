@@ -165,7 +165,7 @@ def snapshot_capture(spark: SparkSession, data_dir: str, ts: dt.datetime = REPOR
                      label: str = "market_close") -> DataFrame:
     """Per account: a nested snapshot of balances, positions and open orders at ``ts``."""
     t = Tables(spark, data_dir)
-    ranked = O.open_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), t.universe)
+    ranked = O.open_orders(O.open_order_history(t.broker_orders), t.universe)
     return capture(t.accounts, t.holdings, ranked, ts, label)
 
 

@@ -47,7 +47,7 @@ def recent_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPOR
 def open_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Per account: up to ``k`` open orders on configured symbols, oldest first."""
     t = Tables(spark, data_dir)
-    return O.open_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), t.universe, k)
+    return O.open_orders(O.open_order_history(t.broker_orders), t.universe, k)
 
 
 def position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

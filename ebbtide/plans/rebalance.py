@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.operators import bars as B
 from ebbtide.operators import orders as O
@@ -79,8 +80,7 @@ def new_tickets(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> D
 def orphan_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Open orders on traded pairs that today's run did not place."""
     t = Tables(spark, data_dir)
-    return RB.orphan_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), _inputs(t, as_of), t.accounts,
-                            as_of)
+    return RB.orphan_orders(O.open_order_history(t.broker_orders), _inputs(t, as_of), t.accounts, as_of)
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,17 @@ class DailyRun:
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF):
         t = Tables(spark, data_dir)
         self.as_of = as_of
-        self.gate = RB.run_gate(t.run_attempts, t.market_calendar)
+        # The gate of one session date needs only that date's starts; the time filter reaches the scan.
+        day_starts = t.run_attempts.filter(
+            (F.col("ts") >= F.lit(as_of - dt.timedelta(days=1)).cast("timestamp"))
+            & (F.col("ts") < F.lit(as_of + dt.timedelta(days=2)).cast("timestamp")))
+        self.gate = RB.run_gate(day_starts, t.market_calendar).filter(F.col("et_date") == F.lit(as_of))
         self.weights = PF.resolve_weights(t.universe, t.weights)
         self.inputs = _inputs(t, as_of)
         self.plan = RB.rebalance_plan(self.inputs)
         self.tickets = RB.order_tickets(self.plan, as_of)
         self.new_tickets = RB.new_tickets(self.tickets, t.broker_orders, t.order_acks)
-        self.orphans = RB.orphan_orders(O.order_history(t.broker_orders, O.OPEN_ORDER_FIELDS), self.inputs,
-                                        t.accounts, as_of)
+        self.orphans = RB.orphan_orders(O.open_order_history(t.broker_orders), self.inputs, t.accounts, as_of)
         self.record = RB.daily_rebalance(self.gate, t.accounts, self.weights, self.plan, self.tickets,
                                          RB.classify_errors(t.order_acks), self.new_tickets, as_of)
 
