@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions import display as D
-from ebbtide.functions.columns import is_open_status, market_date
+from ebbtide.functions.columns import col, is_open_status, market_date
 from ebbtide.operators.orders import broker_quantity
 
 # The order window closes this many minutes before the session's close ...
@@ -176,9 +176,9 @@ def rebalance_plan(inputs: DataFrame) -> DataFrame:
     intent = F.concat(side, F.when(r.isin(3, 4), F.lit("_to_open")).otherwise(F.lit("_to_close")))
     ready = r > 0
     return ruled.select(
-        *[F.when(ready, F.col(col)).alias(col) if col in ("signal", "current_qty", "qty_available",
-                                                          "target_abs_qty", "shortable", "prev_close")
-          else F.col(col) for col in inputs.columns],
+        *[F.when(ready, F.col(name)).alias(name) if name in ("signal", "current_qty", "qty_available",
+                                                              "target_abs_qty", "shortable", "prev_close")
+          else F.col(name) for name in inputs.columns],
         transition.alias("transition"),
         target.cast("long").alias("target_qty"),
         delta.cast("long").alias("delta"),
@@ -196,13 +196,11 @@ TICKET_COLUMNS = ["account_id", "symbol", "client_order_id", "side", "qty", "int
                   "gated"]
 
 
-def client_order_id(prefix: str | F.Column, day: dt.date | F.Column, symbol: str | F.Column,
-                    action: str | F.Column) -> F.Column:
+def client_order_id(prefix: str | Column, day: dt.date | Column, symbol: str | Column,
+                    action: str | Column) -> Column:
     """``<prefix>-<yyyy-MM-dd>-<symbol>-<action>``: the same order gets the same id on every retry."""
-    def c(x):
-        return x if isinstance(x, F.Column) else F.col(x)
-    d = F.date_format(F.lit(day), "yyyy-MM-dd") if isinstance(day, dt.date) else F.date_format(day, "yyyy-MM-dd")
-    return F.concat_ws("-", c(prefix), d, c(symbol), c(action))
+    d = F.lit(day) if isinstance(day, dt.date) else day
+    return F.concat_ws("-", col(prefix), F.date_format(d, "yyyy-MM-dd"), col(symbol), col(action))
 
 
 def order_tickets(plan: DataFrame, as_of: dt.date) -> DataFrame:
