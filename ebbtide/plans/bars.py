@@ -45,15 +45,17 @@ def closed_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL stating the same results over the input tables (registered as views by name).
 
 # Clean bars: per (symbol, New York date) the version with the greatest (ts, seq);
-# unusable prices become NULL; versions counts distinct deliveries.
+# unusable prices become NULL; versions counts distinct deliveries. NaN is recognised by its
+# text form, which DuckDB reports the same way on every scan path.
 CLEAN_BARS_CTE = """
 clean_bars AS (
     SELECT v.symbol, v.et_date, v.ts, v.seq,
-           CASE WHEN isnan(v.open) THEN NULL ELSE v.open END AS open,
-           CASE WHEN isnan(v.high) THEN NULL ELSE v.high END AS high,
-           CASE WHEN isnan(v.low) THEN NULL ELSE v.low END AS low,
-           CASE WHEN isnan(v.close) OR v.close <= 0 THEN NULL ELSE v.close END AS close,
-           CASE WHEN isnan(v.volume) THEN NULL ELSE v.volume END AS volume,
+           CASE WHEN lower(CAST(v.open AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE v.open END AS open,
+           CASE WHEN lower(CAST(v.high AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE v.high END AS high,
+           CASE WHEN lower(CAST(v.low AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE v.low END AS low,
+           CASE WHEN lower(CAST(v.close AS VARCHAR)) IN ('nan', '-nan') OR v.close <= 0 THEN NULL
+                ELSE v.close END AS close,
+           CASE WHEN lower(CAST(v.volume AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE v.volume END AS volume,
            c.versions
     FROM (
         SELECT *, row_number() OVER (PARTITION BY symbol, et_date ORDER BY ts DESC, seq DESC) AS rn

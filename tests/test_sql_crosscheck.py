@@ -28,7 +28,7 @@ def duck(data_dir: str):
     return con
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_query_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
