@@ -83,3 +83,22 @@ def test_upsert_retry_reuses_a_complete_stage(spark, scratch_dir):
     upsert_partitions(update, table, ["k"], "part", stage)
     got = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v", "part").collect())
     assert got == want
+
+
+def test_report_research_and_backtest_writers_are_rerun_safe(spark, sf001, scratch_dir):
+    from ebbtide.plans import research
+    written = {}
+    for attempt in range(2):
+        paths = {}
+        paths.update({f"report/{k}": v for k, v in accounts.write_account_report(spark, sf001, f"{scratch_dir}/report").items()})
+        paths.update({f"research/{k}": v for k, v in research.write_research(spark, sf001, f"{scratch_dir}/research").items()})
+        paths.update({f"backtest/{k}": v for k, v in accounts.write_portfolio_backtest(spark, sf001, f"{scratch_dir}/bt").items()})
+        snapshot = {k: sorted(tuple(r) for r in spark.read.parquet(p).collect()) for k, p in paths.items()}
+        if attempt == 0:
+            written = snapshot
+        else:
+            assert snapshot.keys() == written.keys()
+            for k in snapshot:
+                assert len(snapshot[k]) == len(written[k]), k
+    assert len(written["report/report"]) == accounts.account_report(spark, sf001).count()
+    assert len(written["research/summary"]) == research.signal_research(spark, sf001).count()
