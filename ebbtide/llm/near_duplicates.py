@@ -8,6 +8,7 @@ remain are compared. No link between documents of different groups is missed, an
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from ebbtide.session import run_folder
 WORDS = 5
 PLACES = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                    0x8EBC6AF09C88C6E3], np.uint64)  # odd 64-bit factors, one for each word of a shingle
-SKETCH_BITS = 18  # shingles are counted in so many buckets (2 MB), whatever the corpus
+SKETCH_BITS = 22  # shingles are counted in so many buckets (16 MB), whatever the corpus
 FILTER_BITS = 24  # documents to compare are marked in so many bits (2 MB)
 SEEN = 1 << 20  # sets remembered by a task to file equal ones once
 
@@ -72,7 +73,7 @@ def prefix_size(size: int) -> int:
 
 def _summaries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size and signature of each document's set; at the end a row with the shingles' count in each bucket."""
-    counts = np.zeros(1 << SKETCH_BITS, np.int64)
+    counts = np.zeros(1 << SKETCH_BITS, np.uint32)
     for frame in frames:
         sizes, ones, others = (np.zeros(len(frame), np.int64) for _ in range(3))
         waiting, length = [], 0
@@ -82,12 +83,16 @@ def _summaries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             waiting.append(found >> np.uint64(64 - SKETCH_BITS))
             length += len(found)
             if length > 1 << 21:
-                counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(counts))
+                counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(counts)).astype(np.uint32)
                 waiting, length = [], 0
         if waiting:
-            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(counts))
+            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(counts)).astype(np.uint32)
         yield pd.DataFrame({"doc": frame["doc_id"], "n": sizes, "s1": ones, "s2": others, "table": None})
-    yield pd.DataFrame({"doc": [None], "n": [0], "s1": [0], "s2": [0], "table": [counts.tobytes()]})
+    yield pd.DataFrame({"doc": [None], "n": [0], "s1": [0], "s2": [0], "table": [_packed(counts)]})
+
+
+def _packed(table: np.ndarray) -> bytes:
+    return zlib.compress(table.tobytes(), 1)
 
 
 def _signature(found: np.ndarray) -> tuple[int, int]:
@@ -95,32 +100,32 @@ def _signature(found: np.ndarray) -> tuple[int, int]:
         return tuple(np.array([mix(found).sum(), mix(found ^ PLACES[0]).sum()], np.uint64).view(np.int64).tolist())
 
 
-def _merged(tables: DataFrame, kind: type, join: np.ufunc, size: int) -> np.ndarray:
-    """One array out of the column table, in two steps so that neither the driver nor a task gets many."""
+def _merged(tables: DataFrame, join: np.ufunc, size: int) -> np.ndarray:
+    """One array out of the packed ones in the column table, in steps: neither the driver nor a task gets many."""
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size, kind)
+        total = np.zeros(size, np.uint32)
         for frame in frames:
             for table in frame["table"]:
-                join(total, np.frombuffer(table, kind), out=total)
-        yield pd.DataFrame({"table": [total.tobytes()]})
+                join(total, np.frombuffer(zlib.decompress(table), np.uint32), out=total)
+        yield pd.DataFrame({"table": [_packed(total)]})
 
     parts = int(tables.count() ** 0.5) + 1
     merged = tables.repartition(parts).mapInPandas(merge, "table binary").repartition(4).mapInPandas(merge, "table binary")
-    total = np.zeros(size, kind)
+    total = np.zeros(size, np.uint32)
     for row in merged.collect():
-        join(total, np.frombuffer(row["table"], kind), out=total)
+        join(total, np.frombuffer(zlib.decompress(row["table"]), np.uint32), out=total)
     return total
 
 
 def _filing(counts: np.ndarray) -> Callable:
-    """Prefix shingles of documents, as numbers that put shingles of rare buckets first."""
-    level = np.minimum(counts * 512 // (int(counts.mean()) + 1), 2047).astype(np.uint64) << np.uint64(52)
+    """Prefix shingles of documents, as numbers that put shingles of rare buckets first, each with its place (spot)."""
+    level = np.minimum(counts.astype(np.int64) * 512 // (int(counts.mean()) + 1), 2047).astype(np.uint16)
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set = set()
         for frame in frames:
             ids = frame["doc_id"].to_numpy()
-            keys, docs, sizes = [], [], []
+            keys, spots, docs, sizes = [], [], [], []
             for row, found in shingle_sets(frame["text"]):
                 mark = _signature(found)
                 if not len(found) or mark in seen:
@@ -128,37 +133,41 @@ def _filing(counts: np.ndarray) -> Callable:
                 if len(seen) >= SEEN:
                     seen.clear()
                 seen.add(mark)
-                ranked = level[found >> np.uint64(64 - SKETCH_BITS)] | found >> np.uint64(12)
+                common = level[found >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64)
+                ranked = common << np.uint64(52) | found >> np.uint64(12)
                 taken = prefix_size(len(found))
-                keys.append(np.partition(ranked, taken - 1)[:taken].view(np.int64))
+                keys.append(np.sort(np.partition(ranked, taken - 1)[:taken]).view(np.int64))
+                spots.append(np.arange(taken, dtype=np.int32))
                 docs.append(ids[row])
                 sizes.append(len(found))
             if keys:
                 times = [len(part) for part in keys]
                 yield pd.DataFrame({"key": np.concatenate(keys), "doc": np.repeat(np.array(docs, np.int64), times),
-                                    "n": np.repeat(np.array(sizes, np.int32), times)})
+                                    "n": np.repeat(np.array(sizes, np.int32), times), "spot": np.concatenate(spots)})
     return file
 
 
 def _shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Out of rows sorted by key and doc, those whose key has other rows, each with the first doc of its key."""
-    held, told = None, True  # the row before: key, doc, n, leader; and whether it has been returned
+    held, told = None, True  # the row before: key, doc, n, spot, leader; and whether it has been returned
     for frame in frames:
         if frame.empty:
             continue
-        keys, docs, sizes = (frame[name].to_numpy() for name in ("key", "doc", "n"))
+        rows = [frame[name].to_numpy() for name in ("key", "doc", "n", "spot")]
         if held:
-            keys, docs, sizes = np.append(held[0], keys), np.append(held[1], docs), np.append(held[2], sizes)
+            rows = [np.append(before, column) for before, column in zip(held, rows, strict=False)]
+        keys, docs, sizes, spots = rows
         equal = keys[1:] == keys[:-1]
         starts = np.maximum.accumulate(np.where(np.append(True, ~equal), np.arange(len(keys)), 0))
         leaders = docs[starts]
         if held:
-            leaders[keys == held[0]] = held[3]
+            leaders[keys == held[0]] = held[-1]
         common = np.append(False, equal) | np.append(equal, False)
         if held and told:
             common[0] = False
-        held, told = (keys[-1], docs[-1], sizes[-1], leaders[-1]), bool(common[-1])
-        yield pd.DataFrame({"key": keys[common], "doc": docs[common], "n": sizes[common], "leader": leaders[common]})
+        held, told = (*(column[-1] for column in rows), leaders[-1]), bool(common[-1])
+        yield pd.DataFrame({"key": keys[common], "doc": docs[common], "n": sizes[common], "spot": spots[common],
+                            "leader": leaders[common]})
 
 
 def _spots(docs: np.ndarray) -> np.ndarray:
@@ -169,15 +178,15 @@ def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     marked = np.zeros(1 << FILTER_BITS, bool)
     for frame in frames:
         marked[_spots(frame["doc"].to_numpy())] = True
-    yield pd.DataFrame({"table": [np.packbits(marked).tobytes()]})
+    yield pd.DataFrame({"table": [_packed(np.packbits(marked).view(np.uint32))]})
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc, shingles) of the wanted documents and a few others, without shuffling any text."""
-    packed = _merged(wanted.mapInPandas(_marks, "table binary"), np.uint8, np.bitwise_or, 1 << FILTER_BITS - 3)
+    packed = _merged(wanted.mapInPandas(_marks, "table binary"), np.bitwise_or, 1 << FILTER_BITS - 5)
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked = np.unpackbits(packed).astype(bool)
+        marked = np.unpackbits(packed.view(np.uint8)).astype(bool)
         for frame in frames:
             frame = frame[marked[_spots(frame["doc_id"].to_numpy())]]
             found = [shingles.tobytes() for _, shingles in shingle_sets(frame["text"])]
@@ -208,16 +217,21 @@ def _rest(size: Column) -> Column:
 
 
 def _open_pairs(filed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different groups that may be similar, from filed (key, doc, n, group)."""
+    """Pairs (a, b) of documents in different groups that may be similar, from filed (key, doc, n, spot, group).
+
+    The first shingle that similar sets share has all their common ones behind it, so it stands near the front in both.
+    """
     mixed = filed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     filed = filed.join(mixed.where(F.col("low") < F.col("high")).select("key"), "key")
-    groups = filed.groupBy("key", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    groups = filed.groupBy("key", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                               F.max(F.col("n") - F.col("spot")).alias("behind"))
+    groups = groups.where(5 * F.col("behind") >= 4 * F.col("least"))
     one, other = groups.alias("one"), groups.alias("other")
     close = (5 * F.col("one.most") >= 4 * F.col("other.least")) & (5 * F.col("other.most") >= 4 * F.col("one.least"))
-    near = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") < F.col("other.group")) & close)
-            .groupBy(F.col("one.group").alias("g"), F.col("other.group").alias("h"))
-            .agg(F.count("*").alias("keys"), F.min(F.least("one.least", "other.least")).alias("least"))
-            .where(F.col("keys") >= F.floor(F.col("least") / 20)).select("g", "h"))
+    ahead = 9 * F.least("one.behind", "other.behind") >= 4 * (F.col("one.least") + F.col("other.least"))
+    near = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") < F.col("other.group"))
+                     & close & ahead)
+            .select(F.col("one.group").alias("g"), F.col("other.group").alias("h")).distinct())
     first = filed.select("key", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("group").alias("g"))
     second = filed.select("key", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("group").alias("h"))
     needed = F.floor((4 * (F.col("na") + F.col("nb")) + 8) / 9) - F.greatest(_rest(F.col("na")), _rest(F.col("nb")))
@@ -238,14 +252,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     named = docs.where(F.col("doc_id").isNotNull())
     passed = saved(docs.mapInPandas(_summaries, "doc long, n long, s1 long, s2 long, table binary"), folder, "summaries")
-    counts = _merged(passed.where(F.col("table").isNotNull()).select("table"), np.int64, np.add, 1 << SKETCH_BITS)
+    counts = _merged(passed.where(F.col("table").isNotNull()).select("table"), np.add, 1 << SKETCH_BITS)
     rows = passed.where(F.col("table").isNull()).select("doc", "n", "s1", "s2")
     copies = rows.where(F.col("n") > 0).groupBy("n", "s1", "s2").agg(F.min("doc").alias("first"))
     rows = saved(rows.join(copies, ["n", "s1", "s2"], "left").select("doc", "n", F.coalesce("first", "doc").alias("first")),
                  folder, "rows")
 
-    filed = named.mapInPandas(_filing(counts), "key long, doc long, n int").repartition("key").sortWithinPartitions("key", "doc")
-    filed = saved(filed.mapInPandas(_shared, "key long, doc long, n int, leader long"), folder, "filed")
+    filed = named.mapInPandas(_filing(counts), "key long, doc long, n int, spot int").repartition("key").sortWithinPartitions("key", "doc")
+    filed = saved(filed.mapInPandas(_shared, "key long, doc long, n int, spot int, leader long"), folder, "filed")
     led = filed.where(F.col("doc") != F.col("leader")).groupBy("doc", "leader").agg(F.count("*").alias("keys"))
     led = led.groupBy("doc").agg(F.max_by("leader", F.struct("keys", -F.col("leader"))).alias("leader"))
     led = saved(led.select(F.col("doc").alias("a"), F.col("leader").alias("b")), folder, "led")
@@ -259,7 +273,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(links, f"{folder}/groups")
     member = first_of.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "first").alias("group"))
-    open_pairs = saved(_open_pairs(saved(filed.join(enough, "doc").join(member, "doc").select("key", "doc", "n", "group"),
+    open_pairs = saved(_open_pairs(saved(filed.join(enough, "doc").join(member, "doc").select("key", "doc", "n", "spot", "group"),
                                          folder, "grouped")), folder, "open-pairs")
     found = _between_firsts(_verified(open_pairs, sets), first_of)
     whole = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), f"{folder}/all")
