@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A placeholder begins with OPEN and its type (a name, n number, u unit), holds the value, and ends with CLOSE.
+OPEN, CLOSE = "\x01", "\x02"
+NAME = r"[A-ZÀ-ÖØ-Þ](?<=[^.!?:|\s]\s.)[a-zß-öø-ÿ]+"  # a capitalised word that does not begin a sentence
+BETWEEN = r"[\s.,;:!?\"'()\[\]{}<>|*#$%&]+"
 WINDOW = 5
-PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Units of measure and money that may follow a number.
 UNITS = ["mm", "cm", "m", "km", "g", "kg", "mg", "t", "ml", "l", "s", "min", "h", "inch", "inches", "ft", "feet", "mile",
          "miles", "lb", "lbs", "oz", "meters", "metres", "grams", "liters", "litres", "seconds", "minutes", "hours",
@@ -20,41 +22,37 @@ UNITS = ["mm", "cm", "m", "km", "g", "kg", "mg", "t", "ml", "l", "s", "min", "h"
 BROADCAST_WINDOWS = 500_000  # the most benchmark windows (some 50 bytes each) that are sent to every executor
 
 
-def _starts(word: Column, first: str, beyond: str) -> Column:
-    return (word >= first) & (word < beyond)
+def template(texts: DataFrame, key: str) -> DataFrame:
+    """(key, text) with each text in lower case without punctuation, one space between words, and placeholders for numbers,
+    names and units."""
+    named = F.regexp_replace("text", NAME, f"{OPEN}a$0{CLOSE}")
+    plain = texts.select(key, F.btrim(F.lower(F.regexp_replace(named, BETWEEN, " "))).alias("text"))
+    numbers = F.regexp_replace("text", "[0-9]+", f"{OPEN}n$0{CLOSE}")
+    units = F.regexp_replace(numbers, rf"{CLOSE}( ?)({'|'.join(UNITS)})(?![\p{{L}}{OPEN}])", f"{CLOSE}$1{OPEN}u$2{CLOSE}")
+    return plain.select(key, F.when(F.col("text").rlike("[0-9]"), units).otherwise(F.col("text")).alias("text"))
 
 
-def template(words: Column) -> Column:
-    """Array of words, lower-cased and without punctuation, with placeholders for numbers, names and units.
+def _windows(texts: DataFrame, key: str) -> DataFrame:
+    """(key, words, place, window): for every five words of a text's template, their hash without the placeholders' values.
 
-    A name is a capitalised word that does not begin a sentence.
+    ``words`` has all words of the text, with the values.
     """
-    def typed(word: Column, place: Column) -> Column:
-        before, core = F.get(words, place - 1), F.btrim(word, F.lit(PUNCTUATION))
-        capital = _starts(core, "A", "[") | _starts(core, "À", "ß")
-        inside = (place > 0) & ~F.right(before, F.lit(1)).isin(".", "!", "?", ":", "|")
-        return (F.when(_starts(core, "0", ":"), F.lit(NUMBER))
-                .when(capital & inside & (core != F.upper(core)), F.lit(NAME))
-                .when((place > 0) & _starts(before, "0", ":") & F.lower(core).isin(UNITS), F.lit(UNIT))
-                .otherwise(F.lower(core)))
-    return F.transform(words, typed)
+    types = F.regexp_replace("text", f"{OPEN}(.)[^{CLOSE}]*{CLOSE}", f"{OPEN}$1")
+    rows = template(texts, key).select(key, F.split("text", " ").alias("words"),
+                                       F.when(F.contains("text", F.lit(OPEN)), F.split(types, " ")).alias("types"))
+    rows = rows.select(key, "words", F.coalesce("types", "words").alias("types"), F.size("words").alias("size"))
+    places = F.sequence(F.lit(0), F.col("size") - WINDOW)
+    rows = rows.select(key, "words", "types", F.explode(F.when(F.col("size") >= WINDOW, places)).alias("place"))
+    return rows.select(key, "words", "place", F.xxhash64(*(F.get("types", F.col("place") + i) for i in range(WINDOW))).alias("window"))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, place, window, slots): hash of each template window, and the values its placeholders stand for."""
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
-    rows = texts.select(key, words.alias("words")).where(F.size("words") >= WINDOW)
-    rows = rows.select(key, "words", template(F.col("words")).alias("types"))
+def _window_words() -> Column:
+    return F.array_join(F.slice("words", F.col("place") + 1, WINDOW), " ")
 
-    def window(place: Column) -> Column:
-        types = [F.get("types", place + i) for i in range(WINDOW)]
-        held = [F.when(kind.isin(NUMBER, NAME, UNIT), F.btrim(F.get("words", place + i), F.lit(PUNCTUATION)))
-                for i, kind in enumerate(types)]
-        return F.struct(F.xxhash64(*types).alias("window"), F.concat_ws("\t", *held).alias("slots"))
 
-    places = F.sequence(F.lit(0), F.size("words") - WINDOW)
-    return rows.select(key, F.posexplode(F.transform(places, window)).alias("place", "found")).select(
-        key, "place", "found.window", "found.slots")
+def _slots(words: str) -> Column:
+    """The values in a window's placeholders, in order."""
+    return F.regexp_extract_all(words, F.lit(f"{OPEN}.([^{CLOSE}]*){CLOSE}"), 1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -65,20 +63,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     replace each value in one way. Windows of more than two placeholders say too little and do not count. Texts of fewer
     than five words, null texts and null ids are in no leak.
     """
-    items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id")
-    items = (items.where(F.size(F.split("slots", "\t")) <= 2).groupBy("item_id", "window")
-             .agg(F.min("slots").alias("item_slots")))
+    items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").withColumn("words", _window_words())
+    items = items.where(F.size(_slots("words")) <= 2).groupBy("item_id", "window").agg(F.min("words").alias("item_words"))
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     known = items.join(sizes, "item_id")
     found = (_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id")
-             .join(F.broadcast(known) if small else known, "window"))
-    same = F.col("slots") == F.col("item_slots")
+             .join(F.broadcast(known) if small else known, "window").withColumn("words", _window_words()))
     # A window that a document repeats counts once, with the item's own values if any occurrence has them.
     held = (found.groupBy("doc_id", "item_id", "window")
-            .agg(F.max("windows").alias("windows"), F.max(same).alias("same"), F.min("slots").alias("slots"),
-                 F.max("item_slots").alias("item_slots")))
-    pairs = F.when(~F.col("same"), F.arrays_zip(F.split("item_slots", "\t").alias("a"), F.split("slots", "\t").alias("b")))
+            .agg(F.max("windows").alias("windows"), F.max(F.col("words") == F.col("item_words")).alias("same"),
+                 F.min("words").alias("words"), F.max("item_words").alias("item_words")))
+    pairs = F.when(~F.col("same"), F.arrays_zip(_slots("item_words").alias("a"), _slots("words").alias("b")))
     totals = held.groupBy("doc_id", "item_id").agg(
         (F.count("*") / F.max("windows")).alias("coverage"),
         (F.count_if("same") / F.max("windows")).alias("exact_coverage"),
