@@ -215,12 +215,16 @@ def _csv_field(value: Column) -> Column:
 
 
 def price_text(x: str | Column) -> Column:
-    """Shortest decimal that reads back to the same double, without exponent; NULL or 0 gives ''."""
+    """Shortest decimal that reads back to the same double, without exponent; whole numbers plain; NULL or 0 gives ''.
+
+    Exact for amounts from 1e-20 to 1e38.
+    """
     v = F.col(x) if isinstance(x, str) else x
-    plain = v.cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0")
-    text = F.when(plain.contains("E"), expanded).otherwise(plain)
-    return F.when(v.isNull() | (v == 0), F.lit("")).otherwise(text)
+    # A cast to decimal keeps the digits of the double's shortest text if the scale has room for them.
+    text = (F.when(F.abs(v) < 1, v.try_cast("decimal(38,37)").cast("string"))
+            .when(F.abs(v) < 1e19, v.try_cast("decimal(38,18)").cast("string"))
+            .otherwise(v.try_cast("decimal(38,0)").cast("string")))
+    return F.when(v != 0, F.regexp_replace(text, r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")).otherwise("")
 
 
 def export_lines(history: DataFrame, universe: DataFrame, report_date: dt.date) -> DataFrame:

@@ -110,6 +110,33 @@ def portfolio_returns(resolved_weights: DataFrame, returns: DataFrame, accounts:
                         F.when(F.col("s") > -1.0, F.log1p("s")).alias("portfolio_log_return"))
 
 
+def signal_turnover(resolved_weights: DataFrame, returns: DataFrame, accounts: DataFrame,
+                    fee: float = 0.001) -> DataFrame:
+    """Per account and date: how many signals changed, and the return after a fee on those changes only.
+
+    A symbol's first row counts as unchanged. The fee is paid on the weight
+    times the size of the change, so a flip pays twice and a held signal
+    nothing. The net return is NULL if the costs leave nothing.
+    """
+    before = F.lag("signal").over(Window.partitionBy("symbol").orderBy("et_date"))
+    moves = returns.select("symbol", "et_date", "signal", "log_return", "trade_log_return", before.alias("before"))
+    legs = (resolved_weights.filter(F.col("weight") > 0).select("account_id", "symbol", "weight")
+            .join(accounts.select("account_id", "long_only"), "account_id", "left").join(moves, "symbol"))
+    flat = F.coalesce(F.col("long_only"), F.lit(False))
+    held = [F.when(flat, F.greatest(F.col(c), F.lit(0))).otherwise(F.col(c)) for c in ("signal", "before")]
+    change = F.when(F.col("before").isNull(), F.lit(0)).otherwise(F.abs(held[0] - held[1]))
+    trade = F.when(flat & (F.col("signal") < 0), F.lit(0.0)).otherwise(F.coalesce("trade_log_return", F.lit(0.0)))
+    totals = (legs.select("account_id", "et_date", "weight", change.alias("change"), trade.alias("trade"))
+              .groupBy("account_id", "et_date")
+              .agg(F.count(F.lit(1)).alias("n_symbols"), F.count_if(F.col("change") > 0).alias("n_changed"),
+                   (F.lit(fee) * F.sum(F.col("weight") * F.col("change"))).alias("cost"),
+                   F.sum(F.col("weight") * F.expm1("trade")).alias("gross")))
+    net = F.col("gross") - F.col("cost")
+    return totals.select("account_id", "et_date", "n_symbols", "n_changed",
+                         (F.col("n_changed") / F.col("n_symbols")).alias("turnover"), "cost",
+                         F.when(net > -1.0, F.log1p(net)).alias("net_log_return"))
+
+
 def portfolio_equity(portfolio: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and date: starting capital compounded by the portfolio log returns to date."""
     w = (Window.partitionBy("account_id").orderBy("et_date")

@@ -82,8 +82,8 @@ def rebalance_inputs(resolved_weights: DataFrame, accounts: DataFrame, assets: D
     """Eligibility, signal, holding and target size per configured (account, symbol).
 
     Status is the first match of ``no_allocation`` (weight <= 0),
-    ``not_tradable``, ``error`` (no asset row, no account or equity, or too few
-    closed bars) and ``ready``. Inputs of rows that are not ready are NULL, so
+    ``not_tradable``, ``error`` (no asset row, no account or equity, too few
+    closed bars, or a last bar without a close, which leaves no size) and ``ready``. Inputs of rows that are not ready are NULL, so
     one bad symbol never stops the others. Adds ``equity``, ``order_prefix``
     and ``error_kind`` (``unexpected`` for an error row) for later steps.
     """
@@ -100,7 +100,7 @@ def rebalance_inputs(resolved_weights: DataFrame, accounts: DataFrame, assets: D
     status = (F.when(F.col("weight") <= 0, F.lit("no_allocation"))
               .when(F.col("tradable") == F.lit(False), F.lit("not_tradable"))
               .when(F.col("_asset").isNull() | F.col("_acct").isNull() | F.col("equity").isNull()
-                    | (F.coalesce(F.col("_bars"), F.lit("")) != "ok"), F.lit("error"))
+                    | (F.coalesce(F.col("_bars"), F.lit("")) != "ok") | F.col("prev_close").isNull(), F.lit("error"))
               .otherwise(F.lit("ready")))
     rows = rows.withColumn("status", status)
     size = F.try_divide(F.col("equity") * F.lit(POSITION_FRACTION) * F.col("weight"), F.col("prev_close"))

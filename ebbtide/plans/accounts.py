@@ -47,6 +47,13 @@ def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _portfolio(Tables(spark, data_dir))
 
 
+def signal_turnover(spark: SparkSession, data_dir: str, fee: float = 0.001) -> DataFrame:
+    """Per account and date: the share of changed signals, and the portfolio return after a fee on those changes."""
+    t = Tables(spark, data_dir)
+    returns = S.trade_returns(bar_ingest(t.raw_bars, CLOSE))
+    return PF.signal_turnover(PF.resolve_weights(t.universe, t.weights), returns, t.accounts, fee)
+
+
 def portfolio_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and date: simulated portfolio equity."""
     t = Tables(spark, data_dir)

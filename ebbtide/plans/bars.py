@@ -108,14 +108,14 @@ FROM (SELECT DISTINCT symbol FROM universe) u LEFT JOIN scored s USING (symbol)"
 def write_clean_bars(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
     """Store clean bars as a table partitioned by ``et_date`` and quarantine unusable versions.
 
-    Both writes are keyed upserts, so a rerun over the same input leaves the
-    tables unchanged.
+    Both writes are keyed, so a rerun over the same input leaves the tables
+    unchanged, and an older version loaded later never replaces a newer one.
     """
     from ebbtide.functions.columns import market_date
     from ebbtide.sources.sinks import append_new, upsert_partitions
 
     raw = Tables(spark, data_dir).raw_bars
-    upsert_partitions(B.bar_ingest(raw), table, ["symbol", "et_date"], "et_date")
+    upsert_partitions(B.bar_ingest(raw), table, ["symbol", "et_date"], "et_date", version=["ts", "seq"])
     bad = B.bad_close_versions(raw).withColumn("et_date", market_date("ts"))
     append_new(bad, quarantine, ["seq"], "et_date")
 

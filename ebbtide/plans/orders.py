@@ -77,9 +77,8 @@ def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_order_history(spark: SparkSession, data_dir: str, table: str) -> None:
     """Merge the fetched order pages into the history table keyed by id, newest fetch winning.
 
-    The table is partitioned by creation month. Rows are computed from all
-    fetch pages in the input, so a rerun with the same fetches leaves the
-    table unchanged; ``stream_order_history`` is the incremental path.
+    The table is partitioned by creation month. Older pages loaded later change
+    nothing, and a rerun with the same fetches leaves the table unchanged; ``stream_order_history`` is the incremental path.
     """
     from pyspark.sql import functions as F
 
@@ -87,7 +86,7 @@ def upsert_order_history(spark: SparkSession, data_dir: str, table: str) -> None
 
     history = O.order_history(Tables(spark, data_dir).broker_orders)
     upsert_partitions(history.withColumn("created_month", F.trunc("created_at", "month")),
-                      table, ["id"], "created_month")
+                      table, ["id"], "created_month", version=["last_fetched_at"])
 
 
 def write_order_export(spark: SparkSession, data_dir: str, out_dir: str,

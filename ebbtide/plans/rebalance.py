@@ -123,7 +123,8 @@ def daily_rebalance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 def run_daily_rebalance(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Run the day's rebalance and store its outputs under ``out_dir``; returns the run records.
 
-    Writes the gate outcomes, the new tickets (``tickets``), the orphan cancel
+    Writes the gate outcomes, the new tickets of accounts whose gate let a real
+    run through (``tickets``), the orphan cancel
     list (``cancels``) and one JSON run record per account (``runs``) when the
     run was real and nothing failed. A rerun on the same date sends no ticket
     twice and writes no second record.
@@ -137,7 +138,9 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     root = out_dir.rstrip("/")
     (run.gate.filter(F.col("et_date") == F.lit(as_of)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("et_date").parquet(f"{root}/gate"))
-    append_new(run.new_tickets.select("*", day), f"{root}/tickets", ["account_id", "client_order_id"], "et_run_date")
+    real = run.record.filter(~F.col("dry_run")).select("account_id")
+    sent = run.new_tickets.join(real, "account_id", "left_semi")
+    append_new(sent.select("*", day), f"{root}/tickets", ["account_id", "client_order_id"], "et_run_date")
     (run.orphans.select("*", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("et_run_date").parquet(f"{root}/cancels"))
     write_run_records(run.record, f"{root}/runs")
@@ -211,6 +214,7 @@ raw_inputs AS (
            CASE WHEN w.weight <= 0 THEN 'no_allocation'
                 WHEN s.tradable = false THEN 'not_tradable'
                 WHEN s.symbol IS NULL OR a.account_id IS NULL OR a.equity IS NULL OR coalesce(c.status, '') <> 'ok'
+                     OR c.prev_close IS NULL
                     THEN 'error'
                 ELSE 'ready' END AS status,
            c.signal, c.prev_close, coalesce(p.current_qty, 0) AS current_qty,

@@ -8,6 +8,7 @@ the whole job. Each takes (spark, data_dir) plus keyword parameters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +38,20 @@ def _returns(t: Tables) -> DataFrame:
 # Bars and dates.
 
 def scan_bars(spark: SparkSession, data_dir: str, start: dt.date | None = None,
-              end: dt.date | None = None) -> DataFrame:
-    """Clean bars of the configured symbols between ``start`` and ``end`` (either open-ended).
+              end: dt.date | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Clean bars of the given symbols (default: all configured ones) between ``start`` and ``end`` (either open-ended).
 
     The date bounds reach the Parquet scan through ``ts``; today's partial bar is kept.
     """
     t = Tables(spark, data_dir)
-    clean = B.bar_ingest(B.prune_bar_dates(t.raw_bars, start, end))
+    raw = t.raw_bars if symbols is None else t.raw_bars.filter(F.col("symbol").isin(list(symbols)))
+    clean = B.bar_ingest(B.prune_bar_dates(raw, start, end))
     if start is not None:
         clean = clean.filter(F.col("et_date") >= F.lit(start))
     if end is not None:
         clean = clean.filter(F.col("et_date") <= F.lit(end))
+    if symbols is not None:
+        return clean
     return clean.join(t.universe.select("symbol").distinct(), "symbol", "left_semi")
 
 

@@ -47,7 +47,7 @@ def stream_tickets(spark: SparkSession, data_dir: str, max_files: int | None = N
     run = run_folder(spark, "tickets")
     q = ST.stream_tickets(_source(spark, data_dir, "order_acks", max_files), f"{run}/passed", f"{run}/checkpoint")
     ST.await_all(q)
-    return spark.read.parquet(f"{run}/passed").select(*[f.name for f in ST.TICKET_STREAM_SCHEMA.fields])
+    return spark.read.parquet(f"{run}/passed").select("account_id", "client_order_id", "acked_at", "id")
 
 
 def stream_daily_equity(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

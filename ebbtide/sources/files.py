@@ -39,7 +39,7 @@ def read_snapshot_log(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is one account's log; the account id is the file's name without
     ``.json``, or the ``account_id=`` folder it sits in. ``seq`` is the entry's
-    1-based position in its file. A corrupt file gives no rows, and a missing
+    1-based position in its file. A text that is no time or date becomes NULL, a corrupt file gives no rows, and a missing
     path gives an empty result rather than a failed job. Files are read in
     parallel, one task per file.
     """
@@ -56,8 +56,8 @@ def read_snapshot_log(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(
         "account_id",
         (F.col("pos") + 1).cast("long").alias("seq"),
-        F.to_timestamp("e.timestamp").alias("ts"),
-        F.to_date("e.et_date").alias("et_date"),
+        F.try_to_timestamp("e.timestamp").alias("ts"),
+        F.try_to_timestamp("e.et_date").cast("date").alias("et_date"),
         F.col("e.label").alias("label"),
         F.col("e.account").alias("account"),
         F.coalesce("e.positions", F.array().cast(f"array<{SNAPSHOT_POSITION.simpleString()}>")).alias("positions"),

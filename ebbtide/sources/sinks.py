@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,13 +26,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write(rows: DataFrame, path: str, partition_col: str, mode: str) -> None:
+    """Write rows by partition; a large partition is spread over several tasks and files."""
+    (rows.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-                      stage: str | None = None) -> None:
-    """Insert or replace ``batch`` rows by ``keys`` in the Parquet table at ``path``.
+                      stage: str | None = None, version: Sequence[str] = ()) -> None:
+    """Insert ``batch`` rows by ``keys`` into the Parquet table at ``path``; the greater ``version`` of a key stays.
 
-    Only the partitions present in the batch are read and rewritten, each by
-    one task (one new file per partition). A key's partition value must not
-    change between versions of the key.
+    On a tie, or without ``version`` columns, the incoming row replaces the
+    stored one. Counts in a row belong to the load it came from; they are not
+    added up. Only the partitions present in the batch are read and rewritten.
+    A key's partition value must not change between versions of the key.
 
     The merged partitions are first written to ``stage`` (default: a fresh
     folder under the checkpoint root), so the overwrite never reads the files
@@ -41,23 +49,27 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     """
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        batch.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        _write(batch, path, partition_col, "overwrite")
         return
     if stage is None:
         stage = run_folder(spark, "upsert-stage")
     made_here = not _complete(spark, stage)
     if made_here:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        current = (spark.read.schema(batch.schema).parquet(path)
-                   .filter(F.col(partition_col).isin(touched))
-                   .select(*batch.columns))
-        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(batch.schema).parquet(stage)
-    (staged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+            if not touched:
+                return
+            current = (spark.read.schema(batch.schema).parquet(path)
+                       .filter(F.col(partition_col).isin(touched))
+                       .select(*batch.columns))
+            order = F.struct(*version, "_incoming")
+            both = current.withColumn("_incoming", F.lit(0)).unionByName(batch.withColumn("_incoming", F.lit(1)))
+            latest = both.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), order).alias("_row"))
+            latest.select("_row.*").write.mode("overwrite").parquet(stage)
+        finally:
+            batch.unpersist()
+    _write(spark.read.schema(batch.schema).parquet(stage), path, partition_col, "overwrite")
     if made_here:
         _delete(spark, stage)
 
@@ -97,7 +109,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: s
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        fresh.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+        _write(fresh, path, partition_col, "append")
     return n
 
 

@@ -12,12 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
-
-TICKET_STREAM_SCHEMA = StructType([
-    StructField("account_id", StringType()), StructField("client_order_id", StringType()),
-    StructField("acked_at", TimestampType()), StructField("id", StringType()),
-])
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 SIGNAL_SCHEMA = StructType([
     StructField("symbol", StringType()), StructField("prev_date", DateType()),
@@ -26,43 +21,6 @@ SIGNAL_SCHEMA = StructType([
     StructField("signal", IntegerType()),
 ])
 
-# How long a passed ticket key is remembered, in event time.
-TICKET_MEMORY_MS = 24 * 3600 * 1000
-
-
-def once_per_key(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest attempt of a key (preferring one with a broker id) and emit it when it changes.
-
-    A new key's best attempt passes at once. A later micro-batch emits again
-    only if it holds an earlier attempt, which corrects the stored record; a
-    replay of seen attempts emits nothing. The key's rows arrive as Arrow
-    chunks and only the best row so far is kept, so a key retried many times
-    never sits in memory at once. ``acked_us`` (epoch microseconds) orders the
-    attempts and sets the state timeout whatever the session zone.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        ranked = pdf.assign(_no_id=pdf["id"].isna()).sort_values(["acked_us", "_no_id"], kind="stable")
-        head = ranked.iloc[[0]]
-        if best is None or (int(head["acked_us"].iloc[0]), bool(head["_no_id"].iloc[0])) < (
-                int(best["acked_us"].iloc[0]), bool(best["_no_id"].iloc[0])):
-            best = head
-    if best is None:
-        return
-    candidate = (int(best["acked_us"].iloc[0]), bool(best["_no_id"].iloc[0]))
-    if state.exists:
-        stored = (int(state.get[0]), bool(state.get[1]))
-        if candidate >= stored:
-            return
-    state.update((candidate[0], candidate[1]))
-    state.setTimeoutTimestamp(candidate[0] // 1000 + TICKET_MEMORY_MS)
-    yield best[["account_id", "client_order_id", "acked_at", "id"]]
-
 
 def signal_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a symbol's new bar versions into its state and emit the signal rows they change.

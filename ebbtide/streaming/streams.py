@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ebbtide.functions.columns import market_date, positive_or_null
 from ebbtide.operators import bars as B
@@ -32,7 +32,7 @@ from ebbtide.operators import performance as P
 from ebbtide.sources.sinks import append_new, upsert_partitions
 from ebbtide.sources.tables import SCHEMAS
 from ebbtide.streaming import state_functions
-from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, TICKET_STREAM_SCHEMA, once_per_key, signal_updates
+from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, signal_updates
 
 # Ship the state functions by value, so Python workers need no copy of this package.
 cloudpickle.register_pickle_by_value(state_functions)
@@ -70,21 +70,19 @@ def stream_bar_ingest(raw_bars: DataFrame, table: str, quarantine: str, checkpoi
 
     The state holds each (symbol, et_date)'s best version and its set of
     delivery ids; a late version that loses to a stored one changes only
-    ``versions``. Versions with an unusable close are appended to
-    ``quarantine`` under their batch id, so a replayed batch rewrites the same
-    files.
+    ``versions``. Versions with an unusable close go to ``quarantine``,
+    each once, however often they are delivered.
     """
     clean = B.bar_ingest(raw_bars).withColumn("et_month", F.trunc("et_date", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["symbol", "et_date"], "et_month", _stage(checkpoint, batch_id))
+        upsert_partitions(batch, table, ["symbol", "et_date"], "et_month", _stage(checkpoint, batch_id),
+                          ["ts", "seq"])
 
     bad = raw_bars.filter(positive_or_null("close").isNull()).select("symbol", "ts", "seq")
 
     def quarantine_sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.dropDuplicates(["seq"]).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine))
+        append_new(batch.withColumn("month", F.trunc("ts", "month")), quarantine, ["seq"], "month")
 
     q_bad = _start(bad, "bar_quarantine", checkpoint + "/quarantine", "append", quarantine_sink, available_now)
     q = _start(clean, "clean_bars", checkpoint + "/bars", "update", sink, available_now)
@@ -98,7 +96,7 @@ def stream_order_history(broker_orders: DataFrame, table: str, checkpoint: str,
     history = O.order_history(broker_orders).withColumn("created_month", F.trunc("created_at", "month"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["id"], "created_month", _stage(checkpoint, batch_id))
+        upsert_partitions(batch, table, ["id"], "created_month", _stage(checkpoint, batch_id), ["last_fetched_at"])
 
     return _start(history, "order_history", checkpoint, "update", sink, available_now)
 
@@ -128,26 +126,18 @@ def stream_snapshot_log(snapshots: DataFrame, log: str, checkpoint: str,
     return _start(snapshots, "snapshot_log", checkpoint, "append", sink, available_now)
 
 
-_TICKET_STATE = StructType([StructField("acked_us", LongType()), StructField("no_id", BooleanType())])
-
-
-def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, delay: str = "1 day",
-                   available_now: bool = True) -> StreamingQuery:
+def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Let each (account, client order id) through once, however often a run is retried.
 
-    The first attempt of a key passes at once; the stored record keeps the
-    earliest attempt, corrected if an earlier one arrives in a later
-    micro-batch within ``delay``. A key's state lives for a day of event time
-    after its attempt; attempts older than the watermark are dropped as late.
+    The table keeps the earliest attempt of every key, preferring one with a
+    broker id, however late it arrives. No watermark drops attempts, so the
+    state holds one row for each key ever seen: use the RocksDB state store.
     The table is upserted by key into stable hash buckets, so a replay adds
     nothing.
     """
-    passed = (order_acks.select("account_id", "client_order_id", "acked_at", "id",
-                                F.unix_micros("acked_at").alias("acked_us"))
-              .withWatermark("acked_at", delay)
-              .groupBy("account_id", "client_order_id")
-              .applyInPandasWithState(once_per_key, TICKET_STREAM_SCHEMA, _TICKET_STATE, "update",
-                                      GroupStateTimeout.EventTimeTimeout))
+    first = F.min_by(F.struct("acked_at", "id"), F.struct("acked_at", F.col("id").isNull(), "id"))
+    passed = (order_acks.groupBy("account_id", "client_order_id").agg(first.alias("first"))
+              .select("account_id", "client_order_id", "first.acked_at", "first.id"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("account_id", "client_order_id"), F.lit(TICKET_BUCKETS))

@@ -63,9 +63,13 @@ def test_strategy_outcomes_parse(spark):
 
 
 def test_price_text(spark):
-    df = spark.createDataFrame([(5.37,), (0.0,), (None,), (12345678.9,), (0.00015,), (66.0,)], "p double")
-    assert [r[0] for r in df.select(O.price_text("p")).collect()] == \
-        ["5.37", "", "", "12345678.9", "0.00015", "66.0"]
+    texts = {5.37: "5.37", 0.0: "", None: "", 12345678.9: "12345678.9", 0.00015: "0.00015", 66.0: "66", -2.5: "-2.5",
+             0.00012345678901234567: "0.00012345678901234567", 1e20: "1" + "0" * 20, 12345678.0: "12345678",
+             1.2345e-7: "0.00000012345"}
+    df = spark.createDataFrame([(p,) for p in texts], "p double")
+    got = [r[0] for r in df.select(O.price_text("p")).collect()]
+    assert got == list(texts.values())
+    assert all(float(text) == price for text, price in zip(got, texts, strict=True) if text)
 
 
 def test_export_round_trip(spark, sf001, scratch_dir):

@@ -23,29 +23,31 @@ def plan_rows(spark, cases):
     return RB.rebalance_plan(spark.createDataFrame(rows, INPUT_SCHEMA)).orderBy("symbol").collect()
 
 
-DECISIONS = [
-    # signal, current, size, shortable -> transition, side, qty, intent, target
-    ((1, 0, 10, True), ("open", "buy", 10, "buy_to_open", 10)),
-    ((1, 0, 10, False), ("open", "buy", 10, "buy_to_open", 10)),
-    ((-1, 0, 8, True), ("open", "sell", 8, "sell_to_open", -8)),
-    ((1, 10, 10, True), ("no_op", None, None, None, 10)),
-    ((-1, -10, 10, True), ("no_op", None, None, None, -10)),
-    ((1, 10, 15, True), ("scale", "buy", 5, "buy_to_open", 15)),
-    ((1, 15, 10, True), ("scale", "sell", 5, "sell_to_close", 10)),
-    ((-1, -50, 40, True), ("scale", "buy", 10, "buy_to_close", -40)),
-    ((-1, 10, 8, True), ("flip", "sell", 10, "sell_to_close", 0)),
-    ((1, -10, 12, True), ("flip", "buy", 10, "buy_to_close", 0)),
-    ((-1, 0, 10, False), ("shortable_skip", None, None, None, 0)),
-    ((-1, 10, 10, False), ("shortable_skip", "sell", 10, "sell_to_close", 0)),
-]
-
-
-def test_decision_table(spark):
-    got = plan_rows(spark, [case for case, _ in DECISIONS])
-    for row, (case, (transition, side, qty, intent, target)) in zip(got, DECISIONS):
-        assert (row.transition, row.order_side, row.order_qty, row.order_intent, row.target_qty) == \
-            (transition, side, qty, intent, target), case
-        assert row.delta == target - case[1]
+def test_decisions_follow_the_rules_on_every_border(spark):
+    holdings = (-21, -4, -1, 0, 1, 4, 21)
+    cases = [(s, c, n, sh) for s in (1, -1) for c in holdings for n in (0, 1, 3, 4, 5, 21) for sh in (True, False)]
+    for (signal, held, size, shortable), row in zip(cases, plan_rows_by_number(spark, cases), strict=True):
+        wanted = signal * size
+        traded = {None: 0, "buy": row.order_qty, "sell": -(row.order_qty or 0)}[row.order_side]
+        after = held + traded
+        assert row.order_qty is None or row.order_qty > 0
+        if signal < 0 and not shortable:
+            # Nothing new is sold short: a long is closed, anything else stands.
+            assert (row.transition, row.target_qty, after) == ("shortable_skip", 0, min(held, 0))
+            continue
+        crosses = held * wanted < 0
+        assert after == (0 if crosses else wanted) == row.target_qty
+        name = ("no_op" if held == wanted else "open" if not held else "flip" if crosses else "scale")
+        assert (row.transition, row.delta) == (name, row.target_qty - held)
+        if traded:
+            opens = abs(after) > abs(held)
+            assert row.order_intent == row.order_side + ("_to_open" if opens else "_to_close")
+
+
+def plan_rows_by_number(spark, cases):
+    rows = [("acct", f"S{i:04d}", 1.0, "ready", s, 10.0, c, abs(c), n, sh, 1000.0, "p", None)
+            for i, (s, c, n, sh) in enumerate(cases)]
+    return RB.rebalance_plan(spark.createDataFrame(rows, INPUT_SCHEMA)).orderBy("symbol").collect()
 
 
 def test_flip_and_skip_actions_and_client_ids(spark):
@@ -57,22 +59,23 @@ def test_flip_and_skip_actions_and_client_ids(spark):
     assert tickets[0].client_order_id == "p-2026-06-30-S0-flip_close"
 
 
-WEEKS = [
-    ([1, 1, 1, -1, -1], [66, 66, 80, 66, 66], True, [66, 66, 80, 0, -66]),
-    ([1, -1, -1, 1, 1], [66, 66, 66, 70, 75], False, [66, 0, 0, 70, 75]),
-    ([1, 1, -1, -1, -1], [100, 80, 50, 50, 40], True, [100, 80, 0, -50, -40]),
-    ([1, -1, 1, -1, 1], [50] * 5, True, [50, 0, 50, 0, 50]),
-]
+def test_a_steady_signal_is_reached_in_two_sessions_through_flat(spark):
+    starts = [(signal, held, 12, True) for signal in (1, -1) for held in (-30, -12, -5, 0, 5, 12, 30)]
+    first = [row.target_qty for row in plan_rows_by_number(spark, starts)]
+    second = [row.target_qty for row in plan_rows_by_number(
+        spark, [(s, held, n, sh) for (s, _, n, sh), held in zip(starts, first, strict=True)])]
+    assert second == [12 * signal for signal, *_ in starts]
+    assert all(middle * held >= 0 for (_, held, _, _), middle in zip(starts, first, strict=True))
 
 
-@pytest.mark.parametrize("signals,sizes,shortable,holdings", WEEKS)
-def test_week_walk(spark, signals, sizes, shortable, holdings):
-    current, got = 0, []
-    for s, n in zip(signals, sizes):
-        row = plan_rows(spark, [(s, current, n, shortable)])[0]
-        current = row.target_qty
-        got.append(current)
-    assert got == holdings
+def test_no_close_gives_an_error_and_no_ticket(spark):
+    row = _inputs(spark, closes=(727.0, None))
+    assert (row.status, row.signal, row.target_abs_qty) == ("error", None, None)
+    for held in (0, 7):
+        bad = [("acct", "S0", 1.0, "error", 1, None, held, held, None, True, 1000.0, "p", "unexpected")]
+        plan = RB.rebalance_plan(spark.createDataFrame(bad, INPUT_SCHEMA))
+        assert plan.first().transition == "error"
+        assert RB.order_tickets(plan, dt.date(2026, 6, 30)).count() == 0
 
 
 def test_gated_sell_when_shares_are_held_by_orders(spark):

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from ebbtide.operators import portfolio as PF
 from ebbtide.operators import signals as S
 from ebbtide.operators.research import apply_long_only
 from tests.helpers import bars, by_key, closes_from_returns
@@ -63,23 +64,24 @@ def test_statistics_edge_cases(spark):
     st = S.strategy_stats(_returns_table(spark, [0.01] * 10)).collect()[0]
     assert st.win_rate == 1.0 and st.daily_sharpe == 0.0
     assert st.compound_return == pytest.approx(math.exp(0.1) - 1, rel=1e-12)
-    mixed = S.strategy_stats(_returns_table(spark, [0.01, -0.005] * 5)).collect()[0]
-    assert mixed.win_rate == 0.5
-    assert mixed.daily_sharpe == pytest.approx(0.316228, abs=1e-6)
+    mixed = S.strategy_stats(_returns_table(spark, [0.04, None, -0.02, 0.0, 0.02])).collect()[0]
+    # Mean 0.01; squared distances 9, 9, 1 and 1 times 1e-4 over 3 degrees of freedom.
+    assert (mixed.n_trades, mixed.win_rate) == (4, 0.5)
+    assert mixed.daily_sharpe == pytest.approx(0.01 / math.sqrt(20e-4 / 3), rel=1e-12)
     empty = S.strategy_stats(_returns_table(spark, [None, None])).collect()[0]
     assert (empty.n_trades, empty.win_rate, empty.compound_return, empty.daily_sharpe) == (0, 0.0, 0.0, 0.0)
 
 
 def test_bucket_means(spark):
-    rows = [("A", d, 0.5 * (-1 if dl == -1 else 1), dl, r) for d, (dl, r) in enumerate(
-        [(-1, 0.02), (-1, 0.03), (-1, 0.01), (1, -0.01), (1, -0.02), (1, -0.015)])]
+    rows = [("A", d, 0.1 * dl, dl, r) for d, (dl, r) in enumerate(
+        [(1, 0.25), (-1, -0.5), (1, -0.75), (-1, 1.0), (-1, 0.25)])]
     import datetime as dt
     df = spark.createDataFrame([(s, dt.date(2024, 1, 1) + dt.timedelta(days=d), lag, dl, r)
                                 for s, d, lag, dl, r in rows],
                                "symbol string, et_date date, log_return_lag_1 double, dir_lag_1 int, log_return double")
     full = by_key(S.split_buckets(df).filter("sample = 'full'"), "dir_lag_1")
-    assert full[-1]["mean_log_return"] == pytest.approx(0.02) and full[-1]["n_rows"] == 3
-    assert full[1]["mean_log_return"] == pytest.approx(-0.015) and full[1]["n_rows"] == 3
+    assert full[-1]["mean_log_return"] == pytest.approx(0.25) and full[-1]["n_rows"] == 3
+    assert full[1]["mean_log_return"] == pytest.approx(-0.25) and full[1]["n_rows"] == 2
     all_rows = S.split_buckets(df).collect()
     for direction in (-1, 1):
         parts = sum(r.n_rows for r in all_rows if r.dir_lag_1 == direction and r.sample != "full")
@@ -194,3 +196,22 @@ def test_walk_forward_gate_matches_brute_force(spark):
         wf, wr, of, orr = mean(train, -1), mean(train, 1), mean(test, -1), mean(test, 1)
         holds = None not in (wf, wr, of, orr) and wf > 0 and wr < 0 and of > 0 and orr < 0
         assert row.edge_holds == holds
+
+
+def test_turnover_costs_only_changed_signals(spark):
+    import datetime as dt
+    closes = [100.0, 102.0, 100.0, 98.0, 97.0, 99.0]
+    bars = spark.createDataFrame([("X", dt.date(2026, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate(closes)],
+                                 "symbol string, et_date date, close double")
+    weights = spark.createDataFrame([("a", "X", 0.5), ("b", "X", 1.0)], "account_id string, symbol string, weight double")
+    accounts = spark.createDataFrame([("a", False), ("b", True)], "account_id string, long_only boolean")
+    got = PF.signal_turnover(weights, S.trade_returns(bars), accounts).orderBy("account_id", "et_date").collect()
+    # Signals: up by default twice, down after the rise, then up after three falls.
+    assert [r.n_changed for r in got] == [0, 0, 1, 1, 0, 0] * 2
+    assert [r.cost for r in got[:6]] == pytest.approx([0, 0, 0.001, 0.001, 0, 0])
+    assert [r.cost for r in got[6:]] == pytest.approx([0, 0, 0.001, 0.001, 0, 0])
+    assert got[2].net_log_return == pytest.approx(math.log(1 + 0.5 * (102 / 100 - 1) - 0.001))
+    free = PF.signal_turnover(weights, S.trade_returns(bars), accounts, fee=0.0)
+    plain = PF.portfolio_returns(weights, S.trade_returns(bars), accounts)
+    both = free.join(plain, ["account_id", "et_date"]).collect()
+    assert len(both) == 12 and all(r.net_log_return == pytest.approx(r.portfolio_log_return) for r in both)

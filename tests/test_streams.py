@@ -130,7 +130,8 @@ def test_ticket_stream_keeps_the_earliest_attempt_across_batches(spark, scratch_
     # Made-up submission attempts: a retry acknowledged first, the earlier attempt arriving later.
     schema = SCHEMAS["order_acks"]
     late = [("a", "p-2026-06-30-X-open", None, "duplicate order", 422, dt.datetime(2026, 6, 30, 17, 40))]
-    early = [("a", "p-2026-06-30-X-open", "id-1", None, None, dt.datetime(2026, 6, 30, 17, 30)),
+    early = [("b", "p-2026-06-20-Z-open", "id-3", None, None, dt.datetime(2026, 6, 20, 17, 32)),  # ten days older
+             ("a", "p-2026-06-30-X-open", "id-1", None, None, dt.datetime(2026, 6, 30, 17, 30)),
              ("a", "p-2026-06-30-Y-open", "id-2", None, None, dt.datetime(2026, 6, 30, 17, 31))]
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{folder}/part0")
     q = ST.stream_tickets(stream_of(spark, folder, "order_acks"), f"{scratch_dir}/passed", f"{scratch_dir}/ck")
@@ -141,4 +142,5 @@ def test_ticket_stream_keeps_the_earliest_attempt_across_batches(spark, scratch_
     ST.await_all(q)
     got = {(r.client_order_id, r.id, r.acked_at.minute)
            for r in spark.read.parquet(f"{scratch_dir}/passed").collect()}
-    assert got == {("p-2026-06-30-X-open", "id-1", 30), ("p-2026-06-30-Y-open", "id-2", 31)}
+    assert got == {("p-2026-06-30-X-open", "id-1", 30), ("p-2026-06-30-Y-open", "id-2", 31),
+                   ("p-2026-06-20-Z-open", "id-3", 32)}

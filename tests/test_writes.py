@@ -102,3 +102,12 @@ def test_report_research_and_backtest_writers_are_rerun_safe(spark, sf001, scrat
                 assert len(snapshot[k]) == len(written[k]), k
     assert len(written["report/report"]) == accounts.account_report(spark, sf001).count()
     assert len(written["research/summary"]) == research.signal_research(spark, sf001).count()
+
+
+def test_older_versions_never_replace_newer_ones(spark, scratch_dir):
+    from ebbtide.sources.sinks import upsert_partitions
+    schema, table = "id string, month int, version int, note string", f"{scratch_dir}/versions"
+    for load in ([("a", 1, 5, "new"), ("b", 1, 1, "one")], [("a", 1, 3, "old"), ("b", 1, 1, "tie"), ("c", 2, None, "none")],
+                 [("c", 2, 0, "some")]):
+        upsert_partitions(spark.createDataFrame(load, schema), table, ["id"], "month", version=["version"])
+    assert {(r.id, r.note) for r in spark.read.parquet(table).collect()} == {("a", "new"), ("b", "tie"), ("c", "some")}
