@@ -73,14 +73,13 @@ def fit(rows: list, steps: int = 60, rounds: int = 3, seed: int = 7) -> Toxicity
     labels = np.array([row["label"] for row in rows], float)
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BITS), 0.0)
-    owner, bag, bucket, count = [], [], [], 0
+    owner, parts, sizes_of, count = [], [], [], 0  # n-grams stay in parts, to need little memory at once
     for rows_of, bags, buckets, passages in _passages([row["text"] for row in rows]):
         owner.append(rows_of)
-        bag.append((bags + count).astype(np.int32))
-        bucket.append(buckets)
+        parts.append((count, bags.astype(np.int32), buckets))
+        sizes_of.append(np.bincount(bags, minlength=passages))
         count += passages
-    owner, bag, bucket = np.concatenate(owner), np.concatenate(bag), np.concatenate(bucket)
-    size = np.maximum(np.bincount(bag, minlength=count), 1)
+    owner, size = np.concatenate(owner), np.maximum(np.concatenate(sizes_of), 1)
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (1 << BITS, DIMENSIONS))
     direction, bias = random.normal(0, 1, DIMENSIONS), np.zeros(1)
@@ -91,8 +90,9 @@ def fit(rows: list, steps: int = 60, rounds: int = 3, seed: int = 7) -> Toxicity
         keep = np.zeros(count, bool)
         keep[used] = True
         place = np.cumsum(keep) - 1
-        chosen = keep[bag]
-        bags, buckets = place[bag[chosen]], bucket[chosen]
+        chosen = [keep[first + bags] for first, bags, _ in parts]
+        bags = np.concatenate([place[first + bags[some]] for (first, bags, _), some in zip(parts, chosen, strict=True)])
+        buckets = np.concatenate([found[some] for (_, _, found), some in zip(parts, chosen, strict=True)])
         sizes, target = size[used], labels[owner[used]]
         for _ in range(steps if turn else steps // 2):
             evidence = embeddings @ direction
@@ -104,7 +104,8 @@ def fit(rows: list, steps: int = 60, rounds: int = 3, seed: int = 7) -> Toxicity
             adam(direction, turned, states[1], 0.05)
             adam(bias, np.array([error.sum()]), states[2], 0.05)
         evidence = embeddings @ direction
-        value = np.bincount(bag, weights=evidence[bucket], minlength=count) / size
+        value = np.concatenate([np.bincount(bags, weights=evidence[found], minlength=len(sizes))
+                                for (_, bags, found), sizes in zip(parts, sizes_of, strict=True)]) / size
         order = np.lexsort((-value, owner))
         rank = np.arange(count) - np.searchsorted(owner[order], owner[order])
         toxic = labels[owner[order]] == 1
@@ -119,7 +120,7 @@ def _balanced(labels: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, label: str = "toxic", rows_per_label: int = 2500,
-          chars_per_label: int = 5_000_000) -> ToxicityModel:
+          chars_per_label: int = 3_000_000) -> ToxicityModel:
     """Fit on a sample of docs (doc_id, text, label) bounded by rows and characters for each label."""
     return fit(labelled_texts(docs, label, rows_per_label, chars_per_label))
 
