@@ -120,7 +120,7 @@ def _balanced(labels: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, label: str = "toxic", rows_per_label: int = 2500,
-          chars_per_label: int = 3_000_000) -> ToxicityModel:
+          chars_per_label: int = 4_500_000) -> ToxicityModel:
     """Fit on a sample of docs (doc_id, text, label) bounded by rows and characters for each label."""
     return fit(labelled_texts(docs, label, rows_per_label, chars_per_label))
 
