@@ -219,9 +219,9 @@ fields AS (
            [strftime(created_at, '%Y-%m-%d %H:%M:%S'), strftime(submitted_at, '%Y-%m-%d %H:%M:%S'),
             strftime(filled_at, '%Y-%m-%d %H:%M:%S'), symbol, side, CAST(qty AS VARCHAR),
             CASE WHEN filled_qty <> 0 THEN CAST(filled_qty AS VARCHAR) END, time_in_force, type, status,
-            CASE WHEN limit_price IS NULL OR limit_price = 0 THEN NULL ELSE CAST(limit_price AS VARCHAR) END,
+            CASE WHEN limit_price IS NULL OR limit_price = 0 THEN NULL ELSE replace(CAST(limit_price AS VARCHAR) || ';', '.0;', ';').rtrim(';') END,
             CASE WHEN filled_avg_price IS NULL OR filled_avg_price = 0 THEN NULL
-                 ELSE CAST(filled_avg_price AS VARCHAR) END,
+                 ELSE replace(CAST(filled_avg_price AS VARCHAR) || ';', '.0;', ';').rtrim(';') END,
             client_order_id, id] AS f
     FROM configured
 )
