@@ -232,11 +232,18 @@ def _open_pairs(filed: DataFrame) -> DataFrame:
     near = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") < F.col("other.group"))
                      & close & ahead)
             .select(F.col("one.group").alias("g"), F.col("other.group").alias("h")).distinct())
-    first = filed.select("key", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("group").alias("g"))
-    second = filed.select("key", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("group").alias("h"))
+    # Documents of a group with equal size and filed shingles have equal counts with any other, so one stands for all of them.
+    alike = filed.groupBy("group", "n", "doc").agg(F.xxhash64(F.sort_array(F.collect_list("key"))).alias("prefix"))
+    stands = alike.groupBy("group", "n", "prefix").agg(F.min("doc").alias("one"))
+    members = alike.join(stands, ["group", "n", "prefix"]).select("doc", "one")
+    filed = filed.join(stands.select(F.col("one").alias("doc")), "doc")
+    first = filed.select("key", F.col("doc").alias("one_a"), F.col("n").alias("na"), F.col("group").alias("g"))
+    second = filed.select("key", F.col("doc").alias("one_b"), F.col("n").alias("nb"), F.col("group").alias("h"))
     needed = F.floor((4 * (F.col("na") + F.col("nb")) + 8) / 9) - F.greatest(_rest(F.col("na")), _rest(F.col("nb")))
-    return (first.join(near, "g").join(second, ["key", "h"]).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("keys"))
-            .where(F.col("keys") >= needed).select("a", "b"))
+    pairs = (first.join(near, "g").join(second, ["key", "h"]).groupBy("one_a", "one_b", "na", "nb")
+             .agg(F.count("*").alias("keys")).where(F.col("keys") >= needed))
+    a, b = (members.select(F.col("one").alias(f"one_{name}"), F.col("doc").alias(name)) for name in "ab")
+    return pairs.join(a, "one_a").join(b, "one_b").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
