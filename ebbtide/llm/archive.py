@@ -51,9 +51,10 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0, date: str =
     first = F.col("page_id").eqNullSafe(F.col("owner")) | (F.col("bytes") < min_bytes)
     headers = short.join(owners, "digest").withColumn("refers_to", F.when(~first, F.col("owner")))
     headers.select("page_id", "digest", _header(date).alias("header")).write.parquet(f"{folder}/headers")
-    held = owners.select(F.col("digest").alias("of"), "owner")
-    (kept.join(held, F.col("page_id").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("of")))
-     .select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads"))
+    # A digest has one owner, so repeats fall under the keys of the join and payloads are shuffled only once.
+    name = lambda page: F.coalesce(F.col(page).cast("string"), F.lit("")).alias("holder")
+    (kept.select(name("page_id"), "digest", "payload").join(owners.select(name("owner"), "digest"), ["holder", "digest"])
+     .dropDuplicates(["holder", "digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
