@@ -1,14 +1,12 @@
 """Mixing sources to target weights by subset sums over document lengths.
 
 Documents are counted by source and exact length. For each source, bounded-knapsack dynamic programming over
-these counts finds how many documents of each length meet the budget; a seeded order then says which.
+these counts finds how many documents of each length meet the budget; a seeded order then says which. Every document
+is taken once before any is taken twice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -41,36 +39,53 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
             .drop("unit"))
 
 
+def _spread(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """Take the same share of the items of all sizes, rare ones too: at most the budget, by less than the largest size below it.
+
+    Sizes descend. Rounding is carried on from size to size, so sizes with one item each get their share together.
+    """
+    ends = np.cumsum(counts) * max(budget, 0) // max(int(sizes @ counts), 1)
+    return np.diff(ends, prepend=0)
+
+
 def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many of the ``counts`` items of each size to take so that they add up to the budget, or just below."""
-    total = int(sizes @ counts)
-    if budget >= total:
+    """How many of the ``counts`` items of each size to take so that they add up to the budget, or just below.
+
+    All sizes give about the same share of their items.
+    """
+    if budget >= int(sizes @ counts):
         return counts.copy()
-    taken = (counts * (max(budget - EXACT, 0) / max(total, 1))).astype(np.int64)
-    left = budget - int(sizes @ taken)
     order = np.argsort(-sizes, kind="stable")
+    order = order[sizes[order] > 0]
+    taken = np.zeros_like(counts)
+    taken[order] = _spread(sizes[order], counts[order], budget - EXACT)
+    left = budget - int(sizes @ taken)
     for i in order:
         if left <= EXACT:
             break
-        more = min(int(counts[i] - taken[i]), left // int(sizes[i])) if sizes[i] else 0
+        more = min(int(counts[i] - taken[i]), -(-(left - EXACT) // int(sizes[i])), left // int(sizes[i]))
         taken[i] += more
         left -= more * int(sizes[i])
-    top = max(min(left, EXACT), 0)
+    top = min(left, EXACT)
+    # A sum is made of the first lots that reach it: those of an even share, then single items, small ones first.
+    free = counts - taken
+    even = np.zeros_like(counts)
+    even[order] = _spread(sizes[order], free[order], top)
+    lots = [lot for i in order for lot in _lots(i, int(even[i]))]
+    lots += sorted((lot for i in order[::-1] for lot in _lots(i, min(int(free[i] - even[i]), top // int(sizes[i])))),
+                   key=lambda lot: lot[1])
     made_by = np.full(top + 1, -1, np.int64)
     reached = np.zeros(top + 1, bool)
     reached[0] = True
-    lots: list[tuple[int, int]] = []
-    for i in order:
-        free, lot = int(counts[i] - taken[i]), 1
-        while free > 0 and sizes[i] and lot * sizes[i] <= top and not reached[top]:
-            lot = min(lot, free)
-            weight = lot * int(sizes[i])
-            if weight > top:
-                break
-            new = np.flatnonzero(reached[:-weight] & ~reached[weight:]) + weight
-            reached[new], made_by[new] = True, len(lots)
-            lots.append((i, lot))
-            free, lot = free - lot, lot * 2
+    high = 0
+    for number, (i, lot) in enumerate(lots):
+        if reached[top]:
+            break
+        weight = lot * int(sizes[i])
+        if weight <= top:
+            high = min(high + weight, top)
+            new = np.flatnonzero(reached[:high + 1 - weight] & ~reached[weight:high + 1]) + weight
+            reached[new], made_by[new] = True, number
     at = int(np.flatnonzero(reached)[-1])
     while at:
         i, lot = lots[made_by[at]]
@@ -79,14 +94,24 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
-def _planner(most: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Per source and size: copies that every document gets, and how many documents get one more."""
-    def plan(lengths: pd.DataFrame) -> pd.DataFrame:
-        lengths = lengths.sort_values("size", ignore_index=True)
-        sizes, docs = lengths["size"].to_numpy(np.int64), lengths["docs"].to_numpy(np.int64)
-        taken = np.where(sizes > 0, fit_counts(sizes, docs * most, round(lengths["target"].iloc[0])), 0)
-        return lengths.drop(columns="target").assign(copies=taken // docs, more=taken % docs)
-    return plan
+def _lots(item: int, count: int) -> list[tuple[int, int]]:
+    """Lots (item, number) of 1, 2, 4 and so on, and a rest, whose sums are all numbers up to count."""
+    lots, lot = [], 1
+    while count > 0:
+        lots.append((item, min(lot, count)))
+        count, lot = count - lot, lot * 2
+    return lots
+
+
+def _plan(lengths: pd.DataFrame) -> pd.DataFrame:
+    """For one source, per size: copies that every document gets, and how many documents get one more.
+
+    The copies of two documents with words differ by one at most.
+    """
+    sizes, docs = lengths["size"].to_numpy(np.int64), lengths["docs"].to_numpy(np.int64)
+    whole, rest = divmod(round(lengths["target"].iloc[0]), max(int(sizes @ docs), 1))
+    taken = np.where(sizes > 0, whole * docs + fit_counts(sizes, docs, rest), 0)
+    return lengths.drop(columns="target").assign(copies=taken // docs, more=taken % docs)
 
 
 def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int = 3) -> DataFrame:
@@ -103,7 +128,7 @@ def mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int
     goals = targets(weigh(sources), share, most).select(F.col("source").alias("of"), "source_size", "target")
     same = F.col("source").eqNullSafe(F.col("of"))
     plan = (lengths.join(goals.select("of", "target"), same).drop("of").groupBy("source")
-            .applyInPandas(_planner(math.ceil(most)), "source string, size long, docs long, copies int, more long"))
+            .applyInPandas(_plan, "source string, size long, docs long, copies int, more long"))
     # Large groups of equal length are ranked in parts, each with its share of the documents to choose.
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("docs") / CROWD))
     keys = ["source", "size"]

@@ -121,6 +121,25 @@ def test_knapsack_fills_every_reachable_budget():
     assert int(sizes @ taken) == 210_011 and (taken <= counts).all()
 
 
+def test_mixture_takes_every_document_before_a_second_copy(spark):
+    docs = spark.createDataFrame([(n, "word " * n, "a") for n in (6, 3, 1)], "doc_id long, text string, source string")
+    found = mixture.mix(docs, source_weights, share=1.2).collect()
+    assert {row["doc_id"]: row["copies"] for row in found} == {6: 1, 3: 1, 1: 2}
+
+
+@pytest.mark.parametrize("longest", [300, 3000])
+def test_mixture_takes_an_even_share_of_all_lengths(longest):
+    import numpy as np
+    sizes = np.arange(1, longest + 1)
+    counts = 1 + (sizes < 20) * 50
+    for share in (0.3, 0.6, 0.95):
+        budget = int(share * (sizes @ counts))
+        taken = mixture.fit_counts(sizes, counts, budget)
+        assert int(sizes @ taken) == budget and (taken <= counts).all()
+        for part in np.array_split(np.arange(longest), 5):
+            assert abs(taken[part].sum() / counts[part].sum() - share) < 0.1
+
+
 # All identifiers below are made up for these tests.
 PLAIN = [
     ("mail jo.b+x@mail.example.com now", ["email:5:28"]),
