@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 
 # A placeholder begins with OPEN and its type (a name, n number, u unit), holds the value, and ends with CLOSE.
 OPEN, CLOSE = "\x01", "\x02"
-NAME = r"[A-ZÀ-ÖØ-Þ](?<=[^.!?:|\s]\s.)[a-zß-öø-ÿ]+"  # a capitalised word that does not begin a sentence
+# Words that often begin a sentence and are no names.
+OPENERS = """A After All An And Are As At Before But By Can Did Do Does Each Find For From Give Given Has Have He Her His How I If In
+Is It Its Let My No Not Of On One Or Our She Should So Some That The Their Then There These They This Those To Was We Were What When
+Where Which While Who Whom Whose Why Will With Would You Your
+Aber Als Am Auf Aus Bei Das Dem Den Der Des Die Dies Diese Dieser Du Ein Eine Einem Einen Einer Er Es Für Hat Ich Ihr Ihre Im Ist
+Kann Man Mit Nach Sein Seine Sie Sind Und Von Wann Warum Was Welche Welcher Welches Wem Wen Wenn Wer Wie Wieso Wir Wo Zu Zum Zur
+Au Aux Avec Ce Ces Cette Combien Comment Dans De Du Elle Elles En Est Et Il Ils Je Le Les Mais Nous On Ou Où Par Pour Pourquoi Quand
+Que Quel Quelle Quelles Quels Qui Quoi Sa Si Son Sur Un Une Vous
+Al Como Cómo Con Cuando Cuándo Cuál Cuáles Cuánto Cuánta Cuántos Cuántas Del Donde Dónde El Ella Ellos Es Esta Este Esto La Las Lo
+Los Para Pero Por Qué Quién Se Sin Su Sus Una Unos Y""".split()
+# Any other capitalised word, wherever it stands: the same word is read alike in a benchmark and in a document.
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(sorted(set(OPENERS)))})(?!\p{{L}}))[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 BETWEEN = r"[\s.,;:!?\"'()\[\]{}<>|*#$%&]+"
 WINDOW = 5
 # Units of measure and money that may follow a number.

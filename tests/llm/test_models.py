@@ -94,6 +94,19 @@ def test_leaks_are_found_with_other_values_but_not_in_clean_texts(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def _leaks(spark, docs, items):
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(docs, items).collect()}
+
+
+def test_leaks_are_found_wherever_names_stand(spark):
+    apples = "Anna has 12 apples. Anna buys 5 more. Anna gives 3 to her sister. How many apples does Anna have?"
+    docs = [apples.replace("Anna", "Boris"), "1) What is the capital of France?", "Geography\nWhat is the capital of France?",
+            "Paris is the capital of France."]
+    assert _leaks(spark, docs, [apples, "What is the capital of France?"]) == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_archive_returns_every_record(spark, scratch_dir):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (0, "u", None), (3, "u", ""), (4, "u", "x" * 500_000),
             (5, "u\r\nX: y", "a\r\n\r\nb"), (5, "u", "a\r\n\r\nb"), (None, "u", "x" * 500_000)]
