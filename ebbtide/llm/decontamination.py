@@ -43,18 +43,27 @@ def template(texts: DataFrame, key: str) -> DataFrame:
     return plain.select(key, F.when(F.col("text").rlike("[0-9]"), units).otherwise(F.col("text")).alias("text"))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, words, place, window): for every five words of a text's template, their hash without the placeholders' values.
+def _windows(texts: DataFrame, key: str, least: int = WINDOW) -> DataFrame:
+    """(key, words, place, exact, alike): for every five words of a text, their hash, and that without the placeholders' values.
 
-    ``words`` has all words of the text, with the values.
+    ``words`` has all words of the text's template, with the values. A shorter text is one window. With a smaller ``least``,
+    windows at the end of a text have fewer words too.
     """
     types = F.regexp_replace("text", f"{OPEN}(.)[^{CLOSE}]*{CLOSE}", f"{OPEN}$1")
-    rows = template(texts, key).select(key, F.split("text", " ").alias("words"),
-                                       F.when(F.contains("text", F.lit(OPEN)), F.split(types, " ")).alias("types"))
-    rows = rows.select(key, "words", F.coalesce("types", "words").alias("types"), F.size("words").alias("size"))
-    places = F.sequence(F.lit(0), F.col("size") - WINDOW)
-    rows = rows.select(key, "words", "types", F.explode(F.when(F.col("size") >= WINDOW, places)).alias("place"))
-    return rows.select(key, "words", "place", F.xxhash64(*(F.get("types", F.col("place") + i) for i in range(WINDOW))).alias("window"))
+    plain = F.regexp_replace("text", f"{OPEN}.|{CLOSE}", "")
+    marked = F.contains("text", F.lit(OPEN))
+    rows = template(texts, key).where("text != ''").select(
+        key, F.split("text", " ").alias("words"), F.when(marked, F.split(plain, " ")).alias("plain"),
+        F.when(marked, F.split(types, " ")).alias("types"))
+    rows = rows.select(key, "words", F.coalesce("plain", "words").alias("plain"), "types")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - least, F.lit(0)))).alias("place"))
+    return rows.select(key, "words", "place", _hash("plain").alias("exact"), F.when(F.col("types").isNotNull(), _hash("types")).alias("alike"),
+                       "plain")
+
+
+def _hash(words: str, count: int = WINDOW) -> Column:
+    """The hash of up to ``count`` words from the place on; what is beyond the end does not change it."""
+    return F.xxhash64(*(F.get(words, F.col("place") + i) for i in range(count)))
 
 
 def _window_words() -> Column:
@@ -66,30 +75,51 @@ def _slots(words: str) -> Column:
     return F.regexp_extract_all(words, F.lit(f"{OPEN}.([^{CLOSE}]*){CLOSE}"), 1)
 
 
+def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """One row for each different window of an item: item_id, exact, alike, item_words, varies and length.
+
+    ``varies`` tells whether the window may have other values: it has five words and at most two placeholders.
+    """
+    items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id")
+    items = items.select("item_id", "exact", "alike", _window_words().alias("item_words"), F.size("words").alias("length"))
+    items = items.groupBy("item_id", "exact").agg(F.min(F.struct("item_words", "alike", "length")).alias("first"))
+    varies = (F.col("first.length") >= WINDOW) & (F.size(_slots("first.item_words")) <= 2)
+    return items.select("item_id", "exact", "first.*", varies.alias("varies"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """One row per leak: doc_id, item_id, coverage, exact_coverage and changed_slots.
 
-    docs has doc_id and text, benchmark item_id and text. ``coverage`` is the least share of an item's different windows
-    that a document must hold; exact_coverage counts only those with the item's own values. A leak with other values must
-    replace each value in one way. Windows of more than two placeholders say too little and do not count. Texts of fewer
-    than five words, null texts and null ids are in no leak.
+    docs has doc_id and text, benchmark item_id and text. An item of fewer than five words is one window. ``coverage`` is
+    the least share of an item's different windows that a document must hold, either word by word (exact_coverage) or, among
+    those of at most two placeholders, also with other values: with more, a window says too little. A leak with other
+    values must replace each value in one way. Texts without words, null texts and null ids are in no leak.
     """
-    items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").withColumn("words", _window_words())
-    items = items.where(F.size(_slots("words")) <= 2).groupBy("item_id", "window").agg(F.min("words").alias("item_words"))
-    small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    known = items.join(sizes, "item_id")
-    found = (_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id")
-             .join(F.broadcast(known) if small else known, "window").withColumn("words", _window_words()))
+    items = _benchmark_windows(benchmark)
+    keys = F.array("exact", F.when(F.col("varies") & (F.col("alike") != F.col("exact")), F.col("alike")))
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("varies").alias("varying"))
+    known = (items.join(sizes, "item_id").select("*", F.explode(keys).alias("window")).where("window is not null")
+             .select("item_id", F.col("exact").alias("item_window"), "item_words", "varies", "windows", "varying", "window"))
+    lengths = [row["length"] for row in items.where(F.col("length") < WINDOW).select("length").distinct().collect()]
+    small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    held = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", min([WINDOW, *lengths]))
+    keys = F.array("exact", F.when(F.col("alike") != F.col("exact"), F.col("alike")),
+                   *(F.when(F.size("words") >= F.col("place") + n, _hash("plain", n)) for n in lengths))
+    held = held.select("doc_id", "words", "place", F.explode(F.array_distinct(keys) if lengths else keys).alias("window"))
+    found = (held.where("window is not null").join(F.broadcast(known) if small else known, "window")
+             .withColumn("words", _window_words()).withColumn("same", F.col("window") == F.col("item_window")))
     # A window that a document repeats counts once, with the item's own values if any occurrence has them.
-    held = (found.groupBy("doc_id", "item_id", "window")
-            .agg(F.max("windows").alias("windows"), F.max(F.col("words") == F.col("item_words")).alias("same"),
-                 F.min("words").alias("words"), F.max("item_words").alias("item_words")))
+    held = (found.groupBy("doc_id", "item_id", "item_window")
+            .agg(F.max("windows").alias("windows"), F.max("varying").alias("varying"), F.max("varies").alias("varies"),
+                 F.max("same").alias("same"), F.min("words").alias("words"), F.max("item_words").alias("item_words")))
     pairs = F.when(~F.col("same"), F.arrays_zip(_slots("item_words").alias("a"), _slots("words").alias("b")))
+    varying = F.nullif(F.max("varying"), F.lit(0))
     totals = held.groupBy("doc_id", "item_id").agg(
-        (F.count("*") / F.max("windows")).alias("coverage"),
+        F.coalesce(F.count_if("varies") / varying, F.lit(0.0)).alias("alike"),
+        F.coalesce(F.count_if(F.col("varies") & F.col("same")) / varying, F.lit(0.0)).alias("alike_same"),
         (F.count_if("same") / F.max("windows")).alias("exact_coverage"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("changes"))
     one_way = F.size("changes") == F.size(F.array_distinct(F.transform("changes", lambda pair: pair["a"])))
-    return (totals.where((F.col("coverage") >= coverage) & (one_way | (F.col("exact_coverage") >= coverage)))
-            .select("doc_id", "item_id", "coverage", "exact_coverage", F.size("changes").cast("long").alias("changed_slots")))
+    leaks = ((F.greatest("exact_coverage", "alike_same") >= coverage) | (F.col("alike") >= coverage) & one_way)
+    return totals.where(leaks).select("doc_id", "item_id", F.greatest("alike", "exact_coverage").alias("coverage"), "exact_coverage",
+                                      F.size("changes").cast("long").alias("changed_slots"))

@@ -107,6 +107,12 @@ def test_leaks_are_found_wherever_names_stand(spark):
     assert _leaks(spark, docs, [apples, "What is the capital of France?"]) == {(0, 0), (1, 1), (2, 1)}
 
 
+def test_short_items_and_lists_of_values_are_found_word_by_word(spark):
+    items = ["Sort 17, 4, 23, 9, 12, 8", "Why is that?", "Name Anna, Boris, Clara, David and Emil"]
+    docs = ["Task: sort 17, 4, 23, 9, 12, 8 now", "but why is that", "why is this", "Sort 1, 2, 3, 4, 5, 6", "Why", "So: " + items[2]]
+    assert _leaks(spark, docs, items) == {(0, 0), (1, 1), (5, 2)}
+
+
 def test_archive_returns_every_record(spark, scratch_dir):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (0, "u", None), (3, "u", ""), (4, "u", "x" * 500_000),
             (5, "u\r\nX: y", "a\r\n\r\nb"), (5, "u", "a\r\n\r\nb"), (None, "u", "x" * 500_000)]
