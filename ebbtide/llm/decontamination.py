@@ -23,7 +23,8 @@ Que Quel Quelle Quelles Quels Qui Quoi Sa Si Son Sur Un Une Vous
 Al Como Cómo Con Cuando Cuándo Cuál Cuáles Cuánto Cuánta Cuántos Cuántas Del Donde Dónde El Ella Ellos Es Esta Este Esto La Las Lo
 Los Para Pero Por Qué Quién Se Sin Su Sus Una Unos Y""".split()
 # Any other capitalised word, wherever it stands: the same word is read alike in a benchmark and in a document.
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(sorted(set(OPENERS)))})(?!\p{{L}}))[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
+NAME = (r"[A-ZÀ-ÖØ-Þ](?<![\p{L}\p{N}].)[a-zß-öø-ÿ]++"
+        rf"(?<!(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(set(OPENERS)))})(?!\p{{L}}))")
 BETWEEN = r"[\s.,;:!?\"'()\[\]{}<>|*#$%&]+"
 WINDOW = 5
 # Units of measure and money that may follow a number.
@@ -52,7 +53,7 @@ def _windows(texts: DataFrame, key: str, least: int = WINDOW) -> DataFrame:
     types = F.regexp_replace("text", f"{OPEN}(.)[^{CLOSE}]*{CLOSE}", f"{OPEN}$1")
     plain = F.regexp_replace("text", f"{OPEN}.|{CLOSE}", "")
     marked = F.contains("text", F.lit(OPEN))
-    rows = template(texts, key).where("text != ''").select(
+    rows = template(texts, key).select(
         key, F.split("text", " ").alias("words"), F.when(marked, F.split(plain, " ")).alias("plain"),
         F.when(marked, F.split(types, " ")).alias("types"))
     rows = rows.select(key, "words", F.coalesce("plain", "words").alias("plain"), "types")
@@ -76,30 +77,43 @@ def _slots(words: str) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """One row for each different window of an item: item_id, exact, alike, item_words, varies and length.
+    """One row for each different window of an item: item_id, exact, item_words, alike, length, its first place, and varies.
 
     ``varies`` tells whether the window may have other values: it has five words and at most two placeholders.
     """
     items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id")
-    items = items.select("item_id", "exact", "alike", _window_words().alias("item_words"), F.size("words").alias("length"))
-    items = items.groupBy("item_id", "exact").agg(F.min(F.struct("item_words", "alike", "length")).alias("first"))
+    items = items.select("item_id", "exact", "alike", _window_words().alias("item_words"), F.size("words").alias("length"),
+                         F.col("place").alias("item_place"))
+    items = items.where("item_words != ''").groupBy("item_id", "exact").agg(F.min(F.struct("item_place", "item_words", "alike", "length")).alias("first"))
     varies = (F.col("first.length") >= WINDOW) & (F.size(_slots("first.item_words")) <= 2)
     return items.select("item_id", "exact", "first.*", varies.alias("varies"))
 
 
+def _copies(start: Column, length: Column) -> Column:
+    """The groups of matches that are looked at together, by where in the document the item would start.
+
+    One has exactly this start, two have starts up to half an item apart (for copies with words added or left out), and one has all
+    matches of the document.
+    """
+    near = F.greatest(F.floor(length / 2), F.lit(1))
+    group = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+    return F.array(group(0, F.lit(0)), group(1, start), group(2, F.floor(start / near)), group(3, F.floor(start / near + 0.5)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """One row per leak: doc_id, item_id, coverage, exact_coverage and changed_slots.
 
     docs has doc_id and text, benchmark item_id and text. An item of fewer than five words is one window. ``coverage`` is
     the least share of an item's different windows that a document must hold, either word by word (exact_coverage) or, among
     those of at most two placeholders, also with other values: with more, a window says too little. A leak with other
-    values must replace each value in one way. Texts without words, null texts and null ids are in no leak.
+    values must replace each value in one way; another copy in the same document may replace it in another. Texts without words, null texts and null ids are in no leak.
     """
     items = _benchmark_windows(benchmark)
     keys = F.array("exact", F.when(F.col("varies") & (F.col("alike") != F.col("exact")), F.col("alike")))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("varies").alias("varying"))
     known = (items.join(sizes, "item_id").select("*", F.explode(keys).alias("window")).where("window is not null")
-             .select("item_id", F.col("exact").alias("item_window"), "item_words", "varies", "windows", "varying", "window"))
+             .select("item_id", F.col("exact").alias("item_window"), "item_words", "item_place", "length", "varies", "windows",
+                     "varying", "window"))
     lengths = [row["length"] for row in items.where(F.col("length") < WINDOW).select("length").distinct().collect()]
     small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     held = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", min([WINDOW, *lengths]))
@@ -107,19 +121,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
                    *(F.when(F.size("words") >= F.col("place") + n, _hash("plain", n)) for n in lengths))
     held = held.select("doc_id", "words", "place", F.explode(F.array_distinct(keys) if lengths else keys).alias("window"))
     found = (held.where("window is not null").join(F.broadcast(known) if small else known, "window")
-             .withColumn("words", _window_words()).withColumn("same", F.col("window") == F.col("item_window")))
-    # A window that a document repeats counts once, with the item's own values if any occurrence has them.
-    held = (found.groupBy("doc_id", "item_id", "item_window")
+             .withColumn("words", _window_words()).withColumn("same", F.col("window") == F.col("item_window"))
+             .withColumn("copy", F.explode(_copies(F.col("place") - F.col("item_place"), F.col("length")))))
+    # A window that a copy repeats counts once, with the item's own values if any occurrence has them.
+    held = (found.groupBy("doc_id", "item_id", "copy", "item_window")
             .agg(F.max("windows").alias("windows"), F.max("varying").alias("varying"), F.max("varies").alias("varies"),
                  F.max("same").alias("same"), F.min("words").alias("words"), F.max("item_words").alias("item_words")))
     pairs = F.when(~F.col("same"), F.arrays_zip(_slots("item_words").alias("a"), _slots("words").alias("b")))
     varying = F.nullif(F.max("varying"), F.lit(0))
-    totals = held.groupBy("doc_id", "item_id").agg(
+    totals = held.groupBy("doc_id", "item_id", "copy").agg(
         F.coalesce(F.count_if("varies") / varying, F.lit(0.0)).alias("alike"),
         F.coalesce(F.count_if(F.col("varies") & F.col("same")) / varying, F.lit(0.0)).alias("alike_same"),
         (F.count_if("same") / F.max("windows")).alias("exact_coverage"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("changes"))
     one_way = F.size("changes") == F.size(F.array_distinct(F.transform("changes", lambda pair: pair["a"])))
     leaks = ((F.greatest("exact_coverage", "alike_same") >= coverage) | (F.col("alike") >= coverage) & one_way)
-    return totals.where(leaks).select("doc_id", "item_id", F.greatest("alike", "exact_coverage").alias("coverage"), "exact_coverage",
-                                      F.size("changes").cast("long").alias("changed_slots"))
+    best = F.max(F.struct("exact_coverage", F.greatest("alike", "exact_coverage").alias("coverage"),
+                          (-F.size("changes")).cast("long").alias("unchanged"))).alias("best")
+    return (totals.where(leaks).groupBy("doc_id", "item_id").agg(best)
+            .select("doc_id", "item_id", "best.coverage", "best.exact_coverage", (-F.col("best.unchanged")).alias("changed_slots")))

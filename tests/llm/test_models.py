@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,16 @@ def test_short_items_and_lists_of_values_are_found_word_by_word(spark):
     assert _leaks(spark, docs, items) == {(0, 0), (1, 1), (5, 2)}
 
 
+def test_each_changed_copy_in_a_document_is_judged_alone(spark):
+    item = "A farmer named Anna has 12 sheep and buys 5 more sheep. After that Anna sells 3 sheep. How many sheep are left? " \
+           "Explain your answer in one short sentence."
+    change = lambda *values: re.sub("Anna|[0-9]+", lambda m: dict(zip(("Anna", "12", "5", "3"), values))[m[0]], item)
+    sheets = [change("Boris", "40", "9", "7"), change("Clara", "30", "8", "2"), change("Emil", "21", "6", "4")]
+    longer = [sheet.replace("sells", "gladly sells") for sheet in sheets]
+    mixed = change("Boris", "40", "9", "7").replace("that Boris", "that Clara")
+    assert _leaks(spark, [" ".join(sheets), "\n".join(["Tasks:", *longer]), mixed], [item]) == {(0, 0), (1, 0)}
+
+
 def test_archive_returns_every_record(spark, scratch_dir):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (0, "u", None), (3, "u", ""), (4, "u", "x" * 500_000),
             (5, "u\r\nX: y", "a\r\n\r\nb"), (5, "u", "a\r\n\r\nb"), (None, "u", "x" * 500_000)]
