@@ -35,6 +35,7 @@ _DOT = r"\s{0,3}[(\[{<]\s{0,3}(?:dot|\.)\s{0,3}[)\]}>]\s{0,3}|\s{1,3}dot\s{1,3}"
 SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s-]{{1,3}}(?:{_DIGIT}|[0-9]+)\b){{3}}", re.I)
 REWRITE = re.compile(rf"(?P<at>\s{{0,3}}[(\[{{<]\s{{0,3}}(?:at|@)\s{{0,3}}[)\]}}>]\s{{0,3}}"
                      rf"|(?<=\w)\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}(?:{_DOT})))|(?P<dot>{_DOT})", re.I)
+BRACKETED = re.compile(r"[(\[{<]\s{0,3}\.")
 NUMBERS = re.compile(rf"(?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT}|[0-9]+)\b))|\b(?P<digit>{_DIGIT})\b", re.I)
 
 
@@ -103,7 +104,9 @@ class Rewriting:
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the rewritten text shows, at their source positions, apart from plain ones."""
     letters = text if text.isascii() else _plain_letters(text)
-    dotted = REWRITE.search(letters) if "@" in letters or "at" in letters.lower() else None
+    lower = letters.lower()
+    possible = "@" in letters or "at" in lower or "dot" in lower or BRACKETED.search(letters)
+    dotted = REWRITE.search(letters) if possible else None
     spelled = SPELLED.search(letters)
     if letters == text and not dotted and not spelled:
         return []

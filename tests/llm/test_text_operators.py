@@ -156,6 +156,8 @@ DISGUISED = [
     ("write jo at example dot com today", ["email:6:27"]),
     ("write jо@ехample.com today", ["email:6:20"]),  # with Cyrillic letters
     ("ring plus one four five six 555 two one eight six", ["phone:5:49"]),
+    ("Server 10 dot 0 dot 0 dot 5", ["ip:7:27"]),
+    ("10[.]0[.]0[.]5", ["ip:0:14"]),
     ("we met at noon and one two more came", []),
     ("available at www.example.com and at home", []),
 ]
