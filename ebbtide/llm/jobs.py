@@ -7,6 +7,7 @@ says otherwise.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import (
     archive,
+    collocations,
     decontamination,
     fingerprints,
     language,
     lines,
     mixture,
     near_duplicates,
+    packing,
     pii,
     quality,
+    resampling,
     toxicity,
 )
 from ebbtide.llm.sampling import fold
+from ebbtide.llm.tables import saved
 from ebbtide.session import run_folder
 
 GOOD_FROM = 0.3
@@ -154,3 +159,27 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = fingerprints.with_next_text(_table(spark, data_dir, "documents"), parts)
     return pairs.select("doc_id", F.pandas_udf(_edited, EDITED)("text", "next_text").alias("found")).select("doc_id", "found.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Where each piece of every document's tokens lies in training sequences of equal length.
+
+    ``tokenizer`` is a tokenizer file, by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.tokenize(_table(spark, data_dir, "documents"), path, capacity)
+    pieces = saved(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"),
+                   run_folder(spark, "packing"), "pieces")
+    placed = packing.place(pieces, capacity, [F.col(c) for c in ("doc_id", "start", "length", "ids_crc32")])
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words look like those of the benchmark, and the tenth drawn by it."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+                               run_folder(spark, "resampling"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), run_folder(spark, "collocations"))
