@@ -18,9 +18,9 @@ from ebbtide.llm.ngram_counts import Filter, together
 from ebbtide.llm.tables import saved
 from ebbtide.operators.sequence import running_over_ranges, sorted_ranges
 
-BLOCK = 1 << 20  # words in a block; a part of a text adds less than that, so a block has fewer than 2**21 different ones
+BLOCK = 1 << 19  # words in a block; a part of a text adds no more, so a block has fewer than 2**21 different ones
 PART = 1 << 20  # bytes of a text read at a time
-RANGE_SIZE = 1 << 20  # n-grams in a range of filters, about
+RANGE_SIZE = 1 << 19  # n-grams in a range of filters, about
 
 BREAK = b"\xff"  # never part of UTF-8 text
 # Bytes of UTF-8 text with A-Z in lower case, a space for a tab and a break for each of .,;:!? and the line ends.
@@ -129,13 +129,13 @@ def _merge(least: int):
         return pa.RecordBatch.from_arrays([pa.array(column) for column in (*done.words(), done.counts)], ["a", "b", "c", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held, size, limit = None, [], 0, 4 * RANGE_SIZE
+        at, held, size, limit = None, [], 0, 2 * RANGE_SIZE
         for rows in batches:
             for number, *packed in zip(*rows.columns, strict=True):
                 if number.as_py() != at:
                     if held:
                         yield batch(together(held))
-                    at, held, size, limit = number.as_py(), [], 0, 4 * RANGE_SIZE
+                    at, held, size, limit = number.as_py(), [], 0, 2 * RANGE_SIZE
                 held.append(Filter.unpacked(*(part.as_py() for part in packed)))
                 size += len(held[-1].counts)
                 if size > limit:
