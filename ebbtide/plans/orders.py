@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.operators import marked as M
 from ebbtide.operators import orders as O
 from ebbtide.operators.bars import CLOSE, bar_ingest
 from ebbtide.plans.bars import CLEAN_BARS_CTE
@@ -67,6 +68,13 @@ def moc_fill_vs_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.moc_fill_vs_close(O.order_history(t.broker_orders, O.FILL_FIELDS), bar_ingest(t.raw_bars, CLOSE))
 
 
+def marked_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and open session: profit realised by fills and still open at the latest closes."""
+    t = Tables(spark, data_dir)
+    history = O.order_history(t.broker_orders, M.MARKED_FIELDS)
+    return M.marked_pnl(history, bar_ingest(t.raw_bars, CLOSE), t.market_calendar)
+
+
 def strategy_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strategy order: session, symbol and action from its client id, and its fill outcome."""
     t = Tables(spark, data_dir)

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.operators import discovery as D
 from ebbtide.operators import research as R
 from ebbtide.operators import signals as S
 from ebbtide.operators.bars import CLOSE, bar_ingest
 from ebbtide.plans.bars import CLEAN_BARS_CTE
+from ebbtide.session import run_folder
 from ebbtide.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -71,6 +73,11 @@ def walk_forward_gate(spark: SparkSession, data_dir: str, folds: int = 5) -> Dat
     return S.walk_forward_gate(_returns(spark, data_dir), folds)
 
 
+def edge_discovery(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Per tested symbol: is its mean trade return positive beyond what chance gives among so many symbols?"""
+    return D.edge_discovery(_returns(spark, data_dir), f"{run_folder(spark, 'edge_discovery')}/tests", alpha)
+
+
 def signal_research(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, lookback_years: int = 5,
                     split: float = 0.75, periods: int = 252, long_only: bool = False) -> DataFrame:
     """Per symbol: the reversal gate and strategy statistics over the lookback window."""

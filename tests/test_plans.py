@@ -22,12 +22,12 @@ BATCH_JOBS = [
     bars.bar_ingest, bars.bar_quality, bars.bar_coverage, bars.last_two_closed_bars, bars.closed_bar_signals,
     research.trade_returns, research.split_buckets, research.edge_gate, research.strategy_stats,
     research.equity_curve, research.net_of_fee_stats, research.momentum_diagnosis, research.rolling_edge_monitor,
-    research.regression_signal, research.universe_edge_screen, research.walk_forward_gate,
+    research.regression_signal, research.universe_edge_screen, research.walk_forward_gate, research.edge_discovery,
     accounts.resolve_weights, accounts.validate_weights, accounts.portfolio_returns, accounts.portfolio_backtest,
     accounts.daily_equity, accounts.account_report, accounts.drawdown_series, accounts.symbol_breakdown,
     accounts.report_display, accounts.snapshot_capture,
     orders.order_history, orders.order_history_export, orders.recent_orders, orders.open_orders,
-    orders.position_ledger, orders.position_reconciliation, orders.moc_fill_vs_close, orders.strategy_order_outcomes,
+    orders.position_ledger, orders.position_reconciliation, orders.moc_fill_vs_close, orders.marked_pnl, orders.strategy_order_outcomes,
     rebalance.run_gate, rebalance.rebalance_plan, rebalance.new_tickets, rebalance.orphan_orders,
     rebalance.decision_digest, rebalance.daily_rebalance, stages.weighted_returns, stages.time_split,
 ]
