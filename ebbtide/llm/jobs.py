@@ -41,15 +41,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, label: str, *columns: str) -> DataFrame:
-    return docs.select("doc_id", "text", *columns).join(labels.select("doc_id", label), "doc_id")
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a document is of good quality, from its text and length; a fifth of the labels is held out."""
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
-    known = _labelled(docs, _table(spark, data_dir, "labels"), "quality", "n_chars")
-    model = quality.train(known.where(~held_out), numbers=["n_chars"])
+    model = quality.train(docs.where(~held_out), _table(spark, data_dir, "labels"), numbers=["n_chars"])
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          quality.quality_score(model, numbers=["n_chars"]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
@@ -57,8 +52,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """Trained on two thirds of the labelled documents."""
-    known = _labelled(docs, _table(spark, data_dir, "labels"), "toxic")
-    return toxicity.train(known.where(fold("doc_id", 3) != 1))
+    return toxicity.train(docs.where(fold("doc_id", 3) != 1), _table(spark, data_dir, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

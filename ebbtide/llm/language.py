@@ -79,7 +79,7 @@ def fit(rows: list, epochs: int = 6, batch: int = 64, rate: float = 20.0, accura
         seed: int = 11) -> LanguageModel:
     """Train on rows with text and label; without any row, every text stays undetermined.
 
-    Every fifth row calibrates. ``accuracy`` is the share of right answers wanted among accepted ones.
+    Every fifth row of each language calibrates. ``accuracy`` is the share of right answers wanted among accepted ones.
     """
     languages = sorted({row["label"] for row in rows})
     if not languages:
@@ -93,7 +93,8 @@ def fit(rows: list, epochs: int = 6, batch: int = 64, rate: float = 20.0, accura
         buckets = np.concatenate([ngrams(piece, SIZES, BITS)[0] for piece in pieces([row["text"].lower()])])
         kept, counts = np.unique(buckets, return_counts=True)
         bags.append((kept, counts / max(counts.sum(), 1)))
-    checked = np.arange(len(rows)) % 5 == 4
+    of_language = np.argsort(np.argsort(target, kind="stable")) - np.searchsorted(np.sort(target), target)
+    checked = of_language % 5 == 4
     learned = np.flatnonzero(~checked)
     for epoch in range(epochs):
         for chosen in np.array_split(random.permutation(learned), -(-len(learned) // batch)):

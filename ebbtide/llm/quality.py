@@ -145,10 +145,10 @@ def fit(rows: list, numbers: list[str] = (), epochs: int = 12, batch: int = 128,
     return model
 
 
-def train(docs: DataFrame, label: str = "quality", numbers: list[str] = (), rows_per_label: int = 1500,
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", numbers: list[str] = (), rows_per_label: int = 1500,
           chars_per_label: int = 4_000_000) -> QualityModel:
-    """Fit on a sample of docs (doc_id, text, label, numbers) bounded by rows and characters for each label."""
-    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label, numbers), numbers)
+    """Fit on a sample of docs (doc_id, text, numbers) bounded by rows and characters for each label of labels (doc_id, label)."""
+    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label, numbers, labels), numbers)
 
 
 def quality_score(model: QualityModel, text: str = "text", numbers: list[str] = ()) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from zlib import crc32
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,28 +15,47 @@ def fold(key: Column | str, folds: int) -> Column:
     return F.crc32((F.col(key) if isinstance(key, str) else key).cast("string")) % folds
 
 
-def labelled_texts(docs: DataFrame, label: str, rows_per_label: int, chars_per_label: int,
-                   numbers: list[str] = ()) -> list:
+def labelled_texts(docs: DataFrame, label: str, rows_per_label: int, chars_per_label: int, numbers: list[str] = (),
+                   labels: DataFrame | None = None) -> list:
     """Rows (text, label, *numbers) of at most ``rows_per_label`` documents a label, in a stable order.
 
-    docs has doc_id, text and the label column. Documents come in the order of a hash of their id,
-    while their lengths add up to at most ``chars_per_label``; longer ones than a twentieth of
-    that are left out. Rows without a text, an id or a label are not used. Texts come whole.
+    docs has doc_id and text, and the label too unless ``labels`` gives it by doc_id. Documents come in the order of a hash
+    of their id while their texts add up to at most ``chars_per_label`` characters; texts longer than a twentieth of that come
+    last. A label always gets one text, if need be its shortest. Repeated ids count once. Rows without a text, an
+    id or a label are not used. Only lengths are shuffled, and only the chosen texts are read on the driver, whole.
     """
-    length = F.length("text")
-    usable = docs.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()
-                        & length.between(1, chars_per_label // 20))
-    order = Window.partitionBy("label").orderBy("order", "doc_id")
-    chosen = (usable.select("doc_id", F.col(label).alias("label"), length.alias("size"),
-                            F.xxhash64(F.lit(17), "doc_id").alias("order"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_label)
-              .withColumn("chars", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .where(F.col("chars") <= chars_per_label)
-              .groupBy("doc_id").agg(F.min("rank").alias("rank")))
-    rows = (usable.join(F.broadcast(chosen), "doc_id")
-            .select("text", F.col(label).alias("label"), *(F.col(n).cast("double") for n in numbers), "rank", "doc_id")
-            .collect())
-    return sorted(rows, key=lambda row: (row["rank"], str(row["label"]), row["doc_id"], row["text"]))
+    sized = docs.where(F.col("doc_id").isNotNull() & (F.length("text") > 0)).withColumn("size", F.length("text"))
+    order = F.xxhash64(F.lit(17), "doc_id").alias("order")
+    if labels is None:
+        known = sized.select("doc_id", "size", order, F.col(label).alias("label"))
+    else:
+        known = sized.select("doc_id", "size", order).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+    known = known.where(F.col("label").isNotNull())
+    # Three times the rows wanted have a hash below the limit of their label, so only these are compared.
+    counts = known.groupBy("label").agg(F.approx_count_distinct("doc_id", 0.02)).collect()
+    if not counts:
+        return []
+    limits = [(name, int(min(3 * rows_per_label / max(count, 1), 1.0) * (2**64 - 2**12)) - 2**63) for name, count in counts]
+    kind = known.schema["label"].dataType.simpleString()
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, f"label {kind}, limit long"))
+    found = (known.join(limits, "label").where(F.col("order") <= F.col("limit"))
+             .groupBy("label", "order", "doc_id").agg(F.min("size").alias("size")).collect())
+
+    chosen, rows, chars = {}, Counter(), Counter()
+    for name, _, key, size in sorted(found, key=lambda row: (row["size"] > chars_per_label // 20, row["order"], row["doc_id"])):
+        if rows[name] < rows_per_label and chars[name] + size <= chars_per_label:
+            chosen.setdefault((key, size), []).append(name)
+            rows[name] += 1
+            chars[name] += size
+    for name in {row["label"] for row in found} - set(rows):
+        shortest = min((row["size"], row["order"], row["doc_id"]) for row in found if row["label"] == name)
+        chosen.setdefault((shortest[2], shortest[0]), []).append(name)
+    keys = docs.sparkSession.createDataFrame(list(chosen), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size int")
+    texts = (sized.select("doc_id", "size", "text", *(F.col(n).cast("double") for n in numbers))
+             .join(F.broadcast(keys), ["doc_id", "size"])
+             .groupBy("doc_id", "size").agg(F.min(F.struct("text", *numbers)).alias("row")).collect())
+    texts.sort(key=lambda row: (crc32(str(row["doc_id"]).encode()), row["doc_id"]))
+    return [{**row["row"].asDict(), "label": name} for row in texts for name in chosen[row["doc_id"], row["size"]]]
 
 
 def adam(values: np.ndarray, gradient: np.ndarray, state: dict, rate: float) -> None:

@@ -76,7 +76,7 @@ def fit(rows: list, steps: int = 60, rounds: int = 3, seed: int = 7) -> Toxicity
     owner, parts, sizes_of, count = [], [], [], 0  # n-grams stay in parts, to need little memory at once
     for rows_of, bags, buckets, passages in _passages([row["text"] for row in rows]):
         owner.append(rows_of)
-        parts.append((count, bags.astype(np.int32), buckets))
+        parts.append((count, bags.astype(np.min_scalar_type(passages)), buckets))
         sizes_of.append(np.bincount(bags, minlength=passages))
         count += passages
     owner, size = np.concatenate(owner), np.maximum(np.concatenate(sizes_of), 1)
@@ -84,14 +84,14 @@ def fit(rows: list, steps: int = 60, rounds: int = 3, seed: int = 7) -> Toxicity
     embeddings = random.normal(0, 0.1, (1 << BITS, DIMENSIONS))
     direction, bias = random.normal(0, 1, DIMENSIONS), np.zeros(1)
     states: list[dict] = [{}, {}, {}]
-    used = np.flatnonzero(random.random(count) < 16 / np.bincount(owner)[owner])
+    used = np.flatnonzero(random.random(count) < 8 / np.bincount(owner)[owner])
     weights = _balanced(labels[owner[used]])
     for turn in range(rounds + 1):
         keep = np.zeros(count, bool)
         keep[used] = True
-        place = np.cumsum(keep) - 1
-        chosen = [keep[first + bags] for first, bags, _ in parts]
-        bags = np.concatenate([place[first + bags[some]] for (first, bags, _), some in zip(parts, chosen, strict=True)])
+        place = np.cumsum(keep, dtype=np.int32) - 1
+        chosen = [keep[first:][bags] for first, bags, _ in parts]
+        bags = np.concatenate([place[first:][bags[some]] for (first, bags, _), some in zip(parts, chosen, strict=True)])
         buckets = np.concatenate([found[some] for (_, _, found), some in zip(parts, chosen, strict=True)])
         sizes, target = size[used], labels[owner[used]]
         for _ in range(steps if turn else steps // 2):
@@ -119,10 +119,10 @@ def _balanced(labels: np.ndarray) -> np.ndarray:
     return np.where(labels == 1, 0.5 / toxic, 0.5 / max(len(labels) - toxic, 1))
 
 
-def train(docs: DataFrame, label: str = "toxic", rows_per_label: int = 2500,
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_label: int = 2500,
           chars_per_label: int = 4_500_000) -> ToxicityModel:
-    """Fit on a sample of docs (doc_id, text, label) bounded by rows and characters for each label."""
-    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label))
+    """Fit on a sample of docs (doc_id, text) bounded by rows and characters for each label of labels (doc_id, label)."""
+    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label, labels=labels))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
