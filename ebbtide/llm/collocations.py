@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.ngram_counts import Filter, together
+from ebbtide.llm.ngram_counts import Filter, from_planes, planes, together
 from ebbtide.llm.tables import saved
 from ebbtide.operators.sequence import running_over_ranges, sorted_ranges
 
@@ -64,7 +64,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def row() -> pa.RecordBatch:
         ids = np.concatenate(found)
         counts = np.bincount(ids[skip:], minlength=len(entries) + 1)[1:]
-        columns = [[block], [skip], [ids.astype("<i4").tobytes()], [[lang for lang, _ in entries]],
+        columns = [[block], [skip], [planes(ids.astype(np.int32))], [[lang for lang, _ in entries]],
                    [[word for _, word in entries]], [counts]]
         kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -95,10 +95,11 @@ def _count(ranges: int, longest: int):
     """Count the n-grams of each block into one filter for each range of quotients."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for skip, numbers, places, ids in zip(*(batch[name] for name in ("skip", "numbers", "places", "ids")), strict=True):
-                skip, numbers = skip.as_py(), np.frombuffer(numbers.as_py(), "<i4")
+            for skip, numbers, known in zip(*(batch[name] for name in ("skip", "numbers", "known")), strict=True):
+                skip, numbers = skip.as_py(), from_planes(numbers.as_py(), np.int32)
+                known = known.values.to_numpy(zero_copy_only=False)
                 own = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
-                own[places.values.to_numpy(zero_copy_only=False)] = ids.values.to_numpy(zero_copy_only=False)
+                own[known & 0x1FFFFF] = known >> 21
                 numbers = np.where(own[numbers] > 0, numbers, 0).astype(np.uint64)
                 filters = []
                 for words in range(2, longest + 1):
@@ -172,16 +173,16 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, longest: int = 3
         F.col("col.counts").alias("n"))
     sizes = entries.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    order = [F.col("lang"), F.col("word")]
+    # Frequent words get small numbers, which take little room in the filters.
+    order = [F.col("n").desc(), F.col("lang"), F.col("word")]
     vocabulary = saved(running_over_ranges(sorted_ranges(frequent, order, f"{folder}/frequent"), order,
                                            F.lit(1).cast("long"), "id").drop("_range"), folder, "vocabulary")
 
-    places = (entries.drop("n").join(vocabulary.select("lang", "word", "id"), ["lang", "word"])
-              .groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-              .select("block", "known.place", "known.id").toDF("block", "places", "ids"))
+    known = (entries.drop("n").join(vocabulary.select("lang", "word", "id"), ["lang", "word"])
+             .groupBy("block").agg(F.collect_list(F.shiftleft("id", 21) + F.col("place")).alias("known")))
     words = vocabulary.agg(F.sum("n")).first()[0] or 0
     ranges = 1 + (longest - 1) * words // RANGE_SIZE
-    filters = (blocks.select("block", "skip", "numbers").join(places, "block")
+    filters = (blocks.select("block", "skip", "numbers").join(known, "block")
                .mapInArrow(_count(ranges, longest), FILTERS))
     counted = filters.repartition("range").sortWithinPartitions("range").mapInArrow(_merge(least), NGRAMS)
     ngrams = saved(counted, folder, "ngrams")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.codes import pieces
-from ebbtide.llm.sampling import labelled_texts
+from ebbtide.llm.sampling import fitted, labelled_texts
 from ebbtide.llm.subwords import ngrams
 
 SIZES = (2, 3)
@@ -133,7 +133,7 @@ def _calibrated(model: LanguageModel, rows: list, target: np.ndarray, accuracy:
 def train(docs: DataFrame, label: str = "lang", rows_per_label: int = 1500,
           chars_per_label: int = 3_000_000) -> LanguageModel:
     """Fit on a sample of docs (doc_id, text, label) bounded by rows and characters for each language."""
-    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label))
+    return fitted(labelled_texts(docs, label, rows_per_label, chars_per_label), fit)
 
 
 def identify(model: LanguageModel, text: str = "text") -> Column:

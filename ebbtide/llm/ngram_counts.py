@@ -21,12 +21,12 @@ def spread(remainder: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(32)).astype(np.uint32)
 
 
-def _planes(values: np.ndarray) -> bytes:
+def planes(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones and so on: mostly zeros, which compress."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def _from_planes(data: bytes, dtype: type) -> np.ndarray:
+def from_planes(data: bytes, dtype: type) -> np.ndarray:
     size = np.dtype(dtype).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(dtype).ravel()
 
@@ -76,12 +76,12 @@ class Filter:
     def packed(self) -> tuple[bytes, bytes, bytes]:
         """As bytes: the steps between quotients, the remainders and the counts."""
         steps = np.diff(self.quotients, prepend=np.uint32(0)).astype(np.uint32)
-        return _planes(steps), _planes(self.remainders), _planes(self.counts)
+        return planes(steps), planes(self.remainders), planes(self.counts)
 
     @classmethod
     def unpacked(cls, steps: bytes, remainders: bytes, counts: bytes) -> Filter:
-        return cls(np.cumsum(_from_planes(steps, np.uint32), dtype=np.uint32), _from_planes(remainders, np.uint64),
-                   _from_planes(counts, np.int64))
+        return cls(np.cumsum(from_planes(steps, np.uint32), dtype=np.uint32), from_planes(remainders, np.uint64),
+                   from_planes(counts, np.int64))
 
 
 def together(filters: list[Filter]) -> Filter:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.codes import pieces, word_hashes, words
-from ebbtide.llm.sampling import adam, labelled_texts
+from ebbtide.llm.sampling import adam, fitted, labelled_texts
 
 BITS = 16
 FACTORS = 4
@@ -148,7 +148,8 @@ def fit(rows: list, numbers: list[str] = (), epochs: int = 12, batch: int = 128,
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", numbers: list[str] = (), rows_per_label: int = 1500,
           chars_per_label: int = 4_000_000) -> QualityModel:
     """Fit on a sample of docs (doc_id, text, numbers) bounded by rows and characters for each label of labels (doc_id, label)."""
-    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label, numbers, labels), numbers)
+    sample = labelled_texts(docs, label, rows_per_label, chars_per_label, numbers, labels)
+    return fitted(sample, lambda rows: fit(rows, numbers))
 
 
 def quality_score(model: QualityModel, text: str = "text", numbers: list[str] = ()) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.codes import pieces, words
-from ebbtide.llm.sampling import adam, labelled_texts
+from ebbtide.llm.sampling import adam, fitted, labelled_texts
 from ebbtide.llm.subwords import ngrams
 
 SIZES = (3, 4, 5)
@@ -122,7 +122,7 @@ def _balanced(labels: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_label: int = 2500,
           chars_per_label: int = 4_500_000) -> ToxicityModel:
     """Fit on a sample of docs (doc_id, text) bounded by rows and characters for each label of labels (doc_id, label)."""
-    return fit(labelled_texts(docs, label, rows_per_label, chars_per_label, labels=labels))
+    return fitted(labelled_texts(docs, label, rows_per_label, chars_per_label, labels=labels), fit)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
