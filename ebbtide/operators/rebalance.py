@@ -82,12 +82,14 @@ def rebalance_inputs(resolved_weights: DataFrame, accounts: DataFrame, assets: D
     """Eligibility, signal, holding and target size per configured (account, symbol).
 
     Status is the first match of ``no_allocation`` (weight <= 0),
-    ``not_tradable``, ``error`` (no asset row, no account or equity, too few
-    closed bars, or a last bar without a close, which leaves no size) and ``ready``. Inputs of rows that are not ready are NULL, so
-    one bad symbol never stops the others. Adds ``equity``, ``order_prefix``
+    ``not_tradable``, ``error`` (no asset row, no account, no number as equity,
+    too few closed bars, or a last bar without a close, which leaves no size)
+    and ``ready``. Inputs of rows that are not ready are NULL, so one bad
+    symbol never stops the others. Adds ``equity``, ``order_prefix``
     and ``error_kind`` (``unexpected`` for an error row) for later steps.
     """
-    acct = accounts.select("account_id", "equity", "long_only", "order_prefix", F.lit(True).alias("_acct"))
+    equity = F.when(~F.isnan("equity"), F.col("equity")).alias("equity")
+    acct = accounts.select("account_id", equity, "long_only", "order_prefix", F.lit(True).alias("_acct"))
     flags = assets.select("symbol", "tradable", "shortable", "easy_to_borrow", F.lit(True).alias("_asset"))
     bars = closed_bars.select("symbol", "signal", "prev_close", F.col("status").alias("_bars"))
     rows = (resolved_weights.select("account_id", "symbol", "weight")
@@ -226,6 +228,15 @@ def order_tickets(plan: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def ids_of_day(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rows whose client order id is one of ``as_of``'s tickets, whatever the account's prefix.
+
+    A day's run needs no other ids, and this filter reaches the scan, so joins
+    with all orders or responses ever received shuffle one day of them.
+    """
+    return rows.filter(F.col("client_order_id").contains(f"-{as_of.isoformat()}-"))
+
+
 def new_tickets(tickets: DataFrame, broker_orders: DataFrame, order_acks: DataFrame) -> DataFrame:
     """Ungated tickets whose client id the account never used, so a retried run never sends twice."""
     used = (broker_orders.select("account_id", "client_order_id")
@@ -286,12 +297,20 @@ def decision_digest(plan: DataFrame) -> DataFrame:
     )
 
 
+# Kinds of broker response, from harmless to worst: of responses at the same time the worst counts.
+RESPONSE_KINDS = ["ok", "duplicate", "unexpected", "submission_failed"]
+
+DECISIONS = ("array<struct<symbol:string,weight:double,transition:string,signal:int,"
+             "current_qty:bigint,target_qty:bigint,delta:bigint,error_kind:string>>")
+
+
 def daily_rebalance(gate: DataFrame, accounts: DataFrame, resolved_weights: DataFrame, plan: DataFrame,
                     tickets: DataFrame, acks: DataFrame, fresh_tickets: DataFrame, as_of: dt.date) -> DataFrame:
     """The run record per account that ran on ``as_of``: equity, weights, decisions and failures.
 
     A decision's ``error_kind`` is ``insufficient_qty`` for a gated ticket,
-    else its latest broker response kind when not ``ok``, else ``unexpected``
+    else its latest broker response kind when not ``ok`` (the worst of those
+    at the same time, see ``RESPONSE_KINDS``), else ``unexpected``
     for a symbol whose inputs failed. ``marker_written`` is true when the run
     was real and nothing failed.
     """
@@ -299,8 +318,9 @@ def daily_rebalance(gate: DataFrame, accounts: DataFrame, resolved_weights: Data
            .groupBy("account_id")
            .agg(F.min_by(F.struct("ts", "dry_run"), F.struct("ts", F.col("dry_run").cast("int"))).alias("r"))
            .select("account_id", F.col("r.ts").alias("et_run_time"), F.col("r.dry_run").alias("dry_run")))
+    severity = F.array_position(F.array(*map(F.lit, RESPONSE_KINDS)), F.col("kind"))
     latest_ack = (acks.groupBy("account_id", "client_order_id")
-                  .agg(F.max_by("kind", F.struct("acked_at", (F.col("kind") != "ok").cast("int"))).alias("ack_kind")))
+                  .agg(F.max_by("kind", F.struct("acked_at", severity)).alias("ack_kind")))
     ticket_state = (tickets.select("account_id", "symbol", "client_order_id", "gated")
                     .join(latest_ack, ["account_id", "client_order_id"], "left"))
     error_kind = (F.when(F.col("gated"), F.lit("insufficient_qty"))
@@ -323,9 +343,7 @@ def daily_rebalance(gate: DataFrame, accounts: DataFrame, resolved_weights: Data
             .join(n_new, "account_id", "left")
             .select("account_id", F.lit(as_of).alias("et_run_date"), "et_run_time", "dry_run", "account_equity",
                     "weights",
-                    F.coalesce("decisions", F.array().cast(
-                        "array<struct<symbol:string,weight:double,transition:string,signal:int,"
-                        "current_qty:bigint,target_qty:bigint,delta:bigint,error_kind:string>>")).alias("decisions"),
+                    F.coalesce("decisions", F.array().cast(DECISIONS)).alias("decisions"),
                     F.coalesce("n_tickets", F.lit(0)).cast("long").alias("n_tickets"),
                     any_failure.alias("any_failure"),
                     (~F.col("dry_run") & ~any_failure).alias("marker_written")))

@@ -15,6 +15,7 @@ from ebbtide.plans.accounts import RESOLVED_WEIGHTS_CTE
 from ebbtide.plans.bars import LAST_TWO_CLOSED_BARS_SQL
 from ebbtide.plans.orders import ORDER_HISTORY_CTE
 from ebbtide.session import checkpoint_root
+from ebbtide.sources.sinks import append_new, write_run_records
 from ebbtide.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -74,7 +75,7 @@ def order_tickets(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 def new_tickets(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Today's ungated tickets whose client id the account has not used before."""
     t = Tables(spark, data_dir)
-    return RB.new_tickets(_tickets(t, as_of), t.broker_orders, t.order_acks)
+    return RB.new_tickets(_tickets(t, as_of), RB.ids_of_day(t.broker_orders, as_of), RB.ids_of_day(t.order_acks, as_of))
 
 
 def orphan_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -108,10 +109,11 @@ class DailyRun:
         self.inputs = _inputs(t, as_of)
         self.plan = RB.rebalance_plan(self.inputs)
         self.tickets = RB.order_tickets(self.plan, as_of)
-        self.new_tickets = RB.new_tickets(self.tickets, t.broker_orders, t.order_acks)
+        acks = RB.ids_of_day(t.order_acks, as_of)
+        self.new_tickets = RB.new_tickets(self.tickets, RB.ids_of_day(t.broker_orders, as_of), acks)
         self.orphans = RB.orphan_orders(O.open_order_history(t.broker_orders), self.inputs, t.accounts, as_of)
         self.record = RB.daily_rebalance(self.gate, t.accounts, self.weights, self.plan, self.tickets,
-                                         RB.classify_errors(t.order_acks), self.new_tickets, as_of)
+                                         RB.classify_errors(acks), self.new_tickets, as_of)
 
 
 def daily_rebalance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -119,7 +121,6 @@ def daily_rebalance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return DailyRun(spark, data_dir, as_of).record
 
 
-
 def run_daily_rebalance(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Run the day's rebalance and store its outputs under ``out_dir``; returns the run records.
 
@@ -129,10 +130,6 @@ def run_daily_rebalance(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     run was real and nothing failed. A rerun on the same date sends no ticket
     twice and writes no second record.
     """
-    from pyspark.sql import functions as F
-
-    from ebbtide.sources.sinks import append_new, write_run_records
-
     run = DailyRun(spark, data_dir, as_of)
     day = F.lit(as_of).alias("et_run_date")
     root = out_dir.rstrip("/")
@@ -213,13 +210,14 @@ raw_inputs AS (
     SELECT w.account_id, w.symbol, w.weight,
            CASE WHEN w.weight <= 0 THEN 'no_allocation'
                 WHEN s.tradable = false THEN 'not_tradable'
-                WHEN s.symbol IS NULL OR a.account_id IS NULL OR a.equity IS NULL OR coalesce(c.status, '') <> 'ok'
+                WHEN s.symbol IS NULL OR a.account_id IS NULL OR a.equity IS NULL
+                     OR CAST(a.equity AS VARCHAR) = 'nan' OR coalesce(c.status, '') <> 'ok'
                      OR c.prev_close IS NULL
                     THEN 'error'
                 ELSE 'ready' END AS status,
            c.signal, c.prev_close, coalesce(p.current_qty, 0) AS current_qty,
            coalesce(p.qty_available, 0) AS qty_available,
-           CAST(CASE WHEN a.equity * 0.95 * w.weight / c.prev_close IS NOT NULL
+           CAST(CASE WHEN a.equity * 0.95 * w.weight / c.prev_close IS NOT NULL AND CAST(a.equity AS VARCHAR) <> 'nan'
                      THEN greatest(floor(a.equity * 0.95 * w.weight / c.prev_close), 0) END AS BIGINT)
                AS target_abs_qty,
            s.shortable AND s.easy_to_borrow AND NOT coalesce(a.long_only, false) AS shortable,

@@ -26,6 +26,7 @@ from ebbtide.plans import orders as plan_orders
 from ebbtide.plans import rebalance as plan_rebalance
 from ebbtide.plans import research as plan_research
 from ebbtide.session import run_folder
+from ebbtide.sources.sinks import read_run_records
 from ebbtide.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -291,9 +292,6 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_run_log(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Run the day's rebalance into a new output folder and return the stored run records."""
     out = run_folder(spark, "daily-run")
-    plan_rebalance.run_daily_rebalance(spark, data_dir, out, as_of)
-    from ebbtide.sources.sinks import table_exists_json
-    if not table_exists_json(spark, f"{out}/runs"):
-        return plan_rebalance.daily_rebalance(spark, data_dir, as_of).filter(F.lit(False))
-    return spark.read.json(f"{out}/runs")
+    record = plan_rebalance.run_daily_rebalance(spark, data_dir, out, as_of)
+    return read_run_records(spark, f"{out}/runs", record.schema)
 

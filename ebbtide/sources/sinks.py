@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ebbtide.session import checkpoint_root, run_folder
@@ -126,6 +127,26 @@ def write_csv_lines(lines: DataFrame, path: str, partition_cols: Sequence[str] =
      .partitionBy(*partition_cols).text(path))
 
 
+# Run records keep microseconds; JSON times are cut to milliseconds otherwise.
+_RECORD_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_run_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored run records with the columns of ``schema``, or none where none were stored.
+
+    The declared types keep a record's columns the same whatever it holds: the
+    weights are a map, not a field for each symbol, and an error kind that no
+    stored decision has is still there. Nothing is read to find the types.
+    """
+    try:
+        return (spark.read.schema(schema).option("timestampFormat", _RECORD_TIME).json(path)
+                .select(*schema.fieldNames()))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_run_records(records: DataFrame, path: str) -> int:
     """Store one JSON run record per (account, run date) when the run was real and nothing failed.
 
@@ -133,20 +154,11 @@ def write_run_records(records: DataFrame, path: str) -> int:
     so a retried run adds nothing. Returns the number of records written.
     """
     spark = records.sparkSession
-    todo = records.filter(F.col("marker_written"))
-    if table_exists_json(spark, path):
-        done = spark.read.json(path).select("account_id", F.col("et_run_date").cast("date").alias("et_run_date"))
-        todo = todo.join(done, ["account_id", "et_run_date"], "left_anti")
+    done = read_run_records(spark, path, records.schema).select("account_id", "et_run_date")
     checkpoint_root(spark)
-    todo = todo.checkpoint(eager=True)
+    todo = (records.filter(F.col("marker_written")).join(done, ["account_id", "et_run_date"], "left_anti")
+            .checkpoint(eager=True))
     n = todo.count()
     if n:
-        todo.write.mode("append").partitionBy("et_run_date").json(path)
+        (todo.write.mode("append").option("timestampFormat", _RECORD_TIME).partitionBy("et_run_date").json(path))
     return n
-
-
-def table_exists_json(spark: SparkSession, path: str) -> bool:
-    try:
-        return bool(spark.read.json(path).columns)
-    except AnalysisException:
-        return False

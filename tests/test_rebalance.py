@@ -221,3 +221,35 @@ def test_classify_errors(spark):
     got = {r.client_order_id: (r.kind, r.retry_needed) for r in RB.classify_errors(acks).collect()}
     assert got == {"c1": ("ok", False), "c2": ("duplicate", False), "c3": ("duplicate", False),
                    "c4": ("submission_failed", True), "c5": ("unexpected", True)}
+
+
+@pytest.mark.parametrize("kinds, counts", [
+    (("ok", "duplicate"), "duplicate"), (("duplicate", "unexpected", "ok"), "unexpected"),
+    (("unexpected", "submission_failed", "duplicate"), "submission_failed"), (("ok", "ok"), None),
+])
+def test_of_responses_at_one_time_the_worst_counts(spark, kinds, counts):
+    day, now = dt.date(2026, 4, 28), dt.datetime(2026, 4, 28, 19, 0)
+    gate = spark.createDataFrame([("a", now, False, day, "run")],
+                                 "account_id string, ts timestamp, dry_run boolean, et_date date, outcome string")
+    accounts = spark.createDataFrame([("a", 100.0)], "account_id string, equity double")
+    weights = spark.createDataFrame([("a", "X", 1.0)], "account_id string, symbol string, weight double")
+    plan = spark.createDataFrame(
+        [("a", "X", 1.0, "open", 1, 0, 5, 5, None)],
+        "account_id string, symbol string, weight double, transition string, signal int, current_qty long, "
+        "target_qty long, delta long, error_kind string")
+    tickets = spark.createDataFrame([("a", "X", "p-2026-04-28-X-open", False)],
+                                    "account_id string, symbol string, client_order_id string, gated boolean")
+    for order in (kinds, kinds[::-1]):
+        acks = spark.createDataFrame(
+            [("a", "p-2026-04-28-X-open", now - dt.timedelta(minutes=1), "submission_failed")]
+            + [("a", "p-2026-04-28-X-open", now, kind) for kind in order],
+            "account_id string, client_order_id string, acked_at timestamp, kind string").coalesce(1)
+        (record,) = RB.daily_rebalance(gate, accounts, weights, plan, tickets, acks, tickets, day).collect()
+        assert record.decisions[0].error_kind == counts
+        assert record.marker_written == (counts in (None, "duplicate"))
+
+
+def test_only_ids_of_the_day_are_compared(spark):
+    ids = [("p-2026-04-28-X-open",), ("p-2026-04-27-X-open",), (None,), ("2026-04-28",), ("q-r-2026-04-28-Y-scale",)]
+    found = RB.ids_of_day(spark.createDataFrame(ids, "client_order_id string"), dt.date(2026, 4, 28))
+    assert {row[0] for row in found.collect()} == {"p-2026-04-28-X-open", "q-r-2026-04-28-Y-scale"}

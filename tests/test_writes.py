@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ebbtide.plans import accounts, bars, orders, rebalance
+from ebbtide.sources.sinks import read_run_records
 from tests.compare import assert_same_rows
 
 
@@ -50,7 +51,11 @@ def test_daily_rebalance_rerun(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{out}/tickets").count() == tickets
     assert spark.read.json(f"{out}/runs").count() == runs
     record = rebalance.daily_rebalance(spark, sf001)
-    assert runs == record.filter("marker_written").count()
+    stored = read_run_records(spark, f"{out}/runs", record.schema)
+    assert_same_rows(rows(stored), rows(record.filter("marker_written")), "run records")
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in record.schema]
+    none = read_run_records(spark, f"{scratch_dir}/nothing", record.schema)
+    assert none.count() == 0 and none.schema == record.schema
 
 
 def test_snapshot_append_once(spark, sf001, scratch_dir):
