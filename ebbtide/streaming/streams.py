@@ -5,10 +5,9 @@ Each stream equals its batch twin once all input is processed:
 * clean bars, order history and daily equity reuse the batch aggregations on a
   streaming DataFrame (state in the checkpoint, update mode) and upsert each
   micro-batch's changed keys into a date-partitioned table;
-* signals keep each symbol's best bar per date as state and re-emit only the
-  pairs a new version changes;
-* tickets let each (account, client id) through once and forget it a day
-  after it was seen, using an event-time watermark;
+* signals keep each symbol's best bar per date as state, read only the days
+  around a new version and re-emit only the pairs it changes;
+* tickets let each (account, client id) through once, however late it comes;
 * the snapshot log appends only entries it does not hold yet.
 
 Progress lives in the checkpoint folder given to each job, so a stopped job
@@ -22,8 +21,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ebbtide.functions.columns import market_date, positive_or_null
 from ebbtide.operators import bars as B
@@ -32,7 +29,7 @@ from ebbtide.operators import performance as P
 from ebbtide.sources.sinks import append_new, upsert_partitions
 from ebbtide.sources.tables import SCHEMAS
 from ebbtide.streaming import state_functions
-from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, signal_updates
+from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, SignalState
 
 # Ship the state functions by value, so Python workers need no copy of this package.
 cloudpickle.register_pickle_by_value(state_functions)
@@ -150,26 +147,34 @@ def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, available_n
 # Stable buckets of the passed-ticket table; a key never changes bucket.
 TICKET_BUCKETS = 64
 
-_SIGNAL_STATE = StructType([StructField("bars", StringType())])
+# Keyed state in several parts needs this store. A query keeps the store it started with.
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_signals(raw_bars: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Emit each symbol's next contrarian signal as bars arrive, revising rows a later version changes.
 
-    The per-symbol state is one entry per session date (bounded by the
-    symbol's history); the signal table is upserted by (symbol, prev_date).
+    The state holds each symbol's bars in blocks of days, in RocksDB; a new
+    version reads and writes the blocks around it, not the history. The signal
+    table is upserted by (symbol, prev_date).
     """
-    versions = raw_bars.select("symbol", market_date("ts").alias("et_date"),
+    versions = raw_bars.select("symbol", F.unix_date(market_date("ts")).alias("day"),
                                F.unix_micros("ts").alias("ts_us"), "seq",
                                positive_or_null("close").alias("close"))
-    updates = versions.groupBy("symbol").applyInPandasWithState(
-        signal_updates, SIGNAL_SCHEMA, _SIGNAL_STATE, "update", GroupStateTimeout.NoTimeout)
+    updates = versions.groupBy("symbol").transformWithStateInPandas(SignalState(), SIGNAL_SCHEMA, "update", "None")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch.withColumn("prev_month", F.trunc("prev_date", "month")), table,
                           ["symbol", "prev_date"], "prev_month", _stage(checkpoint, batch_id))
 
-    return _start(updates, "signals", checkpoint, "update", sink, available_now)
+    conf = raw_bars.sparkSession.conf
+    before = conf.get(_STORE)
+    conf.set(_STORE, _ROCKSDB)
+    try:
+        return _start(updates, "signals", checkpoint, "update", sink, available_now)
+    finally:
+        conf.set(_STORE, before)
 
 
 def await_all(query: StreamingQuery) -> None:
