@@ -1,18 +1,17 @@
-"""Per-key state of the streaming jobs, run in Python workers.
+"""Per-key state functions of the streaming jobs, run in Python workers.
 
-This module imports only the standard library, pandas and PySpark, so it can be
-shipped to workers by value.
+This module imports only the standard library, pandas and PySpark types, so it
+can be shipped to workers by value.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 SIGNAL_SCHEMA = StructType([
@@ -22,69 +21,36 @@ SIGNAL_SCHEMA = StructType([
     StructField("signal", IntegerType()),
 ])
 
-# A symbol's bars are kept in blocks of this many days, so a new version reads its own block and the
-# two next to it, however long the history. Each block read or written is one call to the state store.
-BLOCK_DAYS = 32
 
+def signal_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a symbol's new bar versions into its state and emit the signal rows they change.
 
-class SignalState(StatefulProcessor):
-    """Merges a symbol's new bar versions into its state and emits the signal rows they change.
-
-    The state maps a block of days to each day's best (ts, seq, close); a
-    version wins when its (ts, seq) is greater. The rows whose bar, or whose
-    previous bar, changed are emitted again. A close that is missing is NaN.
+    State maps each session date to its best (ts, seq, close); a version wins
+    when its (ts, seq) is greater. The rows whose bar, or whose previous bar,
+    changed are emitted again.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._blocks = handle.getValueState("blocks", "numbers array<int>")
-        self._bars = handle.getMapState(
-            "bars", "block int", "days array<int>, times array<bigint>, seqs array<bigint>, closes array<double>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        stored = set(self._blocks.get()[0]) if self._blocks.exists() else set()
-        blocks: dict[int, dict[int, tuple]] = {}
-
-        def bars_of(block: int) -> dict[int, tuple]:
-            if block not in blocks:
-                found = zip(*self._bars.getValue((block,))) if block in stored else ()
-                blocks[block] = {day: version for day, *version in found}
-            return blocks[block]
-
-        changed = set()
-        for pdf in rows:
-            versions = (pdf[name].tolist() for name in ("day", "ts_us", "seq", "close"))
-            for day, ts, seq, close in zip(*versions):
-                bars = bars_of(day // BLOCK_DAYS)
-                if day not in bars or (ts, seq) > tuple(bars[day][:2]):
-                    bars[day] = (ts, seq, math.nan if close is None else close)
-                    changed.add(day)
-        if not changed:
-            return
-        touched = {day // BLOCK_DAYS for day in changed}
-        for block in touched:
-            columns = zip(*((day, *version) for day, version in blocks[block].items()))
-            self._bars.updateValue((block,), tuple(map(list, columns)))
-        order = sorted(stored | touched)
-        if not touched <= stored:
-            self._blocks.update((order,))
-
-        pairs = set()
-        for at, block in enumerate(order):
-            if block in touched:
-                days = [max(bars_of(before)) for before in order[max(at - 1, 0):at]] + sorted(bars_of(block))
-                days += [min(bars_of(after)) for after in order[at + 1:at + 2]]
-                pairs.update(pair for pair in pairwise(days) if not changed.isdisjoint(pair))
-        if pairs:
-            yield pd.DataFrame([self._signal(key[0], *((day, bars_of(day // BLOCK_DAYS)[day][2]) for day in pair))
-                                for pair in sorted(pairs)], columns=SIGNAL_SCHEMA.fieldNames())
-
-    @staticmethod
-    def _signal(symbol: str, before: tuple[int, float], last: tuple[int, float]) -> tuple:
-        (first_day, first), (day, close) = before, last
-        change = math.log(close / first) if first > 0 and close > 0 else math.nan
-        epoch = dt.date(1970, 1, 1)
-        return (symbol, epoch + dt.timedelta(day), epoch + dt.timedelta(first_day), first, close, change,
-                -1 if change > 0 else 1)
-
-    def close(self) -> None:
-        """Nothing is held open."""
+    (symbol,) = key
+    bars: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
+    changed: set[str] = set()
+    for pdf in pdfs:
+        for day, ts, seq, close in zip(pdf["et_date"], pdf["ts_us"], pdf["seq"], pdf["close"]):
+            d = day.isoformat()
+            c = None if close is None or (isinstance(close, float) and math.isnan(close)) else float(close)
+            best = bars.get(d)
+            if best is None or (int(ts), int(seq)) > (best[0], best[1]):
+                bars[d] = [int(ts), int(seq), c]
+                changed.add(d)
+    state.update((json.dumps(bars),))
+    if not changed:
+        return
+    days = sorted(bars)
+    out = []
+    for i in range(1, len(days)):
+        prev_prev, prev = days[i - 1], days[i]
+        if prev in changed or prev_prev in changed:
+            c0, c1 = bars[prev_prev][2], bars[prev][2]
+            lr = math.log(c1 / c0) if c0 is not None and c1 is not None and c0 > 0 and c1 > 0 else None
+            out.append((symbol, pd.Timestamp(prev).date(), pd.Timestamp(prev_prev).date(), c0, c1, lr,
+                        -1 if lr is not None and lr > 0 else 1))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in SIGNAL_SCHEMA.fields])

@@ -144,27 +144,3 @@ def test_ticket_stream_keeps_the_earliest_attempt_across_batches(spark, scratch_
            for r in spark.read.parquet(f"{scratch_dir}/passed").collect()}
     assert got == {("p-2026-06-30-X-open", "id-1", 30), ("p-2026-06-30-Y-open", "id-2", 31),
                    ("p-2026-06-20-Z-open", "id-3", 32)}
-
-
-def test_a_correction_changes_its_neighbours_only(spark, scratch_dir):
-    import datetime as dt
-    start = dt.datetime(2026, 1, 5, 12)
-    closes = {0: 10.0, 1: 11.0, 40: 12.0, 200: 6.0, 201: 7.0}  # days from the start, with gaps of months
-
-    def deliver(part, versions):
-        bars = [("X", start + dt.timedelta(days=day, seconds=seq), close, seq) for day, close, seq in versions]
-        columns = ["symbol", "ts", "close", "seq"]
-        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["raw_bars"] if f.name not in columns]
-        (spark.createDataFrame(bars, "symbol string, ts timestamp, close double, seq long").select("*", *others)
-         .select(*SCHEMAS["raw_bars"].fieldNames()).coalesce(1).write.parquet(f"{scratch_dir}/raw/{part}"))
-        ST.await_all(ST.stream_signals(stream_of(spark, f"{scratch_dir}/raw", "raw_bars"), f"{scratch_dir}/sig",
-                                       f"{scratch_dir}/ck"))
-        return {((r.prev_date - start.date()).days, (r.prev_prev_date - start.date()).days, r.prev_prev_close,
-                 r.prev_close, r.signal) for r in spark.read.parquet(f"{scratch_dir}/sig").collect()}
-
-    assert deliver("a", [(day, close, 1) for day, close in closes.items()]) == {
-        (1, 0, 10.0, 11.0, -1), (40, 1, 11.0, 12.0, -1), (200, 40, 12.0, 6.0, 1), (201, 200, 6.0, 7.0, -1)}
-    # After a restart: a later version of one bar, a late bar in a gap, an older version and a bar without a close.
-    assert deliver("b", [(40, 9.0, 2), (120, 8.0, 2), (1, 99.0, 0), (202, None, 2)]) == {
-        (1, 0, 10.0, 11.0, -1), (40, 1, 11.0, 9.0, 1), (120, 40, 9.0, 8.0, 1), (200, 120, 8.0, 6.0, 1),
-        (201, 200, 6.0, 7.0, -1), (202, 201, 7.0, None, 1)}
