@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -33,8 +33,13 @@ def _write(rows: DataFrame, path: str, partition_col: str, mode: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Put ``rows`` in place of the partitions of the Parquet table at ``path`` that they belong to."""
+    _write(rows, path, partition_col, "overwrite")
+
+
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-                      stage: str | None = None, version: Sequence[str] = ()) -> None:
+                      stage: str | None = None, version: Sequence[Column | str] = ()) -> None:
     """Insert ``batch`` rows by ``keys`` into the Parquet table at ``path``; the greater ``version`` of a key stays.
 
     On a tie, or without ``version`` columns, the incoming row replaces the

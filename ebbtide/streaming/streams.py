@@ -2,13 +2,15 @@
 
 Each stream equals its batch twin once all input is processed:
 
-* clean bars, order history and daily equity reuse the batch aggregations on a
-  streaming DataFrame (state in the checkpoint, update mode) and upsert each
+* clean bars and order history reuse the batch aggregations on a streaming
+  DataFrame (state in the checkpoint, update mode) and upsert each
   micro-batch's changed keys into a date-partitioned table;
+* daily equity keeps the entries seen as a table by date in the checkpoint, and
+  a micro-batch recomputes only the dates it has entries of;
 * signals keep each symbol's best bar per date as state and re-emit only the
   pairs a new version changes;
-* tickets let each (account, client id) through once and forget it a day
-  after it was seen, using an event-time watermark;
+* tickets let each (account, client id) through once; a micro-batch is merged
+  with the stored tickets of its own sessions, so nothing is held in memory;
 * the snapshot log appends only entries it does not hold yet.
 
 Progress lives in the checkpoint folder given to each job, so a stopped job
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -29,7 +31,7 @@ from ebbtide.functions.columns import market_date, positive_or_null
 from ebbtide.operators import bars as B
 from ebbtide.operators import orders as O
 from ebbtide.operators import performance as P
-from ebbtide.sources.sinks import append_new, upsert_partitions
+from ebbtide.sources.sinks import append_new, replace_partitions, upsert_partitions
 from ebbtide.sources.tables import SCHEMAS
 from ebbtide.streaming import state_functions
 from ebbtide.streaming.state_functions import SIGNAL_SCHEMA, signal_updates
@@ -103,13 +105,24 @@ def stream_order_history(broker_orders: DataFrame, table: str, checkpoint: str,
 
 def stream_daily_equity(snapshots: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep the one-reading-per-day equity table current as snapshots arrive."""
-    daily = P.daily_equity(snapshots)
+    """Keep the one-reading-per-day equity table current as snapshots arrive.
+
+    The entries seen lie in the checkpoint folder, each once and by date. A
+    micro-batch adds its own and computes its dates anew, so it costs what those
+    dates hold, however long the history. Entries may come late and in any
+    order, and a replayed batch changes nothing.
+    """
+    entries = snapshots.select("account_id", "et_date", "seq", "label", F.struct("account.equity").alias("account"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["account_id", "et_date"], "et_date", _stage(checkpoint, batch_id))
+        dates = [row["et_date"] for row in batch.select("et_date").distinct().collect()]
+        if dates:
+            seen = f"{checkpoint}/entries"
+            append_new(batch, seen, ["seq"], "et_date")
+            stored = batch.sparkSession.read.schema(batch.schema).parquet(seen).where(F.col("et_date").isin(dates))
+            replace_partitions(P.daily_equity(stored), table, "et_date")
 
-    return _start(daily, "daily_equity", checkpoint, "update", sink, available_now)
+    return _start(entries, "daily_equity", checkpoint, "append", sink, available_now)
 
 
 def stream_snapshot_log(snapshots: DataFrame, log: str, checkpoint: str,
@@ -130,25 +143,28 @@ def stream_tickets(order_acks: DataFrame, out: str, checkpoint: str, available_n
     """Let each (account, client order id) through once, however often a run is retried.
 
     The table keeps the earliest attempt of every key, preferring one with a
-    broker id, however late it arrives. No watermark drops attempts, so the
-    state holds one row for each key ever seen: use the RocksDB state store.
-    The table is upserted by key into stable hash buckets, so a replay adds
-    nothing.
+    broker id, however late it arrives. It is partitioned by the session that
+    the client id names, the same for all attempts of a key, and is itself the
+    memory of the keys seen: a micro-batch is merged with its own sessions only,
+    and a replay adds nothing.
     """
-    first = F.min_by(F.struct("acked_at", "id"), F.struct("acked_at", F.col("id").isNull(), "id"))
-    passed = (order_acks.groupBy("account_id", "client_order_id").agg(first.alias("first"))
-              .select("account_id", "client_order_id", "first.acked_at", "first.id"))
+    keys = ["account_id", "client_order_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("account_id", "client_order_id"), F.lit(TICKET_BUCKETS))
-        upsert_partitions(batch.withColumn("key_bucket", bucket), out, ["account_id", "client_order_id"],
-                          "key_bucket", _stage(checkpoint, batch_id))
+        first = F.min_by(F.struct("acked_at", "id"), F.struct("acked_at", F.col("id").isNull(), "id"))
+        passed = batch.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*", _ticket_session())
+        upsert_partitions(passed, out, keys, "session", _stage(checkpoint, batch_id),
+                          [-F.unix_micros("acked_at"), F.col("id").isNotNull()])
+
+    return _start(order_acks.select(*keys, "acked_at", "id"), "tickets", checkpoint, "append", sink, available_now)
 
-    return _start(passed, "tickets", checkpoint, "update", sink, available_now)
 
+def _ticket_session() -> Column:
+    """Column ``session``: the date in a client id; ids without one are spread over some stable groups."""
+    date = F.regexp_extract("client_order_id", r"-(\d{4}-\d{2}-\d{2})-", 1)
+    other = F.concat(F.lit("none-"), F.pmod(F.xxhash64("client_order_id"), F.lit(64)).cast("string"))
+    return F.when(date != "", date).otherwise(other).alias("session")
 
-# Stable buckets of the passed-ticket table; a key never changes bucket.
-TICKET_BUCKETS = 64
 
 _SIGNAL_STATE = StructType([StructField("bars", StringType())])
 

@@ -144,3 +144,36 @@ def test_ticket_stream_keeps_the_earliest_attempt_across_batches(spark, scratch_
            for r in spark.read.parquet(f"{scratch_dir}/passed").collect()}
     assert got == {("p-2026-06-30-X-open", "id-1", 30), ("p-2026-06-30-Y-open", "id-2", 31),
                    ("p-2026-06-20-Z-open", "id-3", 32)}
+
+
+def test_ticket_stream_touches_only_the_sessions_of_a_batch(spark, scratch_dir):
+    import datetime as dt
+    import os
+    folder, out = f"{scratch_dir}/acks", f"{scratch_dir}/passed"
+
+    def files():
+        return {f"{where}/{name}" for where, _, names in os.walk(out) for name in names if name.endswith(".parquet")}
+
+    # Made-up submission attempts on two days, and ids without a date.
+    days = [[("a", "p-2026-06-29-X-open", "id-1", None, None, dt.datetime(2026, 6, 29, 17, 30)),
+             ("a", "by-hand", "id-2", None, None, dt.datetime(2026, 6, 29, 17, 30))],
+            [("a", "p-2026-06-30-X-open", "id-3", None, None, dt.datetime(2026, 6, 30, 17, 30))]]
+    seen = []
+    for number, day in enumerate(days):
+        spark.createDataFrame(day, SCHEMAS["order_acks"]).coalesce(1).write.parquet(f"{folder}/part{number}")
+        ST.await_all(ST.stream_tickets(stream_of(spark, folder, "order_acks"), out, f"{scratch_dir}/ck"))
+        seen.append(files())
+    assert len(seen[0]) == 2 and seen[0] < seen[1]
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == ["id-1", "id-2", "id-3"]
+
+
+def test_daily_equity_stream_takes_late_and_repeated_entries(spark, sf001, scratch_dir):
+    folder, source = f"{scratch_dir}/snaps", f"{sf001}/snapshots.parquet"
+    want = P.daily_equity(spark.read.parquet(source))
+    # Entries of a date come in several loads, out of order; the second run gets the first load again.
+    for which in ([2, 0], [1]):
+        _write_parts(spark, source, "snapshots", folder, 3, "seq", which)
+        if which == [1]:
+            spark.read.parquet(f"{folder}/part0").write.parquet(f"{folder}/again")
+        ST.await_all(ST.stream_daily_equity(stream_of(spark, folder, "snapshots"), f"{scratch_dir}/daily", f"{scratch_dir}/ck"))
+    assert_same_rows(rows(spark.read.parquet(f"{scratch_dir}/daily").select(*want.columns)), rows(want), "daily equity")
