@@ -124,6 +124,44 @@ def test_each_changed_copy_in_a_document_is_judged_alone(spark):
     assert _leaks(spark, [" ".join(sheets), "\n".join(["Tasks:", *longer]), mixed], [item]) == {(0, 0), (1, 0)}
 
 
+def test_numbers_with_commas_and_points_are_one_value(spark):
+    item = "A shop sells 900 pens at 3 dollars and gives the money to a school. How much does the school get?"
+    changed = item.replace("900", "1,200").replace("3 dollars", "2.5 dollars")
+    assert _leaks(spark, [changed, changed.replace("school", "hospital")], [item]) == {(0, 0)}
+
+
+def test_a_value_kept_in_one_place_and_changed_in_another_is_no_copy(spark):
+    item = "On Monday morning Anna walks to the old market and buys bread. In the late evening Anna eats the bread with some friends."
+    half = item.replace("evening Anna", "evening Boris")
+    assert _leaks(spark, [half, item.replace("Anna", "Boris")], [item]) == {(1, 0)}
+
+
+def test_the_end_of_a_question_alone_is_no_copy(spark):
+    item = "Sort 17, 4, 23, 9, 12, 8, 31, 6, 40 and then give the answer"
+    docs = ["Please add 3, 2 and then give the answer to your teacher", "So sort 5, 3, 8, 1 and then give the answer"]
+    assert _leaks(spark, docs, [item]) == {(1, 0)}
+
+
+def test_word_by_word_leaks_equal_a_search_of_all_pairs(spark, sf001):
+    """Both ways to join give the same leaks, and those word by word are the ones that comparing all pairs finds."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(found) == sorted(decontamination.find_leaks(docs, items, broadcast_windows=0).collect())
+
+    def windows(text):
+        text = re.sub(r"(?<=[0-9])(?:\.|, ?)(?=[0-9])", "_", text or "")
+        words = re.sub(r"[\s.,;:!?\"'()\[\]{}<>|*#$%&]+", " ", text, flags=re.ASCII).strip().lower().split(" ")
+        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    texts = {row["doc_id"]: windows(row["text"]) for row in docs.collect()}
+    questions = {row["item_id"]: windows(row["text"]) for row in items.collect()}
+    assert all(len(window) == 5 for question in questions.values() for window in question)
+    expected = {(doc, item) for item, question in questions.items() for doc, text in texts.items()
+                if len(question & text) / len(question) >= 0.8}
+    assert expected and {(row["doc_id"], row["item_id"]) for row in found if row["exact_coverage"] >= 0.8} == expected
+
+
 def test_archive_returns_every_record(spark, scratch_dir):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (0, "u", None), (3, "u", ""), (4, "u", "x" * 500_000),
             (5, "u\r\nX: y", "a\r\n\r\nb"), (5, "u", "a\r\n\r\nb"), (None, "u", "x" * 500_000)]
