@@ -1,13 +1,15 @@
 """Fingerprints of texts from modular prefix hashes.
 
 The hash of every prefix answers whether any two spans are equal in constant time, and binary search then finds the
-longest common extension of two positions. A fingerprint keeps the hashes of some prefixes and suffixes, enough to tell
-how much two texts share at their beginnings and ends without either text.
+longest common extension of two positions. A fingerprint keeps the hashes of some prefixes and suffixes, which tell how much
+two texts share at their beginnings and ends, and of the prefixes up to places that the text around them chooses. A passage
+that two texts share has the same such places in both, so the spans between them are equal wherever the passage stands.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,12 @@ BASES = np.array([1103515245, 742938285], np.uint64)
 BLOCK = 1 << 18
 MARKS = 16  # a fingerprint has this many prefixes to twice as many, and as many suffixes
 BYTES = 5
+CONTEXT = 8  # the code points after a place that decide whether spans begin there
+MULTIPLIER = 0x9E3779B1
+LIMIT = 1 << 27  # the hash of that context must be less, which is so at one place in 32
+SPANS = 64  # a fingerprint has at most this many places, those of the least hashes
+LEAST_SPAN = 16  # shorter spans are alike by chance
+PLACE = np.dtype([("at", "<u4"), ("context", "<u4"), ("sums", "<u4", 2)])
 
 
 def _table(bases: list[int]) -> np.ndarray:
@@ -91,28 +99,56 @@ def _step(size: int) -> int:
     return 1 << max((size // MARKS).bit_length() - 1, 0)
 
 
+def _chosen_places(text: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """At most SPANS places in order, the hashes of the code points that follow them, and the limit that all hashes below meet."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for start in range(0, len(text) - CONTEXT + 1, BLOCK):
+        part = text[start:start + BLOCK + CONTEXT - 1]
+        mixed = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")
+        for step in (1, 2, 4):
+            mixed = mixed[:-step] * np.uint32(pow(MULTIPLIER, step, 1 << 32)) + mixed[step:]
+        mixed = mixed * np.uint32(MULTIPLIER)
+        chosen = np.flatnonzero(mixed < LIMIT)
+        places.append(chosen + start)
+        hashes.append(mixed[chosen])
+    at, context = np.concatenate(places), np.concatenate(hashes)
+    limit = np.partition(context, SPANS)[SPANS] if len(context) > SPANS else LIMIT
+    return at[context < limit], context[context < limit], int(limit)
+
+
 def fingerprint(text: str | None) -> str:
-    """Length in hexadecimal and hashes in base64. Equal texts have equal fingerprints; null counts as empty."""
+    """Length in hexadecimal, and hashes of prefixes and suffixes and those at chosen places in base64.
+
+    Equal texts have equal fingerprints; null counts as empty.
+    """
     text = text or ""
     size = len(text)
     step = _step(size)
     ends = np.append(np.arange(step, size, step), size) if size else np.zeros(0, np.int64)
     begins = size - ends[::-1]
-    places = np.union1d(ends, begins)
+    chosen, context, limit = _chosen_places(text)
+    places = np.union1d(np.union1d(ends, begins), chosen)
     hashes = PrefixHashes(text, places)
     prefixes = hashes.sums[:, np.searchsorted(places, ends)]
     suffixes = (hashes.all[:, None] + PRIMES[:, None] - hashes.sums[:, np.searchsorted(places, size - ends)]) % PRIMES[:, None]
     suffixes = suffixes * _power(size - ends, inverse=True) % PRIMES[:, None]
     both = np.concatenate([prefixes, suffixes], 1)
     packed = ((both[0] << np.uint64(31)) | both[1]) * np.uint64(0x9E3779B97F4A7C15)
-    return f"{size:x}:{base64.b64encode(packed.astype('>u8').view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()).decode()}"
+    marks = packed.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :BYTES]
+    spans = np.zeros(len(chosen) + 1, PLACE)
+    spans["at"], spans["context"] = np.append(chosen, size), np.append(context, limit)
+    spans["sums"] = np.append(hashes.sums[:, np.searchsorted(places, chosen)], hashes.all[:, None], 1).T
+    return ":".join([f"{size:x}", *(base64.b64encode(part.tobytes()).decode() for part in (marks, spans))])
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of the longer text that both have at their beginnings and ends, 0 to 1, from fingerprints alone."""
+    """The share of the longer text that both have, 0 to 1, from fingerprints alone.
+
+    It is the greater of what they share at their beginnings and ends, and what they share in spans anywhere.
+    """
     if one == other:
         return 1.0
-    (size, marks), (other_size, other_marks) = _read(one), _read(other)
+    (size, marks, spans), (other_size, other_marks, other_spans) = _read(one), _read(other)
     if not size or not other_size:
         return 0.0
     steps = [_step(size), _step(other_size)]
@@ -126,9 +162,26 @@ def likeness(one: str, other: str) -> float:
             same = _mark(marks, side, length, steps[0], size) == _mark(other_marks, side, length, steps[1], other_size)
             low, high = (middle, high) if same else (low, middle - 1)
         shared += low * step
+    shared = max(shared, _shared_spans(spans, other_spans))
     return min(shared, size, other_size) / max(size, other_size)
 
 
+def _shared_spans(one: np.ndarray, other: np.ndarray) -> int:
+    """The total length of the spans that both have; a repeated span counts as often as both have it."""
+    limit = min(one["context"][-1], other["context"][-1])
+    held = _spans(one, limit) & _spans(other, limit)
+    return sum(length * count for (length, _, _), count in held.items())
+
+
+def _spans(places: np.ndarray, limit: int) -> Counter:
+    """The spans between places whose context hashes to less than the limit, as (length, hashes). The last place is the text's end."""
+    places = np.concatenate([np.zeros(1, PLACE), places[:-1][places["context"][:-1] < limit], places[-1:]])
+    starts, sums = places["at"][:-1].astype(np.int64), places["sums"].T.astype(np.uint64)
+    hashes = (sums[:, 1:] + PRIMES[:, None] - sums[:, :-1]) % PRIMES[:, None] * _power(starts, inverse=True) % PRIMES[:, None]
+    lengths = np.diff(places["at"].astype(np.int64))
+    return Counter(span for span in zip(lengths.tolist(), *hashes.tolist(), strict=True) if span[0] >= LEAST_SPAN)
+
+
 def _mark(marks: bytes, side: int, length: int, step: int, size: int) -> bytes:
     """The hash of the prefix (side 0) or suffix (side 1) of a length that is a multiple of the step."""
     count = len(marks) // BYTES // 2
@@ -136,9 +189,9 @@ def _mark(marks: bytes, side: int, length: int, step: int, size: int) -> bytes:
     return marks[at * BYTES:(at + 1) * BYTES]
 
 
-def _read(mark: str) -> tuple[int, bytes]:
-    size, _, hashes = mark.partition(":")
-    return int(size, 16), base64.b64decode(hashes)
+def _read(fingerprint: str) -> tuple[int, bytes, np.ndarray]:
+    size, marks, spans = fingerprint.split(":")
+    return int(size, 16), base64.b64decode(marks), np.frombuffer(base64.b64decode(spans), PLACE)
 
 
 def with_next_text(docs: DataFrame, parts: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import fingerprints, lines, mixture, near_duplicates, pii
 from ebbtide.llm.components import components
-from ebbtide.llm.jobs import source_weights
+from ebbtide.llm.jobs import document_fingerprints, source_weights
+from tests.llm.conftest import prose
 
 SPACE = "\x20\t\n\x0b\f\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -207,6 +210,32 @@ def test_fingerprints_show_likeness(corpus):
     assert fingerprints.likeness(fingerprints.fingerprint(""), fingerprints.fingerprint(None)) == 1.0
 
 
+def test_likeness_sees_shared_text_anywhere():
+    rng = random.Random(8)
+    for words in (200, 2_000, 100_000):
+        own, other, more = (" ".join(prose(rng, words)) for _ in range(3))
+        like = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+        assert like("A" + own[1:-1] + "Z", "B" + own[1:-1] + "Y") > 0.8
+        assert like("Some header\n" + own + "\nfooter", "Another, longer header\n" + own) > 0.8
+        moved, shared = like(own + other, more + own), len(own) / max(len(own + other), len(more + own))
+        assert shared - 0.15 < moved <= shared + 0.01
+        assert like(own, other) < 0.02
+
+
+def test_edited_texts_end_with_the_next_document(spark, data_root):
+    texts = {row["doc_id"]: row["text"] or "" for row in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    order = sorted(texts, reverse=True)
+    found = {row["doc_id"]: row for row in document_fingerprints(spark, f"{data_root}/sf0.001").collect()}
+    assert found.keys() == texts.keys()
+    for key, after in zip(order, order[1:] + order[:1], strict=True):
+        text, third = texts[key], len(texts[key]) // 3
+        edited = text[:len(text) - third] + texts[after][:third]
+        row = found[key]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row["fingerprint"] == fingerprints.fingerprint(text)
+        assert row["near_edited"] >= 0.55 and 0 <= row["near_next"] <= 1
+
+
 def test_next_text_runs_through_all_documents(documents, corpus):
     order = sorted(corpus, key=lambda row: -row[0])
     expected = {key: (text, order[(i + 1) % len(order)][1]) for i, (key, text) in enumerate(order)}
