@@ -99,16 +99,19 @@ def upsert_order_history(spark: SparkSession, data_dir: str, table: str) -> None
 
 def write_order_export(spark: SparkSession, data_dir: str, out_dir: str,
                        report_date: dt.date = REPORT_DATE) -> None:
-    """Write one CRLF CSV per account for ``report_date`` (folders ``report_date=/account_id=``)."""
+    """Write each account's CRLF CSV for ``report_date`` (folders ``report_date=/account_id=``), a long one in several files."""
     from ebbtide.sources.sinks import write_csv_lines
 
     write_csv_lines(order_history_export(spark, data_dir, report_date), out_dir)
 
 
 def read_order_export(spark: SparkSession, path: str) -> DataFrame:
-    """Typed reader of the order export: empty fields are NULL, times are UTC seconds."""
-    return (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-            .schema(O.EXPORT_SCHEMA).csv(path))
+    """Typed reader of the order export: empty fields are NULL, times are UTC seconds.
+
+    Not every file begins with the header, so it is told by its text.
+    """
+    rows = spark.read.option("timestampFormat", "yyyy-MM-dd HH:mm:ss").schema(O.EXPORT_SCHEMA).csv(path)
+    return rows.where(~(F.col("id").eqNullSafe("id") & F.col("symbol").eqNullSafe("symbol")))
 
 
 # DuckDB SQL stating the same results over the input tables (registered as views by name).

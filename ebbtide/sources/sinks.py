@@ -119,13 +119,17 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: s
     return n
 
 
-def write_csv_lines(lines: DataFrame, path: str, partition_cols: Sequence[str] = ("report_date", "account_id")) -> None:
-    """Write numbered text lines as one CRLF-terminated file per partition (one CSV per account and date).
-
-    ``lines`` has the partition columns, ``line_no`` and ``line``. Each
-    account's lines go to one task, sorted by number.
+def write_csv_lines(lines: DataFrame, path: str, partition_cols: Sequence[str] = ("report_date", "account_id"),
+                    lines_per_part: int = 1_000_000) -> None:
+    """Write numbered text lines as CRLF-terminated CSV, in a folder for each account and date.
+
+    ``lines`` has the partition columns, ``line_no`` and ``line``. Up to
+    ``lines_per_part`` lines of an account are one file. More may be spread over
+    several tasks and files, whose names sort in the order of the lines, so only
+    the first has the header.
     """
-    (lines.repartition(*partition_cols)
+    part = F.floor(F.col("line_no") / lines_per_part)
+    (lines.repartitionByRange(*partition_cols, part)
      .sortWithinPartitions(*partition_cols, "line_no")
      .select(*partition_cols, "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\r\n")

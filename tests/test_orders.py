@@ -96,6 +96,27 @@ def test_export_round_trip(spark, sf001, scratch_dir):
     assert diff.count() == 0
 
 
+def test_a_long_export_is_written_in_parts_and_read_back_whole(spark, scratch_dir):
+    def line(account, number):
+        return f"2026-06-30 17:30:00,2026-06-30 17:30:00,,X,buy,{number},0,cls,market,new,,,,{account}-{number}"
+
+    rows = [(account, number, line(account, number) if number else ",".join(O.EXPORT_COLUMNS))
+            for account, count in (("busy", 2000), ("calm", 20), ("new", 0)) for number in range(count + 1)]
+    lines = spark.createDataFrame(rows, "account_id string, line_no long, line string").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # such small files would be joined again
+    try:
+        write_csv_lines(lines, scratch_dir + "/csv", ["account_id"], lines_per_part=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {account: sorted(glob.glob(f"{scratch_dir}/csv/account_id={account}/*.txt")) for account in ("busy", "calm", "new")}
+    assert len(files["busy"]) > 3 and len(files["calm"]) == len(files["new"]) == 1
+    for account, names in files.items():
+        text = b"".join(open(name, "rb").read() for name in names).decode()
+        assert text == "".join(text + "\r\n" for key, _, text in rows if key == account)
+    back = jobs.read_order_export(spark, scratch_dir + "/csv")
+    assert sorted((r["id"], r["qty"]) for r in back.collect()) == sorted((f"{a}-{n}", n) for a, n, _ in rows if n)
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_top_k_per_account_matches_sort(spark, sf001, k):
     got = jobs.open_orders(spark, sf001, k=k).collect()
