@@ -3,7 +3,8 @@
 Two similar sets must share shingles among their rarest ones, so each document is filed only under a prefix of its
 shingles, the rarest first. Documents that share prefix shingles with the same leader are compared with it and fall into
 groups. Then pairs of groups are filtered by the prefix shingles they share, and only the members of the pairs that
-remain are compared. No link between documents of different groups is missed, and pairs within a group are never listed.
+remain are compared, without those that share too few shingles with the other group as a whole. No link between documents
+of different groups is missed, and pairs within a group are never listed.
 """
 
 from __future__ import annotations
@@ -216,13 +217,16 @@ def _rest(size: Column) -> Column:
     return F.floor((4 * size + 4) / 5) - F.greatest(F.floor(size / 20), F.lit(1))
 
 
-def _open_pairs(filed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different groups that may be similar, from filed (key, doc, n, spot, group).
+def _needed(one: Column, other: Column) -> Column:
+    """How many filed shingles similar sets of these sizes have in common at least."""
+    return F.floor((4 * (one + other) + 8) / 9) - F.greatest(_rest(one), _rest(other))
+
+
+def _near_groups(filed: DataFrame) -> DataFrame:
+    """Pairs (g, h) of groups that may hold similar documents; g has no fewer filed shingles than h.
 
     The first shingle that similar sets share has all their common ones behind it, so it stands near the front in both.
     """
-    mixed = filed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    filed = filed.join(mixed.where(F.col("low") < F.col("high")).select("key"), "key")
     groups = filed.groupBy("key", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"),
                                                F.max(F.col("n") - F.col("spot")).alias("behind"))
     groups = groups.where(5 * F.col("behind") >= 4 * F.col("least"))
@@ -232,16 +236,57 @@ def _open_pairs(filed: DataFrame) -> DataFrame:
     near = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") < F.col("other.group"))
                      & close & ahead)
             .select(F.col("one.group").alias("g"), F.col("other.group").alias("h")).distinct())
+    size = filed.groupBy("group").agg(F.count("*").alias("rows"))
+    g, h = (size.select(F.col("group").alias(name), F.struct("rows", "group").alias(f"size_{name}")) for name in "gh")
+    ordered = near.join(g, "g").join(h, "h")
+    return ordered.select(F.greatest("size_g", "size_h")["group"].alias("g"), F.least("size_g", "size_h")["group"].alias("h"))
+
+
+def _within_reach(filed: DataFrame, near: DataFrame, folder: str) -> DataFrame:
+    """(g, doc): documents of the groups h that may be similar to one of the group g, for the pairs (g, h) in near.
+
+    A document shares with one of g at most the shingles common in g, and those rare in g that the other one has and h knows.
+    Both are counted for a document and a whole group, so a large group is not compared member by member with each
+    document that resembles it.
+    """
+    size = filed.groupBy("group").agg(F.countDistinct("doc").alias("docs"))
+    keys = filed.groupBy("group", "key").agg(F.count("*").alias("holders")).join(size, "group")
+    g = keys.select(F.col("group").alias("g"), "key", (2 * F.col("holders") > F.col("docs")).alias("common"))
+    h = keys.select(F.col("group").alias("h"), "key")
+    both = saved(near.join(h, "h").join(g, ["g", "key"]), folder, "common-keys")
+
+    theirs = filed.select("key", F.col("group").alias("h"), "doc", "n")
+    theirs = both.join(theirs, ["h", "key"]).groupBy("g", "h", "doc", "n").agg(F.count_if("common").alias("common"))
+    own = filed.select("key", F.col("group").alias("g"), F.col("doc").alias("member"), F.col("n").alias("size"))
+    rare = both.where(~F.col("common")).join(own, ["g", "key"])
+    rare = rare.groupBy("g", "h", "member", "size").agg(F.count("*").alias("rare"))
+    rare = rare.groupBy("g", "h", "size").agg(F.max("rare").alias("rare"))
+    reach = theirs.join(own.select("g", "size").distinct(), "g").join(rare, ["g", "h", "size"], "left")
+    most = F.col("common") + F.coalesce("rare", F.lit(0))
+    similar = (5 * F.col("n") >= 4 * F.col("size")) & (5 * F.col("size") >= 4 * F.col("n"))
+    return reach.where(similar & (most >= _needed(F.col("n"), F.col("size")))).select("g", "doc").distinct()
+
+
+def _common_keys(filed: DataFrame, near: DataFrame, folder: str) -> DataFrame:
+    """(one_a, na, one_b, nb) for each filed shingle that documents of near groups share, if one is within reach of the other's group."""
+    reach = _within_reach(filed, near, folder)
+    first = filed.select("key", F.col("doc").alias("one_a"), F.col("n").alias("na"), F.col("group").alias("g"))
+    second = filed.select("key", "doc", F.col("n").alias("nb")).join(reach, "doc").withColumnRenamed("doc", "one_b")
+    return second.join(first, ["key", "g"]).select("one_a", "na", "one_b", "nb")
+
+
+def _open_pairs(filed: DataFrame, folder: str) -> DataFrame:
+    """Pairs (a, b) of documents in different groups that may be similar, from filed (key, doc, n, spot, group)."""
+    mixed = filed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    filed = filed.join(mixed.where(F.col("low") < F.col("high")).select("key"), "key")
+    near = _near_groups(filed)
     # Documents of a group with equal size and filed shingles have equal counts with any other, so one stands for all of them.
     alike = filed.groupBy("group", "n", "doc").agg(F.xxhash64(F.sort_array(F.collect_list("key"))).alias("prefix"))
     stands = alike.groupBy("group", "n", "prefix").agg(F.min("doc").alias("one"))
     members = alike.join(stands, ["group", "n", "prefix"]).select("doc", "one")
-    filed = filed.join(stands.select(F.col("one").alias("doc")), "doc")
-    first = filed.select("key", F.col("doc").alias("one_a"), F.col("n").alias("na"), F.col("group").alias("g"))
-    second = filed.select("key", F.col("doc").alias("one_b"), F.col("n").alias("nb"), F.col("group").alias("h"))
-    needed = F.floor((4 * (F.col("na") + F.col("nb")) + 8) / 9) - F.greatest(_rest(F.col("na")), _rest(F.col("nb")))
-    pairs = (first.join(near, "g").join(second, ["key", "h"]).groupBy("one_a", "one_b", "na", "nb")
-             .agg(F.count("*").alias("keys")).where(F.col("keys") >= needed))
+    standing = saved(filed.join(stands.select(F.col("one").alias("doc")).distinct(), "doc"), folder, "standing")
+    pairs = (_common_keys(standing, near, folder).groupBy("one_a", "one_b", "na", "nb").agg(F.count("*").alias("keys"))
+             .where(F.col("keys") >= _needed(F.col("na"), F.col("nb"))))
     a, b = (members.select(F.col("one").alias(f"one_{name}"), F.col("doc").alias(name)) for name in "ab")
     return pairs.join(a, "one_a").join(b, "one_b").select("a", "b")
 
@@ -281,7 +326,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = first_of.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "first").alias("group"))
     open_pairs = saved(_open_pairs(saved(filed.join(enough, "doc").join(member, "doc").select("key", "doc", "n", "spot", "group"),
-                                         folder, "grouped")), folder, "open-pairs")
+                                         folder, "grouped"), folder), folder, "open-pairs")
     found = _between_firsts(_verified(open_pairs, sets), first_of)
     whole = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), f"{folder}/all")
     return rows.join(whole, F.col("first") == F.col("node"), "left").select(

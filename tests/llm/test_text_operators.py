@@ -59,6 +59,46 @@ def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def _cluster(members, others):
+    """(doc_id, text): changed copies of a text, the first of them changed less than the others. The words are made up for the test."""
+    rng = random.Random(7)
+    base = prose(rng, 400)
+
+    def copy(changes):
+        text = list(base)
+        for place in rng.sample(range(0, 400, 5), changes):
+            text[place] = f"new{rng.randrange(10 ** 9)}"
+        return " ".join(text)
+    return [(i, copy(rng.randint(0, 4) if i < members else rng.randint(7, 14))) for i in range(members + others)]
+
+
+def test_near_duplicates_of_a_large_cluster_equal_all_pairs(spark):
+    corpus = _cluster(60, 60)
+    groups = _groups({key: _shingles(text) for key, text in corpus})
+    assert 60 < sum(group == 0 for group in groups.values()) < 120
+    found = near_duplicates.near_duplicates(spark.createDataFrame(corpus, "doc_id long, text string"))
+    assert {row["doc_id"]: row["component_id"] for row in found.collect()} == groups
+
+
+def test_documents_out_of_reach_are_not_compared_with_each_member_of_a_group(spark, scratch_dir):
+    # Members hold all but one of the 60 shingles; other documents hold 40 of them, and 56 are needed at these sizes.
+    rows = [(key, doc, 400, key, 0) for doc in range(100) for key in range(60) if key != doc % 60]
+    rows += [(key, doc, 400, key, doc) for doc in range(100, 130) for key in range(40)]
+    filed = spark.createDataFrame(rows, "key long, doc long, n int, spot int, group long")
+    near = spark.createDataFrame([(0, doc) for doc in range(100, 130)], "g long, h long")
+    assert near_duplicates._common_keys(filed, near, scratch_dir).count() == 0
+
+
+def test_shingles_that_are_rare_in_a_group_count_too(spark, scratch_dir):
+    # Document 50 shares all its 100 shingles with one member only, which has nothing in common with the others of its group.
+    rows = [(key + 1000 * doc, doc, 400, key, 0) for doc in range(9) for key in range(100)]
+    rows += [(key + 3000, 50, 400, key, 50) for key in range(100)]
+    filed = spark.createDataFrame(rows, "key long, doc long, n int, spot int, group long")
+    near = spark.createDataFrame([(0, 50)], "g long, h long")
+    found = near_duplicates._common_keys(filed, near, scratch_dir).groupBy("one_a", "one_b").count()
+    assert list(map(tuple, found.collect())) == [(3, 50, 100)]
+
+
 def test_components_of_a_long_chain(spark, scratch_dir):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long"), scratch_dir)
