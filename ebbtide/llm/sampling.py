@@ -68,7 +68,8 @@ def fitted(sample: DataFrame, fit: Callable[[list[dict]], object]) -> object:
         rows.sort(key=lambda row: (row["order"], row["text"], str(row["label"])))
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows))]})
 
-    return pickle.loads(sample.coalesce(1).mapInPandas(train, "model binary").first()["model"])
+    trained = sample.coalesce(1).mapInPandas(train, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else fit([])  # a sample known to be empty has no task
 
 
 def adam(values: np.ndarray, gradient: np.ndarray, state: dict, rate: float) -> None:
